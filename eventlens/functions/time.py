@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Seconds since the epoch of 0001-01-01 and 9999-12-31 23:59:59, the range of
-# Spark's TIMESTAMP type.
-MIN_TS_SECONDS = -62135596800
-MAX_TS_SECONDS = 253402300799
+# Largest magnitude of epoch seconds whose microseconds fit Spark's 64-bit
+# TIMESTAMP; times beyond it have no timestamp.
+MAX_TS_SECONDS = (2**63 - 1) // 1_000_000
+MIN_TS_SECONDS = -MAX_TS_SECONDS
 
 
 def epoch_seconds_to_ts(seconds: Column) -> Column:
-    """Epoch seconds as a TIMESTAMP; NULL outside the representable years."""
+    """Epoch seconds as a TIMESTAMP; NULL when the value does not fit one."""
     return F.when(
         seconds.between(MIN_TS_SECONDS, MAX_TS_SECONDS), F.timestamp_seconds(seconds)
     )

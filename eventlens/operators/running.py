@@ -55,14 +55,19 @@ class Summary:
 def block_width_for(df: DataFrame, seq: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> int:
     """A block width in ``seq`` units giving about ``rows_per_block`` rows per block.
 
-    Runs one small aggregate over ``seq`` (min, max, count), which reads a
-    single column and returns one row.
+    Runs one small aggregate over ``seq`` (approximate 1st and 99th
+    percentiles and a count), which reads a single column and returns one
+    row.  Using the central 98% keeps a few extreme values (such as times
+    written in milliseconds) from stretching every block.
     """
-    row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(seq).alias("n")).first()
-    if row is None or not row["n"]:
+    row = df.agg(
+        F.percentile_approx(F.col(seq), [0.01, 0.99], 1000).alias("q"), F.count(seq).alias("n")
+    ).first()
+    if row is None or not row["n"] or row["q"] is None:
         return 1
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    return max(1, span * rows_per_block // int(row["n"]))
+    lo, hi = int(row["q"][0]), int(row["q"][1])
+    span = hi - lo + 1
+    return max(1, span * rows_per_block // max(1, int(row["n"] * 0.98)))
 
 
 def _order_struct(order: list[str]) -> Column:
@@ -166,9 +171,9 @@ def with_block_prefix(
     return joined, in_block
 
 
-def _finish(kind: str, prefix: Column, expr: Column, in_block) -> Column:
+def _finish(kind: str, prefix: Column, expr: Column, in_block, inclusive: bool = True) -> Column:
     if kind == "sum":
-        return F.coalesce(prefix, F.lit(0)) + F.sum(expr).over(in_block)
+        return F.coalesce(prefix, F.lit(0)) + F.coalesce(F.sum(expr).over(in_block), F.lit(0))
     if kind == "count":
         return F.coalesce(prefix, F.lit(0)) + F.count(expr).over(in_block)
     if kind == "min":
@@ -177,7 +182,9 @@ def _finish(kind: str, prefix: Column, expr: Column, in_block) -> Column:
         return F.greatest(prefix, F.max(expr).over(in_block))
     if kind == "first":
         return F.coalesce(prefix, F.first(expr).over(in_block))
-    return F.last(expr).over(in_block)
+    if inclusive:
+        return F.last(expr).over(in_block)
+    return F.coalesce(F.last(expr).over(in_block), prefix)
 
 
 def running_fold(
@@ -187,20 +194,28 @@ def running_fold(
     summaries: dict[str, Summary],
     width: int | None = None,
     initial: DataFrame | None = None,
+    inclusive: bool = True,
 ) -> DataFrame:
     """Add one column per summary holding its value over the key's rows so far.
 
     ``order`` lists the arrival-order columns; the first must be an integral
-    column whose values are unique per row (or per small group of rows).
+    column.  With ``inclusive=False`` each value covers only the strictly
+    earlier rows (NULL, or 0 for sums and counts, when there are none).
     ``initial`` optionally carries per-key state (one column per summary,
-    as returned by :func:`fold_state`) from earlier input.
+    as returned by :func:`fold_state`) from earlier input.  An empty
+    ``keys`` list folds over the whole table in one global order; only the
+    small table of block summaries is then ordered in a single task.
     """
     joined, in_block = with_block_prefix(df, keys, order, summaries, width, initial)
-    out = joined.select(
+    if not inclusive:
+        in_block = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    return joined.select(
         *df.columns,
-        *[_finish(s.kind, F.col(f"p_{n}"), s.expr, in_block).alias(n) for n, s in summaries.items()],
+        *[
+            _finish(s.kind, F.col(f"p_{n}"), s.expr, in_block, inclusive).alias(n)
+            for n, s in summaries.items()
+        ],
     )
-    return out
 
 
 def fold_state(

@@ -341,3 +341,43 @@ SENSOR_JUMP_ALERTS_SQL = _with(
 SELECT id, seq, prev_vc, vc FROM p WHERE abs(vc::BIGINT - prev_vc::BIGINT) > 10
 """
 )
+
+
+# -- running top-k and histogram snapshots (Pandas folds on bounded blocks) --
+
+
+def running_top3(readings: DataFrame, k: int = 3, initial: DataFrame | None = None) -> DataFrame:
+    """Per reading, the sensor's ``k`` highest levels so far, descending."""
+    from eventlens.operators.topk import running_top_k
+
+    out = running_top_k(readings.select("id", "seq", "vc"), KEY, ORDER, "vc", k, "top3", initial=initial)
+    return out.select("id", "seq", "vc", "top3")
+
+
+def sensor_running_top3(spark: SparkSession, base_dir: str) -> DataFrame:
+    """After each reading, the sensor's three highest levels so far."""
+    return running_top3(load_readings(spark, base_dir))
+
+
+SENSOR_RUNNING_TOP3_SQL = _with(
+    "SELECT id, seq, vc, list_slice(list_reverse_sort(list(vc) OVER (PARTITION BY id ORDER BY seq)), 1, 3) AS top3 "
+    "FROM readings"
+)
+
+
+def histogram_snapshots(readings: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+    """Per reading, the sensor's whole map from level to count so far."""
+    from eventlens.operators.topk import running_histogram
+
+    out = running_histogram(readings.select("id", "seq", "vc"), KEY, ORDER, "vc", "counts", initial=initial)
+    return out.select("id", "seq", "counts")
+
+
+def sensor_histogram_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """After each reading, the sensor's level histogram so far."""
+    return histogram_snapshots(load_readings(spark, base_dir))
+
+
+SENSOR_HISTOGRAM_SNAPSHOTS_SQL = _with(
+    "SELECT id, seq, histogram(vc) OVER (PARTITION BY id ORDER BY seq) AS counts FROM readings"
+)

@@ -192,3 +192,43 @@ FROM spread
 GROUP BY stock_code, ws
 """
 )
+
+
+def in_order_vwap(lines: DataFrame, size_s: int = 60) -> DataFrame:
+    """Per-minute VWAP of dated trades that an in-order watermark keeps.
+
+    The watermark advances after every trade (in line_id order): a trade is
+    dropped when its window end is at or below the greatest event time of
+    all earlier valid trades.  This is the table form of the stream job and
+    gives the same result.
+    """
+    from eventlens.operators.lateness import drop_late_for_windows
+
+    rows = dated_trades(lines).withColumn("seq", F.col("line_id"))
+    kept = drop_late_for_windows(rows, ["seq"], "et", size_s, 0).where("_kept")
+    return vwap(kept, "et", size_s).select("stock_code", "window_start", "window_end", "vwap", "trades")
+
+
+def trade_stream_vwap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-minute VWAP with dated time, dropping trades whose window closed."""
+    return in_order_vwap(_lines(spark, base_dir))
+
+
+TRADE_STREAM_VWAP_SQL = (
+    "WITH"
+    + TRADES_CTE
+    + DATED_CTE
+    + """,
+m AS (SELECT *, max(et_s) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx FROM dated),
+kept AS (SELECT * FROM m WHERE NOT coalesce(CAST(floor(et_s / 60) AS BIGINT) * 60 + 60 <= mx, false))
+SELECT stock_code,
+  make_timestamp(CAST(floor(et_s / 60) AS BIGINT) * 60 * 1000000) AS window_start,
+  make_timestamp((CAST(floor(et_s / 60) AS BIGINT) * 60 + 60) * 1000000) AS window_end,
+"""
+    + VWAP_SELECT
+    + """,
+  count(*) AS trades
+FROM kept
+GROUP BY stock_code, CAST(floor(et_s / 60) AS BIGINT)
+"""
+)

@@ -44,7 +44,7 @@ def split_sensor_feed(lines: DataFrame, strict: bool = False, keep: tuple[str, .
     good = parsed.where("_valid").select(
         F.col("line_id").alias("seq"), "line_id", "id", "ts", "vc", "et", *keep
     )
-    rejects = parsed.where(~F.col("_valid")).select("line_id", "line")
+    rejects = parsed.where(~F.col("_valid")).select("line_id", "line", *keep)
     return good, rejects
 
 

@@ -28,7 +28,8 @@ sensor_checked AS (
 ),
 readings AS (
   SELECT line_id AS seq, line_id, f[1] AS id, TRY_CAST(f[2] AS BIGINT) AS ts,
-    TRY_CAST(f[3] AS INTEGER) AS vc, make_timestamp(TRY_CAST(f[2] AS BIGINT) * 1000000) AS et, arrived
+    TRY_CAST(f[3] AS INTEGER) AS vc, make_timestamp(TRY_CAST(f[2] AS BIGINT) * 1000000) AS et,
+    arrived AT TIME ZONE 'UTC' AS arrived
   FROM sensor_checked WHERE ok
 )
 """

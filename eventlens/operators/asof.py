@@ -26,6 +26,7 @@ def as_of_value(
     version_id: str,
     value: str,
     out: str = "value_in_force",
+    width_s: int | None = None,
 ) -> DataFrame:
     """Add ``out`` to every fact: ``value`` of the version with the greatest
     ``(version_time, version_id)`` whose time is at or before the fact's
@@ -53,5 +54,7 @@ def as_of_value(
         .alias("_chg"),
     )
     both = f_side.unionByName(v_side).withColumn("_ord", F.coalesce(F.col("_chg.id"), F.lit(0)))
-    folded = running_fold(both, [], ["_t", "_kind", "_ord"], {"_cur": Summary("max", F.col("_chg"))})
+    folded = running_fold(
+        both, [], ["_t", "_kind", "_ord"], {"_cur": Summary("max", F.col("_chg"))}, width=width_s
+    )
     return folded.where(F.col("_kind") == 1).select(*fact_cols, F.col("_cur.v").alias(out))

@@ -24,13 +24,14 @@ def earlier_max(
     counts: Column | None = None,
     name: str = "max_before",
     initial_max: Column | None = None,
+    width: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the greatest ``time_col`` over strictly earlier rows in
     ``order`` for which ``counts`` is true (all rows when ``counts`` is
     None); NULL when there are none.  ``initial_max`` is a carried maximum
     from earlier input (a literal or NULL)."""
     value = F.col(time_col) if counts is None else F.when(counts, F.col(time_col))
-    out = running_fold(df, [], order, {name: Summary("max", value)}, inclusive=False)
+    out = running_fold(df, [], order, {name: Summary("max", value)}, width=width, inclusive=False)
     if initial_max is not None:
         out = out.withColumn(name, F.greatest(F.col(name), initial_max))
     return out
@@ -54,6 +55,7 @@ def drop_late_for_windows(
     delay_s: int = 0,
     excluded: Column | None = None,
     initial_max: Column | None = None,
+    width: int | None = None,
 ) -> DataFrame:
     """Mark rows a windowed stream would drop: ``_late`` is true when the row's
     window end is at or below (greatest earlier event time - ``delay_s``).
@@ -63,7 +65,7 @@ def drop_late_for_windows(
     rows that are neither late nor excluded.
     """
     counts = F.lit(True) if excluded is None else ~excluded
-    out = earlier_max(df, order, time_col, counts, "_max_before", initial_max)
+    out = earlier_max(df, order, time_col, counts, "_max_before", initial_max, width)
     limit = F.col("_max_before") - F.expr(f"INTERVAL {int(delay_s)} SECONDS")
     late = F.coalesce(window_end_of(F.col(time_col), size_s) <= limit, F.lit(False))
     kept = ~late if excluded is None else (~late & ~excluded)

@@ -40,7 +40,7 @@ def _slot_keys(df: DataFrame, partitions: int) -> DataFrame:
         span *= 4
 
 
-def rebalance(df: DataFrame, order: str, partitions: int) -> DataFrame:
+def rebalance(df: DataFrame, order: str, partitions: int, width: int | None = None) -> DataFrame:
     """Spread rows round-robin in ``order`` over ``partitions`` partitions.
 
     Row ``i`` in ``order`` goes to partition ``i mod partitions``, so the
@@ -49,7 +49,7 @@ def rebalance(df: DataFrame, order: str, partitions: int) -> DataFrame:
     the block prefix (no single-task sort); the slot table broadcast here
     has exactly ``partitions`` rows.
     """
-    numbered = running_fold(df, [], [order], {"_idx": Summary("count", F.lit(1))}, inclusive=False)
+    numbered = running_fold(df, [], [order], {"_idx": Summary("count", F.lit(1))}, width=width, inclusive=False)
     slots = F.broadcast(_slot_keys(df, partitions))
     placed = numbered.withColumn("_slot", F.pmod(F.col("_idx"), F.lit(partitions)).cast("int")).join(
         slots, "_slot", "inner"

@@ -10,10 +10,11 @@ numbers (``block = floor(seq / width)``).  Because arrival numbers are
 unique, a block holds at most ``width`` rows of any key, so every window
 below is bounded.  The plan is:
 
-1. summarise each (key, block) with a partial aggregate (map-side combine),
+1. shuffle the rows once by (key, block) and summarise each block,
 2. run an exclusive prefix over the small table of block summaries,
 3. join that prefix back to the rows on (key, block) and finish with a
-   window partitioned by (key, block), which reuses the join's exchange.
+   window partitioned by (key, block); the summaries, the join and the
+   window all reuse the one exchange of the rows.
 
 Carried state from an earlier run (the previous micro-batches of a stream)
 enters as one extra summary row per key that sorts before every block.
@@ -52,22 +53,31 @@ class Summary:
             raise ValueError(f"unknown summary kind {self.kind!r}")
 
 
-def block_width_for(df: DataFrame, seq: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> int:
+def block_width_for(
+    df: DataFrame, seq: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, robust: bool = False
+) -> int:
     """A block width in ``seq`` units giving about ``rows_per_block`` rows per block.
 
-    Runs one small aggregate over ``seq`` (approximate 1st and 99th
-    percentiles and a count), which reads a single column and returns one
-    row.  Using the central 98% keeps a few extreme values (such as times
-    written in milliseconds) from stretching every block.
+    Runs one small aggregate over the single column ``seq`` and returns one
+    row.  Pass a cheap source (a raw table's id or arrival-time column)
+    rather than a parsed feed, so the probe reads one column.  With
+    ``robust=True`` the span is taken between the 1st and 99th percentiles,
+    so a few extreme values (such as times written in milliseconds) do not
+    stretch every block.
     """
-    row = df.agg(
-        F.percentile_approx(F.col(seq), [0.01, 0.99], 1000).alias("q"), F.count(seq).alias("n")
-    ).first()
-    if row is None or not row["n"] or row["q"] is None:
-        return 1
-    lo, hi = int(row["q"][0]), int(row["q"][1])
-    span = hi - lo + 1
-    return max(1, span * rows_per_block // max(1, int(row["n"] * 0.98)))
+    if robust:
+        row = df.agg(
+            F.percentile_approx(F.col(seq), [0.01, 0.99], 1000).alias("q"), F.count(seq).alias("n")
+        ).first()
+        if row is None or not row["n"] or row["q"] is None:
+            return 1
+        lo, hi, n = int(row["q"][0]), int(row["q"][1]), int(row["n"] * 0.98)
+    else:
+        row = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(seq).alias("n")).first()
+        if row is None or not row["n"]:
+            return 1
+        lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
+    return max(1, (hi - lo + 1) * rows_per_block // max(1, n))
 
 
 def _order_struct(order: list[str]) -> Column:
@@ -149,9 +159,16 @@ def with_block_prefix(
     ``in_block``.
     """
     if width is None:
-        width = block_width_for(df, order[0])
-    rows = df.withColumn(BLOCK, F.floor(F.col(order[0]) / F.lit(width)).cast("bigint"))
-    summ = block_summaries(df, keys, order, summaries, width)
+        width = block_width_for(df, order[0], robust=True)
+    # One exchange by (key, block) feeds the summaries, the join and the
+    # in-block window alike, so the input is read and shuffled once.
+    rows = df.withColumn(BLOCK, F.floor(F.col(order[0]) / F.lit(width)).cast("bigint")).repartition(
+        *[F.col(k) for k in keys], F.col(BLOCK)
+    )
+    order_key = _order_struct(order)
+    summ = rows.groupBy(*keys, BLOCK).agg(
+        *[_summary_agg(s.kind, s.expr, order_key).alias(n) for n, s in summaries.items()]
+    )
     if initial is not None:
         summ = summ.unionByName(
             initial.select(*keys, F.lit(STATE_BLOCK).cast("bigint").alias(BLOCK), *summaries.keys())

@@ -59,6 +59,7 @@ def session_windows(
     time_col: str,
     gap_s: int,
     summaries: dict[str, Summary],
+    width_us: int | None = None,
 ) -> DataFrame:
     """Sessions per key: consecutive rows in time order whose times differ by
     at most ``gap_s`` share a session, so rows exactly one gap apart merge
@@ -82,7 +83,9 @@ def session_windows(
         .withColumn("_us", F.unix_micros(time_col))
     )
     gap_us = int(gap_s) * 1_000_000
-    rows, in_block = with_block_prefix(per_time, keys, ["_us"], {"last_us": Summary("last", F.col("_us"))})
+    rows, in_block = with_block_prefix(
+        per_time, keys, ["_us"], {"last_us": Summary("last", F.col("_us"))}, width=width_us
+    )
     del in_block
     ordered = Window.partitionBy(*keys, "_block").orderBy("_us")
     prev = F.coalesce(F.lag("_us").over(ordered), F.col("p_last_us"))
@@ -90,7 +93,7 @@ def session_windows(
         "_start_us", F.when(prev.isNull() | (F.col("_us") - prev > gap_us), F.col("_us"))
     ).drop("_block", "p_last_us")
     sessions = running_fold(
-        with_start, keys, ["_us"], {"_session_us": Summary("max", F.col("_start_us"))}
+        with_start, keys, ["_us"], {"_session_us": Summary("max", F.col("_start_us"))}, width=width_us
     )
     return sessions.groupBy(*keys, "_session_us").agg(
         F.min(time_col).alias("session_start"),
@@ -105,13 +108,14 @@ def count_windows(
     order: list[str],
     size: int,
     aggs: list[Column],
+    width: int | None = None,
 ) -> DataFrame:
     """One result per ``size`` consecutive rows of a key in arrival order.
 
     Rows are numbered per key (hot-key safe); window ``w`` holds rows
     ``size*(w-1)+1 .. size*w``.  An incomplete last window is not emitted.
     """
-    ranked = arrival_rank(df, keys, order, "_r")
+    ranked = arrival_rank(df, keys, order, "_r", width)
     grouped = ranked.withColumn("window_no", F.floor((F.col("_r") - 1) / F.lit(size)).cast("bigint") + 1)
     return (
         grouped.groupBy(*keys, "window_no")
@@ -129,6 +133,7 @@ def sliding_count_windows(
     slide: int,
     value: str,
     chunk: int = 4096,
+    width: int | None = None,
 ) -> DataFrame:
     """At every ``slide``-th row of a key, count and sum the last ``size`` rows.
 
@@ -139,7 +144,7 @@ def sliding_count_windows(
     Returns ``keys``, the order columns of the emitting row, ``n`` and
     ``vc_sum``.
     """
-    ranked = arrival_rank(df, keys, order, "_r").select(*keys, *order, value, "_r")
+    ranked = arrival_rank(df, keys, order, "_r", width).select(*keys, *order, value, "_r")
     chunk_of = F.floor((F.col("_r") - 1) / F.lit(chunk)).cast("bigint")
     base = ranked.withColumn("_chunk", chunk_of).withColumn("_copy", F.lit(False))
     carried = (

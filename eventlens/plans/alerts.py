@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from eventlens.operators.asof import as_of_value
 from eventlens.operators.lateness import earlier_max, future_dated
 from eventlens.operators.running import Summary, running_fold
-from eventlens.plans.sensors import READINGS_CTE, load_readings
+from eventlens.plans.blocks import time_width_seconds
+from eventlens.plans.sensors import READINGS_CTE, load_readings, seq_width
 from eventlens.sources.feeds import split_threshold_feed, threshold_changes
 from eventlens.sources.tables import read_table
 from eventlens.functions.time import utc_day
@@ -61,10 +62,10 @@ FROM changes
 )
 
 
-def threshold_alerts(readings: DataFrame, changes: DataFrame) -> DataFrame:
+def threshold_alerts(readings: DataFrame, changes: DataFrame, width_s: int | None = None) -> DataFrame:
     """Readings whose level is strictly above the threshold in force at their
     event time (0 before any change): ``id, seq, vc, threshold``."""
-    with_thr = as_of_value(readings, "ts", changes, "changed", "change_id", "threshold", "threshold")
+    with_thr = as_of_value(readings, "ts", changes, "changed", "change_id", "threshold", "threshold", width_s)
     with_thr = with_thr.withColumn("threshold", F.coalesce(F.col("threshold"), F.lit(0)))
     return with_thr.where(F.col("vc") > F.col("threshold")).select("id", "seq", "vc", "threshold")
 
@@ -72,7 +73,8 @@ def threshold_alerts(readings: DataFrame, changes: DataFrame) -> DataFrame:
 def sensor_threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Threshold alerts over the whole sensor feed and control feed."""
     readings = load_readings(spark, base_dir).select("id", "seq", "ts", "vc")
-    return threshold_alerts(readings, load_changes(spark, base_dir))
+    width_s = time_width_seconds(spark, base_dir, "sensor_lines")
+    return threshold_alerts(readings, load_changes(spark, base_dir), width_s)
 
 
 _IN_FORCE = """
@@ -92,7 +94,9 @@ def threshold_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return split_threshold_feed(read_table(spark, base_dir, "threshold_lines"))[1]
 
 
-def late_audit(readings: DataFrame, delay_s: int = 3, horizon_s: int = 3600) -> DataFrame:
+def late_audit(
+    readings: DataFrame, delay_s: int = 3, horizon_s: int = 3600, width: int | None = None
+) -> DataFrame:
     """Per reading: the watermark from earlier arrivals and whether it is late.
 
     watermark = greatest event time of earlier non-future-dated readings -
@@ -102,7 +106,7 @@ def late_audit(readings: DataFrame, delay_s: int = 3, horizon_s: int = 3600) ->
     """
     future = future_dated(F.col("et"), F.col("arrived"), horizon_s)
     flagged = readings.withColumn("future", future)
-    out = earlier_max(flagged, ["seq"], "et", ~F.col("future"), "_max_before")
+    out = earlier_max(flagged, ["seq"], "et", ~F.col("future"), "_max_before", width=width)
     watermark = F.col("_max_before") - F.expr(f"INTERVAL {int(delay_s)} SECONDS") - F.expr("INTERVAL 1 MILLISECOND")
     return out.select(
         "seq",
@@ -116,7 +120,8 @@ def late_audit(readings: DataFrame, delay_s: int = 3, horizon_s: int = 3600) ->
 
 def late_row_audit(spark: SparkSession, base_dir: str, delay_s: int = 3) -> DataFrame:
     """Watermark and lateness of every reading under a 3-second tolerance."""
-    return late_audit(load_readings(spark, base_dir, keep=("arrived",)), delay_s)
+    readings = load_readings(spark, base_dir, keep=("arrived",))
+    return late_audit(readings, delay_s, width=seq_width(spark, base_dir))
 
 
 LATE_ROW_AUDIT_SQL = _with(
@@ -129,7 +134,7 @@ SELECT seq, id, et, watermark, coalesce(et <= watermark, false) AS late, future
 )
 
 
-def inactivity_alerts(readings: DataFrame, timeout_s: int = 5) -> DataFrame:
+def inactivity_alerts(readings: DataFrame, timeout_s: int = 5, width_us: int | None = None) -> DataFrame:
     """For each sensor and distinct event time ``t`` with no reading in
     ``(t, t + timeout]``: ``id, last_et = t, alert_at = t + timeout``.
 
@@ -138,7 +143,9 @@ def inactivity_alerts(readings: DataFrame, timeout_s: int = 5) -> DataFrame:
     """
     times = readings.where(F.col("et").isNotNull()).select("id", "et").distinct()
     times = times.withColumn("_neg_us", -F.unix_micros("et")).withColumn("_us", F.unix_micros("et"))
-    nxt = running_fold(times, ["id"], ["_neg_us"], {"_next_us": Summary("last", F.col("_us"))}, inclusive=False)
+    nxt = running_fold(
+        times, ["id"], ["_neg_us"], {"_next_us": Summary("last", F.col("_us"))}, width=width_us, inclusive=False
+    )
     timeout_us = int(timeout_s) * 1_000_000
     return nxt.where(F.col("_next_us").isNull() | (F.col("_next_us") - F.col("_us") > timeout_us)).select(
         "id",
@@ -149,7 +156,8 @@ def inactivity_alerts(readings: DataFrame, timeout_s: int = 5) -> DataFrame:
 
 def sensor_inactivity_alerts(spark: SparkSession, base_dir: str, timeout_s: int = 5) -> DataFrame:
     """Alerts for sensors silent for 5 seconds after a reading."""
-    return inactivity_alerts(load_readings(spark, base_dir), timeout_s)
+    width_us = time_width_seconds(spark, base_dir, "sensor_lines") * 1_000_000
+    return inactivity_alerts(load_readings(spark, base_dir), timeout_s, width_us)
 
 
 SENSOR_INACTIVITY_ALERTS_SQL = _with(
@@ -162,13 +170,21 @@ WHERE nx IS NULL OR nx > et + INTERVAL 5 SECOND
 )
 
 
-def alert_summary(readings: DataFrame, changes: DataFrame, jump_limit: int = 10) -> DataFrame:
+def alert_summary(
+    readings: DataFrame,
+    changes: DataFrame,
+    jump_limit: int = 10,
+    width: int | None = None,
+    width_s: int | None = None,
+) -> DataFrame:
     """Per sensor and UTC day of event time: readings, jump alerts and threshold alerts."""
-    prev = running_fold(readings, ["id"], ["seq"], {"_prev": Summary("last", F.col("vc"))}, inclusive=False)
+    prev = running_fold(
+        readings, ["id"], ["seq"], {"_prev": Summary("last", F.col("vc"))}, width=width, inclusive=False
+    )
     jumped = prev.withColumn(
         "_jump", F.abs(F.col("vc").cast("bigint") - F.coalesce(F.col("_prev"), F.lit(0)).cast("bigint")) > jump_limit
     ).drop("_prev")
-    with_thr = as_of_value(jumped, "ts", changes, "changed", "change_id", "threshold", "_thr")
+    with_thr = as_of_value(jumped, "ts", changes, "changed", "change_id", "threshold", "_thr", width_s)
     flagged = with_thr.withColumn("_over", F.col("vc") > F.coalesce(F.col("_thr"), F.lit(0)))
     return flagged.groupBy("id", utc_day(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
@@ -180,7 +196,12 @@ def alert_summary(readings: DataFrame, changes: DataFrame, jump_limit: int = 10)
 def sensor_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily alert report per sensor."""
     readings = load_readings(spark, base_dir).select("id", "seq", "ts", "vc")
-    return alert_summary(readings, load_changes(spark, base_dir))
+    return alert_summary(
+        readings,
+        load_changes(spark, base_dir),
+        width=seq_width(spark, base_dir),
+        width_s=time_width_seconds(spark, base_dir, "sensor_lines"),
+    )
 
 
 SENSOR_ALERT_SUMMARY_SQL = _with(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.partitioning import add_one, key_by, partition_map, rebalance
 from eventlens.operators.running import Summary, running_fold
+from eventlens.plans.blocks import id_width
 from eventlens.plans.sensors import READINGS_CTE, load_readings
 from eventlens.sources.tables import read_table
 
@@ -37,7 +38,7 @@ def key_by_sensor(spark: SparkSession, base_dir: str, partitions: int = 8) -> Da
 def rebalance_lines(spark: SparkSession, base_dir: str, partitions: int = 8) -> DataFrame:
     """Every feed line, spread round-robin over ``partitions`` partitions."""
     lines = read_table(spark, base_dir, "sensor_lines").select("line_id", "line")
-    return rebalance(lines, "line_id", partitions)
+    return rebalance(lines, "line_id", partitions, id_width(spark, base_dir, "sensor_lines"))
 
 
 def rich_map_increment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,17 +47,19 @@ def rich_map_increment(spark: SparkSession, base_dir: str) -> DataFrame:
     return partition_map(readings, add_one, "seq bigint, value bigint, task int")
 
 
-def number_lines(lines: DataFrame, keys: list[str] | None = None, initial: DataFrame | None = None) -> DataFrame:
+def number_lines(
+    lines: DataFrame, keys: list[str] | None = None, initial: DataFrame | None = None, width: int | None = None
+) -> DataFrame:
     """Add ``idx``: the number of lines (of the same ``keys``) with a smaller line_id."""
     return running_fold(
-        lines, keys or [], ["line_id"], {"idx": Summary("count", F.lit(1))}, initial=initial, inclusive=False
+        lines, keys or [], ["line_id"], {"idx": Summary("count", F.lit(1))}, width, initial, inclusive=False
     )
 
 
 def line_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Global 0-based number of every feed line in arrival order."""
     lines = read_table(spark, base_dir, "sensor_lines").select("line_id")
-    return number_lines(lines).select("line_id", "idx")
+    return number_lines(lines, width=id_width(spark, base_dir, "sensor_lines")).select("line_id", "idx")
 
 
 LINE_INDEX_SQL = "SELECT line_id, row_number() OVER (ORDER BY line_id) - 1 AS idx FROM sensor_lines"
@@ -65,7 +68,8 @@ LINE_INDEX_SQL = "SELECT line_id, row_number() OVER (ORDER BY line_id) - 1 AS id
 def restartable_line_counter(spark: SparkSession, base_dir: str) -> DataFrame:
     """0-based number of every feed line within its source partition."""
     lines = read_table(spark, base_dir, "sensor_lines").select("line_id", "feed_partition")
-    return number_lines(lines, ["feed_partition"]).select("line_id", "feed_partition", "idx")
+    width = id_width(spark, base_dir, "sensor_lines")
+    return number_lines(lines, ["feed_partition"], width=width).select("line_id", "feed_partition", "idx")
 
 
 RESTARTABLE_LINE_COUNTER_SQL = (

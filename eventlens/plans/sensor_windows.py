@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from eventlens.operators.lateness import drop_late_for_windows, future_dated
 from eventlens.operators.running import Summary
 from eventlens.operators.windows import count_windows, session_windows, sliding_count_windows, time_windows
-from eventlens.plans.sensors import READINGS_CTE, load_readings
+from eventlens.plans.blocks import time_width_seconds
+from eventlens.plans.sensors import READINGS_CTE, load_readings, seq_width
 
 
 def _with(body: str) -> str:
@@ -110,7 +111,7 @@ FROM spread GROUP BY id, ws
 )
 
 
-def sensor_sessions(readings: DataFrame, gap_s: int = 5) -> DataFrame:
+def sensor_sessions(readings: DataFrame, gap_s: int = 5, width_us: int | None = None) -> DataFrame:
     """Per sensor, sessions of activity closed by a gap of more than ``gap_s``."""
     return session_windows(
         readings,
@@ -118,12 +119,14 @@ def sensor_sessions(readings: DataFrame, gap_s: int = 5) -> DataFrame:
         "et",
         gap_s,
         {"n": Summary("count", F.lit(1)), "vc_sum": Summary("sum", F.col("vc").cast("bigint"))},
+        width_us,
     ).select("id", "session_start", "session_end", "n", "vc_sum")
 
 
 def session_windows_job(spark: SparkSession, base_dir: str, gap_s: int = 5) -> DataFrame:
     """Sessions per sensor that close after a 5-second gap in event time."""
-    return sensor_sessions(load_readings(spark, base_dir), gap_s)
+    width_us = time_width_seconds(spark, base_dir, "sensor_lines") * 1_000_000
+    return sensor_sessions(load_readings(spark, base_dir), gap_s, width_us)
 
 
 SESSION_WINDOWS_SQL = _with(
@@ -146,6 +149,7 @@ def count_windows_job(spark: SparkSession, base_dir: str, size: int = 5) -> Data
         ["seq"],
         size,
         [F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.sum(F.col("vc").cast("bigint")).alias("vc_sum")],
+        seq_width(spark, base_dir),
     ).select("id", "window_no", "first_seq", "last_seq", "vc_sum")
 
 
@@ -160,7 +164,8 @@ FROM r GROUP BY id, (rn - 1) // 5 + 1 HAVING count(*) = 5
 
 def sliding_count_windows_job(spark: SparkSession, base_dir: str, size: int = 5, slide: int = 2) -> DataFrame:
     """Per sensor, at every second reading, count and sum the last five readings."""
-    return sliding_count_windows(load_readings(spark, base_dir), ["id"], ["seq"], size, slide, "vc").select(
+    readings = load_readings(spark, base_dir)
+    return sliding_count_windows(readings, ["id"], ["seq"], size, slide, "vc", width=seq_width(spark, base_dir)).select(
         "id", "seq", "n", "vc_sum"
     )
 
@@ -200,7 +205,9 @@ WINDOW_ALL_COUNTS_SQL = _with(
 # -- windows under a per-row watermark ---------------------------------------
 
 
-def watermarked_windows(readings: DataFrame, size_s: int, delay_s: int, horizon_s: int = 3600):
+def watermarked_windows(
+    readings: DataFrame, size_s: int, delay_s: int, horizon_s: int = 3600, width: int | None = None
+):
     """Readings a windowed stream keeps under a watermark of ``delay_s``.
 
     Future-dated readings (event time more than ``horizon_s`` after arrival)
@@ -215,16 +222,17 @@ def watermarked_windows(readings: DataFrame, size_s: int, delay_s: int, horizon_
         size_s,
         delay_s,
         excluded=future_dated(F.col("et"), F.col("arrived"), horizon_s),
+        width=width,
     )
 
 
-def bounded_lateness(readings: DataFrame, size_s: int = 5, delay_s: int = 3):
+def bounded_lateness(readings: DataFrame, size_s: int = 5, delay_s: int = 3, width: int | None = None):
     """5-second windows per sensor under a 3-second watermark.
 
     Returns ``(windows, dropped)``: ``windows`` has ``id, window_start,
     window_end, n, vc_sum`` over kept readings, ``dropped`` the late readings.
     """
-    flagged = watermarked_windows(readings, size_s, delay_s)
+    flagged = watermarked_windows(readings, size_s, delay_s, width=width)
     kept = flagged.where("_kept")
     windows = time_windows(
         kept, ["id"], "et", size_s, [F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("bigint")).alias("vc_sum")]
@@ -234,7 +242,8 @@ def bounded_lateness(readings: DataFrame, size_s: int = 5, delay_s: int = 3):
 
 def bounded_lateness_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-sensor 5-second windows of the readings a 3-second watermark keeps."""
-    return bounded_lateness(load_readings(spark, base_dir, keep=("arrived",)))[0]
+    readings = load_readings(spark, base_dir, keep=("arrived",))
+    return bounded_lateness(readings, width=seq_width(spark, base_dir))[0]
 
 
 def _lateness_sql(size: int, delay: int, extra: str) -> str:
@@ -252,10 +261,10 @@ kept AS (SELECT * FROM m WHERE NOT future
 BOUNDED_LATENESS_WINDOWS_SQL = _lateness_sql(5, 3, "count(*) AS n, sum(vc::BIGINT) AS vc_sum")
 
 
-def monotonic_windows(readings: DataFrame, size_s: int = 10):
+def monotonic_windows(readings: DataFrame, size_s: int = 10, width: int | None = None):
     """10-second windows per sensor under an in-order watermark; returns
     ``(windows, dropped)`` with ``n`` and the kept readings' ``seqs``."""
-    flagged = watermarked_windows(readings, size_s, 0)
+    flagged = watermarked_windows(readings, size_s, 0, width=width)
     windows = time_windows(
         flagged.where("_kept"),
         ["id"],
@@ -268,7 +277,8 @@ def monotonic_windows(readings: DataFrame, size_s: int = 10):
 
 def sensor_stream_monotonic_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-sensor 10-second windows of the readings an in-order watermark keeps."""
-    return monotonic_windows(load_readings(spark, base_dir, keep=("arrived",)))[0]
+    readings = load_readings(spark, base_dir, keep=("arrived",))
+    return monotonic_windows(readings, width=seq_width(spark, base_dir))[0]
 
 
 SENSOR_STREAM_MONOTONIC_WINDOWS_SQL = _lateness_sql(10, 0, "count(*) AS n, list(seq ORDER BY seq) AS seqs")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.running import Summary, running_fold
+from eventlens.plans.blocks import id_width
 from eventlens.sources.feeds import sensor_readings, split_sensor_feed
 from eventlens.sources.tables import read_table
 
@@ -39,6 +40,13 @@ def _with(body: str) -> str:
     return "WITH" + READINGS_CTE + body
 
 
+def seq_width(spark: SparkSession, base_dir: str, rows_per_block: int | None = None) -> int:
+    """Block width, in line_id units, for folds over the sensor feed."""
+    if rows_per_block is None:
+        return id_width(spark, base_dir, "sensor_lines")
+    return id_width(spark, base_dir, "sensor_lines", rows_per_block=rows_per_block)
+
+
 def load_readings(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid readings (``seq, line_id, id, ts, vc, et`` plus ``keep`` columns)."""
     cols = ("line_id", "line", *keep)
@@ -162,7 +170,9 @@ ORDER = ["seq"]
 def running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each reading, the sum of the sensor's levels so far."""
     r = load_readings(spark, base_dir)
-    out = running_fold(r, KEY, ORDER, {"vc_sum": Summary("sum", F.col("vc").cast("bigint"))})
+    out = running_fold(
+        r, KEY, ORDER, {"vc_sum": Summary("sum", F.col("vc").cast("bigint"))}, width=seq_width(spark, base_dir)
+    )
     return out.select("id", "seq", "vc_sum")
 
 
@@ -175,7 +185,11 @@ def running_min(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each reading, the sensor's lowest level so far and its first reading's time."""
     r = load_readings(spark, base_dir)
     out = running_fold(
-        r, KEY, ORDER, {"first_ts": Summary("first", F.col("ts")), "vc_min": Summary("min", F.col("vc"))}
+        r,
+        KEY,
+        ORDER,
+        {"first_ts": Summary("first", F.col("ts")), "vc_min": Summary("min", F.col("vc"))},
+        width=seq_width(spark, base_dir),
     )
     return out.select("id", "seq", F.col("first_ts").alias("ts"), "vc_min")
 
@@ -190,7 +204,11 @@ def running_max(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each reading, the sensor's highest level so far and its first reading's time."""
     r = load_readings(spark, base_dir)
     out = running_fold(
-        r, KEY, ORDER, {"first_ts": Summary("first", F.col("ts")), "vc_max": Summary("max", F.col("vc"))}
+        r,
+        KEY,
+        ORDER,
+        {"first_ts": Summary("first", F.col("ts")), "vc_max": Summary("max", F.col("vc"))},
+        width=seq_width(spark, base_dir),
     )
     return out.select("id", "seq", F.col("first_ts").alias("ts"), "vc_max")
 
@@ -206,7 +224,7 @@ def running_max_by(spark: SparkSession, base_dir: str) -> DataFrame:
     the earliest arrival wins ties."""
     r = load_readings(spark, base_dir)
     best = F.struct(F.col("vc"), (-F.col("seq")).alias("neg_seq"), F.col("ts"))
-    out = running_fold(r, KEY, ORDER, {"best": Summary("max", best)})
+    out = running_fold(r, KEY, ORDER, {"best": Summary("max", best)}, width=seq_width(spark, base_dir))
     return out.select(
         "id", "seq", (-F.col("best.neg_seq")).alias("best_seq"), F.col("best.ts").alias("ts"), F.col("best.vc").alias("vc")
     )
@@ -231,6 +249,7 @@ def running_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
         KEY,
         ORDER,
         {"first_ts": Summary("first", F.col("ts")), "vc_sum": Summary("sum", F.col("vc").cast("bigint"))},
+        width=seq_width(spark, base_dir),
     )
     return out.select("id", "seq", F.col("first_ts").alias("ts"), "vc_sum")
 
@@ -241,13 +260,14 @@ RUNNING_REDUCE_SQL = _with(
 )
 
 
-def running_average(readings: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+def running_average(readings: DataFrame, initial: DataFrame | None = None, width: int | None = None) -> DataFrame:
     """Per reading, the sensor's mean level so far, truncated toward zero and exact."""
     out = running_fold(
         readings,
         KEY,
         ORDER,
         {"s": Summary("sum", F.col("vc").cast("bigint")), "n": Summary("count", F.lit(1))},
+        width=width,
         initial=initial,
     )
     return out.select(
@@ -260,7 +280,7 @@ def running_average(readings: DataFrame, initial: DataFrame | None = None) -> Da
 
 def sensor_running_average(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each reading, the sensor's mean level so far (truncated and exact)."""
-    return running_average(load_readings(spark, base_dir))
+    return running_average(load_readings(spark, base_dir), width=seq_width(spark, base_dir))
 
 
 SENSOR_RUNNING_AVERAGE_SQL = _with(
@@ -277,15 +297,17 @@ FROM sums
 )
 
 
-def value_counts(readings: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+def value_counts(readings: DataFrame, initial: DataFrame | None = None, width: int | None = None) -> DataFrame:
     """Per reading, how many readings of its sensor so far had the same level."""
-    out = running_fold(readings, ["id", "vc"], ORDER, {"count": Summary("count", F.lit(1))}, initial=initial)
+    out = running_fold(
+        readings, ["id", "vc"], ORDER, {"count": Summary("count", F.lit(1))}, width=width, initial=initial
+    )
     return out.select("id", "seq", "vc", "count")
 
 
 def sensor_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each reading, the changed histogram entry of its sensor."""
-    return value_counts(load_readings(spark, base_dir))
+    return value_counts(load_readings(spark, base_dir), width=seq_width(spark, base_dir))
 
 
 SENSOR_VALUE_COUNTS_SQL = _with(
@@ -316,14 +338,16 @@ SELECT id, map_from_entries(list({'k': vc, 'v': n})) AS counts FROM c GROUP BY i
 )
 
 
-def jump_alerts(readings: DataFrame, limit: int = 10, initial: DataFrame | None = None) -> DataFrame:
+def jump_alerts(
+    readings: DataFrame, limit: int = 10, initial: DataFrame | None = None, width: int | None = None
+) -> DataFrame:
     """Readings whose level differs by more than ``limit`` from the sensor's
     previous reading in arrival order; the first reading is compared with 0.
 
     ``initial`` may carry each sensor's last level (column ``last_vc``).
     """
     out = running_fold(
-        readings, KEY, ORDER, {"last_vc": Summary("last", F.col("vc"))}, initial=initial, inclusive=False
+        readings, KEY, ORDER, {"last_vc": Summary("last", F.col("vc"))}, width, initial, inclusive=False
     )
     prev = F.coalesce(F.col("last_vc"), F.lit(0))
     return out.where(F.abs(F.col("vc").cast("bigint") - prev.cast("bigint")) > limit).select(
@@ -333,7 +357,7 @@ def jump_alerts(readings: DataFrame, limit: int = 10, initial: DataFrame | None
 
 def sensor_jump_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Jump alerts over the whole sensor feed."""
-    return jump_alerts(load_readings(spark, base_dir))
+    return jump_alerts(load_readings(spark, base_dir), width=seq_width(spark, base_dir))
 
 
 SENSOR_JUMP_ALERTS_SQL = _with(
@@ -347,17 +371,21 @@ SELECT id, seq, prev_vc, vc FROM p WHERE abs(vc::BIGINT - prev_vc::BIGINT) > 10
 # -- running top-k and histogram snapshots (Pandas folds on bounded blocks) --
 
 
-def running_top3(readings: DataFrame, k: int = 3, initial: DataFrame | None = None) -> DataFrame:
+def running_top3(
+    readings: DataFrame, k: int = 3, initial: DataFrame | None = None, width: int | None = None
+) -> DataFrame:
     """Per reading, the sensor's ``k`` highest levels so far, descending."""
     from eventlens.operators.topk import running_top_k
 
-    out = running_top_k(readings.select("id", "seq", "vc"), KEY, ORDER, "vc", k, "top3", initial=initial)
+    out = running_top_k(readings.select("id", "seq", "vc"), KEY, ORDER, "vc", k, "top3", width, initial)
     return out.select("id", "seq", "vc", "top3")
 
 
 def sensor_running_top3(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each reading, the sensor's three highest levels so far."""
-    return running_top3(load_readings(spark, base_dir))
+    from eventlens.operators.topk import FOLD_ROWS_PER_BLOCK
+
+    return running_top3(load_readings(spark, base_dir), width=seq_width(spark, base_dir, FOLD_ROWS_PER_BLOCK))
 
 
 SENSOR_RUNNING_TOP3_SQL = _with(
@@ -366,17 +394,21 @@ SENSOR_RUNNING_TOP3_SQL = _with(
 )
 
 
-def histogram_snapshots(readings: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+def histogram_snapshots(
+    readings: DataFrame, initial: DataFrame | None = None, width: int | None = None
+) -> DataFrame:
     """Per reading, the sensor's whole map from level to count so far."""
     from eventlens.operators.topk import running_histogram
 
-    out = running_histogram(readings.select("id", "seq", "vc"), KEY, ORDER, "vc", "counts", initial=initial)
+    out = running_histogram(readings.select("id", "seq", "vc"), KEY, ORDER, "vc", "counts", width, initial)
     return out.select("id", "seq", "counts")
 
 
 def sensor_histogram_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each reading, the sensor's level histogram so far."""
-    return histogram_snapshots(load_readings(spark, base_dir))
+    from eventlens.operators.topk import FOLD_ROWS_PER_BLOCK
+
+    return histogram_snapshots(load_readings(spark, base_dir), width=seq_width(spark, base_dir, FOLD_ROWS_PER_BLOCK))
 
 
 SENSOR_HISTOGRAM_SNAPSHOTS_SQL = _with(

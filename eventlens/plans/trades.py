@@ -194,7 +194,7 @@ GROUP BY stock_code, ws
 )
 
 
-def in_order_vwap(lines: DataFrame, size_s: int = 60) -> DataFrame:
+def in_order_vwap(lines: DataFrame, size_s: int = 60, width: int | None = None) -> DataFrame:
     """Per-minute VWAP of dated trades that an in-order watermark keeps.
 
     The watermark advances after every trade (in line_id order): a trade is
@@ -205,13 +205,15 @@ def in_order_vwap(lines: DataFrame, size_s: int = 60) -> DataFrame:
     from eventlens.operators.lateness import drop_late_for_windows
 
     rows = dated_trades(lines).withColumn("seq", F.col("line_id"))
-    kept = drop_late_for_windows(rows, ["seq"], "et", size_s, 0).where("_kept")
+    kept = drop_late_for_windows(rows, ["seq"], "et", size_s, 0, width=width).where("_kept")
     return vwap(kept, "et", size_s).select("stock_code", "window_start", "window_end", "vwap", "trades")
 
 
 def trade_stream_vwap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-minute VWAP with dated time, dropping trades whose window closed."""
-    return in_order_vwap(_lines(spark, base_dir))
+    from eventlens.plans.blocks import id_width
+
+    return in_order_vwap(_lines(spark, base_dir), width=id_width(spark, base_dir, "trade_lines"))
 
 
 TRADE_STREAM_VWAP_SQL = (

@@ -87,3 +87,33 @@ def test_arrival_rank_global_and_keyed(spark):
     for r in keyed:
         seen[r.id] = seen.get(r.id, 0) + 1
         assert r.r == seen[r.id]
+
+
+@pytest.mark.parametrize("width", [1, 3, 50, 10_000])
+def test_running_top_k_and_histogram_equal_python(spark, width):
+    from eventlens.operators.topk import running_histogram, running_top_k
+
+    rows = _random_rows(300, seed=5)
+    df = spark.createDataFrame(rows, SCHEMA).select("id", "seq", "vc")
+    top = {r.seq: r.top for r in running_top_k(df, ["id"], ["seq"], "vc", 3, "top", width).collect()}
+    hist = {r.seq: dict(r.counts) for r in running_histogram(df, ["id"], ["seq"], "vc", "counts", width).collect()}
+    seen = {}
+    for seq, id_, _ts, vc in sorted(rows):
+        seen.setdefault(id_, []).append(vc)
+        assert top[seq] == sorted(seen[id_], reverse=True)[:3]
+        expect = {}
+        for v in seen[id_]:
+            expect[v] = expect.get(v, 0) + 1
+        assert hist[seq] == expect
+
+
+def test_running_top_k_with_carried_state(spark):
+    from eventlens.operators.topk import running_top_k
+
+    rows = _random_rows(200, seed=9)
+    df = spark.createDataFrame(rows, SCHEMA).select("id", "seq", "vc")
+    first = running_top_k(df.where("seq < 300"), ["id"], ["seq"], "vc", 3, "top", 7)
+    state = first.groupBy("id").agg(F.max_by("top", "seq").alias("top"))
+    resumed = running_top_k(df.where("seq >= 300"), ["id"], ["seq"], "vc", 3, "top", 5, initial=state)
+    whole = running_top_k(df, ["id"], ["seq"], "vc", 3, "top", 11).where("seq >= 300")
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))

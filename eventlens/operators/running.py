@@ -10,11 +10,11 @@ numbers (``block = floor(seq / width)``).  Because arrival numbers are
 unique, a block holds at most ``width`` rows of any key, so every window
 below is bounded.  The plan is:
 
-1. shuffle the rows once by (key, block) and summarise each block,
+1. summarise each (key, block) with a partial aggregate (map-side combine),
 2. run an exclusive prefix over the small table of block summaries,
 3. join that prefix back to the rows on (key, block) and finish with a
-   window partitioned by (key, block); the summaries, the join and the
-   window all reuse the one exchange of the rows.
+   window partitioned by (key, block), which reuses the join's exchange
+   (or the rows' own exchange when the prefix table is broadcast).
 
 Carried state from an earlier run (the previous micro-batches of a stream)
 enters as one extra summary row per key that sorts before every block.
@@ -160,15 +160,10 @@ def with_block_prefix(
     """
     if width is None:
         width = block_width_for(df, order[0], robust=True)
-    # One exchange by (key, block) feeds the summaries, the join and the
-    # in-block window alike, so the input is read and shuffled once.
-    rows = df.withColumn(BLOCK, F.floor(F.col(order[0]) / F.lit(width)).cast("bigint")).repartition(
-        *[F.col(k) for k in keys], F.col(BLOCK)
-    )
-    order_key = _order_struct(order)
-    summ = rows.groupBy(*keys, BLOCK).agg(
-        *[_summary_agg(s.kind, s.expr, order_key).alias(n) for n, s in summaries.items()]
-    )
+    rows = df.withColumn(BLOCK, F.floor(F.col(order[0]) / F.lit(width)).cast("bigint"))
+    # Summaries are partially aggregated before their exchange, so only one
+    # row per (task, key, block) crosses the network for them.
+    summ = block_summaries(df, keys, order, summaries, width)
     if initial is not None:
         summ = summ.unionByName(
             initial.select(*keys, F.lit(STATE_BLOCK).cast("bigint").alias(BLOCK), *summaries.keys())

@@ -6,15 +6,16 @@ from eventlens.sources.feeds import split_trade_feed
 from tests.oracle import assert_matches
 
 
-@pytest.mark.parametrize(
-    "job, sql",
-    [
-        (jobs.trade_line_ingest, jobs.TRADE_LINE_INGEST_SQL),
-        (jobs.trade_file_vwap, jobs.TRADE_FILE_VWAP_SQL),
-        (jobs.trade_daily_vwap, jobs.TRADE_DAILY_VWAP_SQL),
-        (jobs.trade_sliding_vwap, jobs.TRADE_SLIDING_VWAP_SQL),
-    ],
-)
+CASES = [
+    (jobs.trade_line_ingest, jobs.TRADE_LINE_INGEST_SQL),
+    (jobs.trade_file_vwap, jobs.TRADE_FILE_VWAP_SQL),
+    (jobs.trade_daily_vwap, jobs.TRADE_DAILY_VWAP_SQL),
+    (jobs.trade_sliding_vwap, jobs.TRADE_SLIDING_VWAP_SQL),
+    (jobs.trade_stream_vwap, jobs.TRADE_STREAM_VWAP_SQL),
+]
+
+
+@pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_trade_jobs_match_reference_sql(spark, sf_dir, job, sql):
     assert assert_matches(job(spark, sf_dir), sf_dir, sql) > 0
 

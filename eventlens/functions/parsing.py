@@ -39,7 +39,9 @@ def sensor_reading_fields(line: Column) -> dict[str, Column]:
     signed integer within INT.  The id is the first field exactly as written.
     Further fields are ignored.  ``valid`` is false for every other line.
     """
-    parts = F.split(line, ",", -1)
+    # At most four pieces: the three fields and the unsplit rest, so long
+    # extra fields are never cut up.
+    parts = F.split(line, ",", 4)
     ts = checked_int(F.get(parts, 1), "bigint")
     vc = checked_int(F.get(parts, 2), "int")
     valid = (F.size(parts) >= 3) & ts.isNotNull() & vc.isNotNull()
@@ -62,7 +64,8 @@ def trade_fields(line: Column) -> dict[str, Column]:
     the time of day in seconds and ``et_dated`` the date plus time of day as
     a UTC wall-clock timestamp (NULL without a real date).
     """
-    parts = F.split(line, ",", -1)
+    # At most six pieces: the five fields and the unsplit rest.
+    parts = F.split(line, ",", 6)
     trade_date = F.get(parts, 1)
     trade_time = F.get(parts, 2)
     price_text = F.get(parts, 3)

@@ -81,6 +81,10 @@ def block_width_for(
 
 
 def _order_struct(order: list[str]) -> Column:
+    # A single order column is used directly so min_by/max_by keep a
+    # fixed-width buffer and run as hash aggregates.
+    if len(order) == 1:
+        return F.col(order[0])
     return F.struct(*[F.col(c) for c in order])
 
 
@@ -173,7 +177,9 @@ def with_block_prefix(
         *keys,
         BLOCK,
         *[_prefix_over(s.kind, F.col(n), before).alias(prefix_name.format(n)) for n, s in summaries.items()],
-    ).where(F.col(BLOCK) != F.lit(STATE_BLOCK))
+    )
+    # Carried-state rows have no matching rows block, so the inner join
+    # drops them.
     joined = rows.join(prefix, [*keys, BLOCK], "inner")
     in_block = (
         Window.partitionBy(*keys, BLOCK)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.sources.storage import materialize
 from eventlens.operators.running import (
     Summary,
     _merge_agg,
@@ -83,8 +84,9 @@ def session_windows(
         .withColumn("_us", F.unix_micros(time_col))
     )
     gap_us = int(gap_s) * 1_000_000
+    per_time = materialize(per_time, "session-times")
     rows, in_block = with_block_prefix(
-        per_time, keys, ["_us"], {"last_us": Summary("last", F.col("_us"))}, width=width_us
+        per_time, keys, ["_us"], {"last_us": Summary("max", F.col("_us"))}, width=width_us
     )
     del in_block
     ordered = Window.partitionBy(*keys, "_block").orderBy("_us")
@@ -92,6 +94,7 @@ def session_windows(
     with_start = rows.withColumn(
         "_start_us", F.when(prev.isNull() | (F.col("_us") - prev > gap_us), F.col("_us"))
     ).drop("_block", "p_last_us")
+    with_start = materialize(with_start, "session-starts")
     sessions = running_fold(
         with_start, keys, ["_us"], {"_session_us": Summary("max", F.col("_start_us"))}, width=width_us
     )
@@ -146,15 +149,19 @@ def sliding_count_windows(
     """
     ranked = arrival_rank(df, keys, order, "_r", width).select(*keys, *order, value, "_r")
     chunk_of = F.floor((F.col("_r") - 1) / F.lit(chunk)).cast("bigint")
-    base = ranked.withColumn("_chunk", chunk_of).withColumn("_copy", F.lit(False))
-    carried = (
-        ranked.where(((F.col("_r") - 1) % chunk) >= chunk - (size - 1))
-        .withColumn("_chunk", chunk_of + 1)
-        .withColumn("_copy", F.lit(True))
-    )
+    near_end = ((F.col("_r") - 1) % chunk) >= chunk - (size - 1)
+    # Each row goes to its own chunk; the last size - 1 rows of a chunk also
+    # go, marked as copies, to the next one.
+    placements = F.when(
+        near_end,
+        F.array(F.struct(chunk_of.alias("c"), F.lit(False).alias("copy")), F.struct((chunk_of + 1).alias("c"), F.lit(True).alias("copy"))),
+    ).otherwise(F.array(F.struct(chunk_of.alias("c"), F.lit(False).alias("copy"))))
+    placed = ranked.select("*", F.explode(placements).alias("_p")).select(
+        "*", F.col("_p.c").alias("_chunk"), F.col("_p.copy").alias("_copy")
+    ).drop("_p")
     frame = Window.partitionBy(*keys, "_chunk").orderBy("_r").rowsBetween(-(size - 1), 0)
     return (
-        base.unionByName(carried)
+        placed
         .select(
             *keys,
             *order,

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of job ``name``."""
     return os.path.join(checkpoint_root(spark), "eventlens", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table on the shared checkpoint storage
+    and read it back.
+
+    Used between chained stages whose later plan reads the same input in
+    several branches: without it every branch would recompute the whole
+    lineage.  The written table also survives the loss of executors.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

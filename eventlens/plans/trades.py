@@ -101,10 +101,9 @@ def trade_file_vwap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_file_vwap(result: DataFrame, rejects: DataFrame, out_dir: str) -> None:
     """Write results as ``stock_code,vwap`` text lines and rejects as Parquet."""
-    text = result.select(
-        F.concat_ws(",", F.col("stock_code"), F.coalesce(F.col("vwap").cast("string"), F.lit("NULL"))).alias("value")
-    )
-    text.write.mode("overwrite").text(f"{out_dir}/vwap")
+    from eventlens.sources.textfiles import write_lines
+
+    write_lines(result, ["stock_code", "vwap"], f"{out_dir}/vwap")
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
 
 

@@ -340,13 +340,18 @@ def session_windows_stream(
     max_files: int | None = None,
     gap_s: int = 5,
     delay_s: int = 3,
+    horizon_s: int = 3600,
 ) -> DataFrame:
     """Per-sensor sessions (Spark's ``session_window``, 5-second gap) under a
     3-second watermark, appended to a Parquet table as each session closes.
-    Late readings are dropped by the engine; sessions still open when the
-    input ends are not emitted."""
+    Late readings are dropped by the engine, and readings dated more than
+    ``horizon_s`` after they landed are left out; sessions still open when
+    the input ends are not emitted."""
     lines = _stream(spark, folder, glob, SENSOR_LINES_SCHEMA, max_files)
-    good, _ = split_sensor_feed(lines.select("line_id", "line"))
+    good, _ = split_sensor_feed(lines.select("line_id", "line", "arrived"), keep=("arrived",))
+    # A reading dated far ahead of its landing time would move the watermark
+    # past every real reading; such readings are left out.
+    good = good.where(~future_dated(F.col("et"), F.col("arrived"), horizon_s))
     sessions = (
         good.withWatermark("et", f"{int(delay_s) * 1000 + 1} milliseconds")
         .groupBy("id", F.session_window("et", f"{int(gap_s)} seconds").alias("s"))

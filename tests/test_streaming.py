@@ -66,3 +66,28 @@ def test_stream_restart_equals_table(spark, small_dir, scratch_dir, name, run, s
     _land_chunks(src, landing, "sensor_lines", "line_id", 6, 3, 6)
     result = run(spark, landing, work)
     assert assert_matches(result, small_dir, sql) > 0
+
+
+def test_watermarked_interval_join_is_subset_of_table_join(spark, small_dir):
+    from eventlens.plans import marks
+
+    streamed = {tuple(r) for r in over_tables.marks_stream_interval_join_stream(spark, small_dir).collect()}
+    table = {tuple(r) for r in marks.marks_interval_join(spark, small_dir).collect()}
+    assert streamed <= table
+    assert len(streamed) > 0
+
+
+def test_stream_sessions_lie_inside_table_sessions(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    def micros(df):
+        return df.select("id", F.unix_micros("session_start").alias("session_start"),
+                         F.unix_micros("session_end").alias("session_end")).collect()
+
+    streamed = micros(over_tables.sensor_stream_session_windows_stream(spark, small_dir))
+    table = {}
+    for r in micros(sensor_windows.session_windows_job(spark, small_dir)):
+        table.setdefault(r.id, []).append((r.session_start, r.session_end))
+    assert len(streamed) > 0
+    for s in streamed:
+        assert any(a <= s.session_start and s.session_end <= b for a, b in table[s.id])

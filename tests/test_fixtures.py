@@ -212,3 +212,29 @@ def test_connect_map_and_line_numbers(spark, f8_dir):
     assert [r.idx for r in counted] == list(range(13))
     placed = feed.rebalance_lines(spark, f8_dir, 4).groupBy("partition").count().collect()
     assert sorted(r["count"] for r in placed) == [3, 3, 3, 4]
+
+
+def test_salted_join_splits_either_side(spark, tmp_path):
+    folder = str(tmp_path)
+    # One key hot on the left, another hot on the right, plus a null key.
+    left = [(i, "L", 0) for i in range(40)] + [(100 + i, "R", 0) for i in range(3)] + [(200, None, 0)]
+    right = [(i, "L", 0, 1) for i in range(2)] + [(100 + i, "R", 0, 1) for i in range(50)] + [(300, None, 0, 1)]
+    _marks(spark, folder, left, right)
+    l_df, r_df = marks.load_marks(spark, folder)
+    for rows_per_task in (1, 7, 10**9):
+        pairs = marks.history_pairs(l_df, r_df, rows_per_task=rows_per_task)
+        assert pairs.count() == 40 * 2 + 3 * 50
+        assert pairs.distinct().count() == pairs.count()
+
+
+def test_interval_and_window_joins_with_salting(spark, tmp_path):
+    folder = str(tmp_path)
+    # Many rows of one key in the same few seconds, made up for the test.
+    left = [(i, "h", 10 + i % 3) for i in range(30)] + [(99, "x", 10)]
+    right = [(i, "h", 9 + i % 5, 1) for i in range(20)] + [(99, "x", 12, 1)]
+    _marks(spark, folder, left, right)
+    l_df, r_df = marks.load_marks(spark, folder)
+    expect = {(a, b) for a, ka, ta in left for b, kb, tb, _ in right if ka == kb and ta - 2 <= tb <= ta + 2}
+    for rows_per_task in (1, 4, 10**9):
+        got = marks.marks_interval_pairs(l_df, r_df, rows_per_task=rows_per_task).collect()
+        assert sorted((r.left_id, r.right_id) for r in got) == sorted(expect)

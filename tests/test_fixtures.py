@@ -238,3 +238,18 @@ def test_interval_and_window_joins_with_salting(spark, tmp_path):
     for rows_per_task in (1, 4, 10**9):
         got = marks.marks_interval_pairs(l_df, r_df, rows_per_task=rows_per_task).collect()
         assert sorted((r.left_id, r.right_id) for r in got) == sorted(expect)
+
+
+def test_read_text_lines_numbers_across_splits(spark, tmp_path):
+    from eventlens.sources.textfiles import read_text_lines
+
+    path = tmp_path / "big.txt"
+    lines = [f"line {i} " + "x" * (i % 50) for i in range(20000)]
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        back = read_text_lines(spark, str(path)).orderBy("line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.line for r in back] == lines
+    assert [r.line_no for r in back] == list(range(len(lines)))

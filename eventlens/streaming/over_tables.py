@@ -99,3 +99,11 @@ def resumable_feed_archive_stream(spark: SparkSession, base_dir: str) -> DataFra
     archive = f"{work}/archive"
     jobs.archive_feed_stream(spark, base_dir, archive, f"{work}/checkpoint", _glob("sensor_lines"))
     return jobs.read_archive(spark, archive)
+
+
+def sensor_inactivity_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inactivity alerts fired by event-time timers over the sensor feed stream."""
+    from eventlens.streaming.timers import inactivity_alerts_stream
+
+    work = new_work_dir(spark, "inactivity-timers")
+    return inactivity_alerts_stream(spark, base_dir, work, _glob("sensor_lines"))

@@ -76,3 +76,38 @@ RESTARTABLE_LINE_COUNTER_SQL = (
     "SELECT line_id, feed_partition, row_number() OVER (PARTITION BY feed_partition ORDER BY line_id) - 1 AS idx "
     "FROM sensor_lines"
 )
+
+
+def feed_quality(lines: DataFrame, size_s: int = 3600) -> DataFrame:
+    """Per gateway and window of landing time: lines received and how many
+    were malformed (not a valid reading)."""
+    from eventlens.functions.parsing import sensor_reading_fields
+    from eventlens.operators.windows import time_windows
+
+    valid = sensor_reading_fields(F.col("line"))["valid"]
+    return time_windows(
+        lines.withColumn("_bad", ~valid),
+        ["gateway"],
+        "arrived",
+        size_s,
+        [F.count(F.lit(1)).alias("lines"), F.count_if("_bad").alias("malformed")],
+    )
+
+
+def sensor_feed_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly line and malformed-line counts per receiving gateway."""
+    lines = read_table(spark, base_dir, "sensor_lines").select("gateway", "arrived", "line")
+    return feed_quality(lines)
+
+
+SENSOR_FEED_QUALITY_SQL = _with(
+    """
+, q AS (SELECT s.gateway, s.arrived, r.seq IS NULL AS bad
+  FROM sensor_lines s LEFT JOIN readings r ON r.line_id = s.line_id)
+SELECT gateway,
+  make_timestamp(CAST(floor(epoch_us(arrived) / 3600000000) AS BIGINT) * 3600000000) AS window_start,
+  make_timestamp(CAST(floor(epoch_us(arrived) / 3600000000) AS BIGINT) * 3600000000 + 3600000000) AS window_end,
+  count(*) AS lines, count(*) FILTER (WHERE bad) AS malformed
+FROM q GROUP BY gateway, CAST(floor(epoch_us(arrived) / 3600000000) AS BIGINT)
+"""
+)

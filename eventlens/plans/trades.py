@@ -233,3 +233,51 @@ FROM kept
 GROUP BY stock_code, CAST(floor(et_s / 60) AS BIGINT)
 """
 )
+
+
+def minute_bars(trades_df: DataFrame, size_s: int = 60) -> DataFrame:
+    """Open, high, low and close prices per stock and window, with volume,
+    trade count and VWAP.  Open and close are the first and last trades in
+    (event time, line_id) order."""
+    from eventlens.operators.vwap import vwap_aggs
+    from eventlens.operators.windows import time_windows
+
+    order = F.struct(F.col("et"), F.col("line_id"))
+    return time_windows(
+        trades_df,
+        ["stock_code"],
+        "et",
+        size_s,
+        [
+            F.min_by("price", order).alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max_by("price", order).alias("close"),
+            *vwap_aggs(),
+        ],
+    ).select("stock_code", "window_start", "window_end", "open", "high", "low", "close", "volume", "trades", "vwap")
+
+
+def trade_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-minute OHLC bars per stock from dated trades."""
+    return minute_bars(dated_trades(_lines(spark, base_dir)))
+
+
+TRADE_MINUTE_BARS_SQL = (
+    "WITH"
+    + TRADES_CTE
+    + DATED_CTE
+    + """
+SELECT stock_code,
+  make_timestamp(CAST(floor(et_s / 60) AS BIGINT) * 60 * 1000000) AS window_start,
+  make_timestamp((CAST(floor(et_s / 60) AS BIGINT) * 60 + 60) * 1000000) AS window_end,
+  arg_min(price, (et_s, line_id)) AS open, max(price) AS high, min(price) AS low,
+  arg_max(price, (et_s, line_id)) AS close,
+  sum(CAST(volume AS BIGINT)) AS volume, count(*) AS trades,
+"""
+    + VWAP_SELECT
+    + """
+FROM dated
+GROUP BY stock_code, CAST(floor(et_s / 60) AS BIGINT)
+"""
+)

@@ -12,6 +12,7 @@ CASES = [
     (jobs.trade_daily_vwap, jobs.TRADE_DAILY_VWAP_SQL),
     (jobs.trade_sliding_vwap, jobs.TRADE_SLIDING_VWAP_SQL),
     (jobs.trade_stream_vwap, jobs.TRADE_STREAM_VWAP_SQL),
+    (jobs.trade_minute_bars, jobs.TRADE_MINUTE_BARS_SQL),
 ]
 
 

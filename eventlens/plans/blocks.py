@@ -3,23 +3,52 @@
 The folds cut rows into blocks of arrival order (or time).  Their width is
 derived from a raw table's id or arrival-time column, which Spark reads
 alone thanks to column pruning, instead of from the parsed feed, so sizing
-the blocks never costs a second pass over the parsed data.
+the blocks never costs a second pass over the parsed data.  For local
+files the result is remembered per file path, size and modification time,
+so repeated jobs over an unchanged table probe it once.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.running import DEFAULT_ROWS_PER_BLOCK, block_width_for
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, table_path
+
+_KNOWN: dict[tuple, int] = {}
+
+
+def _stamp(base_dir: str, table: str) -> tuple | None:
+    path = table_path(base_dir, table)
+    try:
+        st = os.stat(path)
+    except OSError:
+        return None
+    if os.path.isdir(path):
+        return None
+    return (os.path.abspath(path), st.st_size, st.st_mtime_ns)
+
+
+def _remembered(key: tuple | None, compute) -> int:
+    if key is None:
+        return compute()
+    if key not in _KNOWN:
+        _KNOWN[key] = compute()
+    return _KNOWN[key]
 
 
 def id_width(
     spark: SparkSession, base_dir: str, table: str, col: str = "line_id", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
 ) -> int:
     """Width, in id units, of blocks of about ``rows_per_block`` rows of ``table``."""
-    return block_width_for(read_table(spark, base_dir, table).select(col), col, rows_per_block)
+    stamp = _stamp(base_dir, table)
+    key = None if stamp is None else ("id", stamp, col, rows_per_block)
+    return _remembered(
+        key, lambda: block_width_for(read_table(spark, base_dir, table).select(col), col, rows_per_block)
+    )
 
 
 def time_width_seconds(
@@ -31,5 +60,10 @@ def time_width_seconds(
 ) -> int:
     """Width, in seconds, of time blocks holding about ``rows_per_block`` rows
     of ``table``, judged from its landing-time column."""
-    secs = read_table(spark, base_dir, table).select(F.unix_seconds(F.col(col)).alias("_s"))
-    return block_width_for(secs, "_s", rows_per_block)
+
+    def compute() -> int:
+        secs = read_table(spark, base_dir, table).select(F.unix_seconds(F.col(col)).alias("_s"))
+        return block_width_for(secs, "_s", rows_per_block)
+
+    stamp = _stamp(base_dir, table)
+    return _remembered(None if stamp is None else ("time", stamp, col, rows_per_block), compute)

@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from eventlens.plans import alerts, feed, sensor_windows, sensors, text, trades
@@ -91,3 +92,40 @@ def test_stream_sessions_lie_inside_table_sessions(spark, small_dir):
     assert len(streamed) > 0
     for s in streamed:
         assert any(a <= s.session_start and s.session_end <= b for a, b in table[s.id])
+
+
+def test_archive_resumes_without_losing_or_repeating_lines(spark, small_dir, scratch_dir):
+    from collections import Counter
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    archive = os.path.join(scratch_dir, "archive")
+    checkpoint = os.path.join(scratch_dir, "archive-checkpoint")
+    src = os.path.join(small_dir, "sensor_lines.parquet")
+    _land_chunks(src, landing, "sensor_lines", "line_id", 4, 0, 2)
+    jobs.archive_feed_stream(spark, landing, archive, checkpoint, max_files=1, max_records_per_file=500)
+    _land_chunks(src, landing, "sensor_lines", "line_id", 4, 2, 4)
+    jobs.archive_feed_stream(spark, landing, archive, checkpoint, max_files=1, max_records_per_file=500)
+    got = Counter((r.bucket, r.line) for r in jobs.read_archive(spark, archive).collect())
+    table = spark.read.parquet(src).select(jobs.utc_hour_bucket(F.col("arrived")).alias("bucket"), "line")
+    assert got == Counter((r.bucket, r.line) for r in table.collect())
+
+
+def test_topic_publishing_resumes_at_least_once(spark, small_dir, scratch_dir):
+    from collections import Counter
+
+    from eventlens.plans.topics import publish_feed, read_folder_topic
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    topic = os.path.join(scratch_dir, "topic")
+    checkpoint = os.path.join(scratch_dir, "topic-checkpoint")
+    src = os.path.join(small_dir, "sensor_lines.parquet")
+    _land_chunks(src, landing, "sensor_lines", "line_id", 4, 0, 2)
+    publish_feed(spark, landing, "*.parquet", checkpoint, topic_dir=topic)
+    _land_chunks(src, landing, "sensor_lines", "line_id", 4, 2, 4)
+    publish_feed(spark, landing, "*.parquet", checkpoint, topic_dir=topic)
+    got = Counter(r.value for r in read_folder_topic(spark, topic).collect())
+    want = Counter(r.line for r in spark.read.parquet(src).collect())
+    assert all(got[v] >= n for v, n in want.items())
+    assert set(got) == set(want)

@@ -9,7 +9,6 @@ result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlens.sources.storage import new_work_dir
 from eventlens.sources.tables import read_table

@@ -281,3 +281,28 @@ FROM dated
 GROUP BY stock_code, CAST(floor(et_s / 60) AS BIGINT)
 """
 )
+
+
+def trade_text_files_vwap(spark: SparkSession, text_dir: str, out_dir: str) -> DataFrame:
+    """The tick-file job over text files: read every file under ``text_dir``
+    line by line with a fixed one-column schema, validate each line, write
+    ``stock_code,vwap`` text lines to ``out_dir/vwap`` and malformed lines
+    (with their file and line number) to ``out_dir/rejects``.  Returns the
+    written lines."""
+    from eventlens.sources.textfiles import read_text_lines, write_lines
+
+    from eventlens.functions.parsing import trade_fields
+
+    lines = read_text_lines(spark, text_dir)
+    f = trade_fields(F.col("line"))
+    parsed = lines.select(
+        "file", "line_no", "line", *[f[c].alias(c) for c in ("stock_code", "price", "volume", "day_s")],
+        f["valid"].alias("_valid"),
+    )
+    timed = parsed.where("_valid").withColumn("tod", F.timestamp_seconds(F.col("day_s")))
+    result = vwap(timed, "tod", 60).select("stock_code", "window_start", "window_end", "vwap")
+    write_lines(result, ["stock_code", "vwap"], f"{out_dir}/vwap")
+    parsed.where(~F.col("_valid")).select("file", "line_no", "line").write.mode("overwrite").parquet(
+        f"{out_dir}/rejects"
+    )
+    return spark.read.text(f"{out_dir}/vwap")

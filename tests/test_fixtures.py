@@ -253,3 +253,28 @@ def test_read_text_lines_numbers_across_splits(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r.line for r in back] == lines
     assert [r.line_no for r in back] == list(range(len(lines)))
+
+
+def test_jobs_over_text_files_match_table_jobs(spark, sf_dir, tmp_path):
+    from collections import Counter
+
+    from eventlens.plans import trades
+    from eventlens.sources.textfiles import read_text_lines, write_text_files
+
+    trade_lines = spark.read.parquet(os.path.join(sf_dir, "trade_lines.parquet"))
+    write_text_files(trade_lines, "file", "line_id", "line", str(tmp_path / "ticks"))
+    written = trades.trade_text_files_vwap(spark, str(tmp_path / "ticks"), str(tmp_path / "out"))
+    expected = trades.trade_file_vwap(spark, sf_dir).select(
+        F.concat_ws(",", "stock_code", F.coalesce(F.col("vwap").cast("string"), F.lit("NULL"))).alias("value")
+    )
+    assert Counter(r.value for r in written.collect()) == Counter(r.value for r in expected.collect())
+    rejects = spark.read.parquet(str(tmp_path / "out" / "rejects"))
+    _, table_rejects = trades.file_vwap(trade_lines.select("line_id", "line"))
+    assert rejects.count() == table_rejects.count()
+
+    text_lines = spark.read.parquet(os.path.join(sf_dir, "text_lines.parquet"))
+    write_text_files(text_lines, "file", "line_id", "line", str(tmp_path / "notes"))
+    text.write_word_counts(str(tmp_path / "notes"), str(tmp_path / "counts"), spark)
+    counts = {r.word: r["count"] for r in spark.read.parquet(str(tmp_path / "counts")).collect()}
+    assert counts == {r.word: r["count"] for r in text.batch_word_count(spark, sf_dir).collect()}
+    assert read_text_lines(spark, str(tmp_path / "notes")).count() == text_lines.count()

@@ -414,3 +414,13 @@ def sensor_histogram_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 SENSOR_HISTOGRAM_SNAPSHOTS_SQL = _with(
     "SELECT id, seq, histogram(vc) OVER (PARTITION BY id ORDER BY seq) AS counts FROM readings"
 )
+
+
+def write_sensor_ingest(spark: SparkSession, base_dir: str, out_dir: str, strict: bool = False) -> None:
+    """Write typed readings to ``out_dir/readings`` and malformed lines to
+    ``out_dir/rejects``; with ``strict`` the job fails on the first malformed line."""
+    lines = read_table(spark, base_dir, "sensor_lines").select("line_id", "line")
+    readings, rejects = ingest_sensor_lines(lines, strict=strict)
+    readings.write.mode("overwrite").parquet(f"{out_dir}/readings")
+    if not strict:
+        rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")

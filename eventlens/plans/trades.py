@@ -306,3 +306,12 @@ def trade_text_files_vwap(spark: SparkSession, text_dir: str, out_dir: str) -> D
         f"{out_dir}/rejects"
     )
     return spark.read.text(f"{out_dir}/vwap")
+
+
+def write_trade_ingest(spark: SparkSession, base_dir: str, out_dir: str, strict: bool = False) -> None:
+    """Write typed trades to ``out_dir/trades`` and malformed lines to
+    ``out_dir/rejects``; with ``strict`` the job fails on the first malformed line."""
+    typed, rejects = ingest_trades(_lines(spark, base_dir), strict=strict)
+    typed.write.mode("overwrite").parquet(f"{out_dir}/trades")
+    if not strict:
+        rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")

@@ -129,3 +129,39 @@ def test_topic_publishing_resumes_at_least_once(spark, small_dir, scratch_dir):
     want = Counter(r.line for r in spark.read.parquet(src).collect())
     assert all(got[v] >= n for v, n in want.items())
     assert set(got) == set(want)
+
+
+def test_ingest_writers_account_for_every_line(spark, small_dir, scratch_dir):
+    sensors.write_sensor_ingest(spark, small_dir, os.path.join(scratch_dir, "s"))
+    trades.write_trade_ingest(spark, small_dir, os.path.join(scratch_dir, "t"))
+    for sub, good, table in (("s", "readings", "sensor_lines"), ("t", "trades", "trade_lines")):
+        n_good = spark.read.parquet(os.path.join(scratch_dir, sub, good)).count()
+        n_bad = spark.read.parquet(os.path.join(scratch_dir, sub, "rejects")).count()
+        assert n_good + n_bad == spark.read.parquet(os.path.join(small_dir, f"{table}.parquet")).count()
+        assert n_bad > 0
+    with pytest.raises(Exception):
+        sensors.write_sensor_ingest(spark, small_dir, os.path.join(scratch_dir, "strict"), strict=True)
+
+
+def test_topic_ingest_stream_resumes(spark, small_dir, scratch_dir):
+    from eventlens.plans.topics import topic_ingest_stream, topic_sensor_ingest
+    from eventlens.sources.topic import feed_as_records
+    from eventlens.streaming.runner import stream_table
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    work = os.path.join(scratch_dir, "work")
+    src = os.path.join(small_dir, "sensor_lines.parquet")
+    schema = spark.read.parquet(src).schema
+
+    def run():
+        records = feed_as_records(stream_table(spark, landing, schema, "*.parquet", 1))
+        return topic_ingest_stream(spark, records, work)
+
+    _land_chunks(src, landing, "sensor_lines", "line_id", 4, 0, 2)
+    run()
+    _land_chunks(src, landing, "sensor_lines", "line_id", 4, 2, 4)
+    out = run()
+    got = sorted(map(tuple, out["readings"].collect()))
+    assert got == sorted(map(tuple, topic_sensor_ingest(spark, small_dir).collect()))
+    assert out["rejects"].count() > 0

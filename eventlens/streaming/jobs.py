@@ -468,3 +468,45 @@ def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
 ARCHIVE_SQL = r"""
 SELECT strftime(arrived AT TIME ZONE 'UTC', '%Y-%m-%d-%H') AS bucket, line FROM sensor_lines
 """
+
+
+def processing_time_word_count_stream(
+    spark: SparkSession,
+    folder: str,
+    work_dir: str,
+    glob: str = "*.parquet",
+    max_files: int | None = None,
+    size_s: int = 10,
+    trigger: dict | None = None,
+) -> DataFrame:
+    """Word counts per 10-second window of processing time over text lines
+    read as a stream.
+
+    Each line is stamped with the wall clock when its micro-batch runs, as
+    a socket job counts words by their arrival; the running counts are kept
+    in Spark's state store and every trigger rewrites the complete result
+    table in ``work_dir/counts``.
+    """
+    from eventlens.plans.text import tokens
+
+    lines = _stream(spark, folder, glob, FILE_LINES_SCHEMA, max_files)
+    words = tokens(lines.select("line_id", "line")).select(
+        F.col("token").alias("word"), F.current_timestamp().alias("seen")
+    )
+    counts = words.groupBy(F.window("seen", f"{int(size_s)} seconds").alias("w"), "word").agg(
+        F.count(F.lit(1)).alias("count")
+    ).select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
+    out = os.path.join(work_dir, "counts")
+
+    def publish(batch: DataFrame, _batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(out)
+
+    query = (
+        counts.writeStream.outputMode("complete")
+        .foreachBatch(publish)
+        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(counts.schema).parquet(out)

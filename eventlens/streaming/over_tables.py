@@ -106,3 +106,9 @@ def sensor_inactivity_alerts_stream(spark: SparkSession, base_dir: str) -> DataF
 
     work = new_work_dir(spark, "inactivity-timers")
     return inactivity_alerts_stream(spark, base_dir, work, _glob("sensor_lines"))
+
+
+def processing_time_word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts per 10-second window of processing time, from text lines as a stream."""
+    work = new_work_dir(spark, "processing-time-words")
+    return jobs.processing_time_word_count_stream(spark, base_dir, work, _glob("text_lines"))

@@ -165,3 +165,11 @@ def test_topic_ingest_stream_resumes(spark, small_dir, scratch_dir):
     got = sorted(map(tuple, out["readings"].collect()))
     assert got == sorted(map(tuple, topic_sensor_ingest(spark, small_dir).collect()))
     assert out["rejects"].count() > 0
+
+
+def test_processing_time_word_count_totals(spark, small_dir):
+    from eventlens.plans import text
+
+    counts = over_tables.processing_time_word_count_stream(spark, small_dir)
+    totals = {r.word: r.total for r in counts.groupBy("word").agg(F.sum("count").alias("total")).collect()}
+    assert totals == {r.word: r["count"] for r in text.batch_word_count(spark, small_dir).collect()}

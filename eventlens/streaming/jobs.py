@@ -25,6 +25,7 @@ from eventlens.operators.vwap import NOTIONAL_TYPE
 from eventlens.operators.windows import time_windows
 from eventlens.sources.feeds import split_sensor_feed, split_threshold_feed, split_trade_feed, threshold_changes
 from eventlens.streaming.runner import read_output, run_incremental, stream_table
+from eventlens.streaming.watermarks import with_event_time
 
 SENSOR_LINES_SCHEMA = (
     "line_id bigint, feed_partition int, feed_offset bigint, arrived timestamp, gateway string, line string"
@@ -353,7 +354,7 @@ def session_windows_stream(
     # past every real reading; such readings are left out.
     good = good.where(~future_dated(F.col("et"), F.col("arrived"), horizon_s))
     sessions = (
-        good.withWatermark("et", f"{int(delay_s) * 1000 + 1} milliseconds")
+        with_event_time(good, "et", delay_s)
         .groupBy("id", F.session_window("et", f"{int(gap_s)} seconds").alias("s"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("bigint")).alias("vc_sum"))
         .select("id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "n", "vc_sum")
@@ -391,11 +392,13 @@ def interval_join_stream(
     l = left.select(
         F.col("mark_id").alias("left_id"), F.col("key").alias("lkey"), F.col("ts").alias("left_ts"),
         F.timestamp_seconds("ts").alias("let"),
-    ).withWatermark("let", f"{int(delay_s)} seconds")
+    )
+    l = with_event_time(l, "let", delay_s)
     r = right.select(
         F.col("mark_id").alias("right_id"), F.col("key").alias("rkey"), F.col("ts").alias("right_ts"), "v",
         F.timestamp_seconds("ts").alias("ret"),
-    ).withWatermark("ret", f"{int(delay_s)} seconds")
+    )
+    r = with_event_time(r, "ret", delay_s)
     cond = (
         (F.col("lkey") == F.col("rkey"))
         & (F.col("ret") >= F.col("let") + F.expr(f"INTERVAL {int(lower_s)} SECONDS"))

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from eventlens.operators.lateness import future_dated
 from eventlens.sources.feeds import split_sensor_feed
 from eventlens.streaming.jobs import SENSOR_LINES_SCHEMA, _stream
+from eventlens.streaming.watermarks import with_event_time
 
 ALERT_SCHEMA = "id string, last_et timestamp, alert_at timestamp"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -101,8 +102,7 @@ def inactivity_alerts_stream(
     lines = _stream(spark, folder, glob, SENSOR_LINES_SCHEMA, max_files)
     good, _ = split_sensor_feed(lines.select("line_id", "line", "arrived"), keep=("arrived",))
     readings = (
-        good.where(~future_dated(F.col("et"), F.col("arrived"), horizon_s))
-        .withWatermark("et", f"{int(delay_s) * 1000 + 1} milliseconds")
+        with_event_time(good.where(~future_dated(F.col("et"), F.col("arrived"), horizon_s)), "et", delay_s)
         .select("id", "et", (F.unix_micros("et") / 1000).cast("bigint").alias("et_ms"))
     )
     alerts = readings.groupBy("id").transformWithStateInPandas(

@@ -173,3 +173,10 @@ def test_processing_time_word_count_totals(spark, small_dir):
     counts = over_tables.processing_time_word_count_stream(spark, small_dir)
     totals = {r.word: r.total for r in counts.groupBy("word").agg(F.sum("count").alias("total")).collect()}
     assert totals == {r.word: r["count"] for r in text.batch_word_count(spark, small_dir).collect()}
+
+
+def test_watermark_delay_tolerates_exact_disorder():
+    from eventlens.streaming.watermarks import watermark_delay
+
+    assert watermark_delay(3) == "3001 milliseconds"
+    assert watermark_delay(0) == "1 milliseconds"

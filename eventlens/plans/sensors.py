@@ -101,9 +101,9 @@ def even_odd(readings: DataFrame) -> DataFrame:
     return readings.withColumn("branch", F.when(F.col("vc") % 2 == 0, "even").otherwise("odd"))
 
 
-def write_branches(tagged: DataFrame, out_dir: str) -> None:
+def write_branches(tagged: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
     """Write each branch to its own folder (``branch=even``, ``branch=odd``)."""
-    tagged.write.mode("overwrite").partitionBy("branch").parquet(out_dir)
+    tagged.write.mode(mode).partitionBy("branch").parquet(out_dir)
 
 
 def even_odd_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,9 +124,9 @@ def route(readings: DataFrame, targets: tuple[str, ...] = ("s1", "s2"), default:
     return readings.withColumn("route", expr)
 
 
-def write_routes(routed: DataFrame, out_dir: str) -> None:
+def write_routes(routed: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
     """Write each route to its own folder (``route=s1``, ``route=s2``, ``route=main``)."""
-    routed.write.mode("overwrite").partitionBy("route").parquet(out_dir)
+    routed.write.mode(mode).partitionBy("route").parquet(out_dir)
 
 
 def sensor_side_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -416,11 +416,13 @@ SENSOR_HISTOGRAM_SNAPSHOTS_SQL = _with(
 )
 
 
-def write_sensor_ingest(spark: SparkSession, base_dir: str, out_dir: str, strict: bool = False) -> None:
+def write_sensor_ingest(
+    spark: SparkSession, base_dir: str, out_dir: str, strict: bool = False, mode: str = "errorifexists"
+) -> None:
     """Write typed readings to ``out_dir/readings`` and malformed lines to
     ``out_dir/rejects``; with ``strict`` the job fails on the first malformed line."""
     lines = read_table(spark, base_dir, "sensor_lines").select("line_id", "line")
     readings, rejects = ingest_sensor_lines(lines, strict=strict)
-    readings.write.mode("overwrite").parquet(f"{out_dir}/readings")
+    readings.write.mode(mode).parquet(f"{out_dir}/readings")
     if not strict:
-        rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+        rejects.write.mode(mode).parquet(f"{out_dir}/rejects")

@@ -1,7 +1,7 @@
 """Jobs between the sensor feed and a message topic.
 
 With a Kafka connector and brokers, :func:`publish_feed` and
-:func:`read_topic_values` stream to and from a real topic.  Without them,
+:func:`eventlens.sources.topic.read_topic` stream to and from a real topic.  Without them,
 the same jobs run against a *folder topic*: a Parquet folder of records
 written by Spark's exactly-once file sink, which a stream can read back
 record by record.  The folder topic is how these jobs run on a single
@@ -84,7 +84,7 @@ def topic_latest_reader(spark: SparkSession, base_dir: str, print_records: bool
     """
     work = new_work_dir(spark, "latest-reader")
     topic_dir = os.path.join(work, "topic")
-    spark.createDataFrame([], TOPIC_RECORD_DDL).write.mode("overwrite").parquet(topic_dir)
+    spark.createDataFrame([], TOPIC_RECORD_DDL).write.parquet(topic_dir)
     out_dir = os.path.join(work, "received")
     reader = spark.readStream.schema(TOPIC_RECORD_DDL).parquet(topic_dir)
     query = (

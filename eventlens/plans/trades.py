@@ -99,12 +99,12 @@ def trade_file_vwap(spark: SparkSession, base_dir: str) -> DataFrame:
     return file_vwap(_lines(spark, base_dir))[0]
 
 
-def write_file_vwap(result: DataFrame, rejects: DataFrame, out_dir: str) -> None:
+def write_file_vwap(result: DataFrame, rejects: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
     """Write results as ``stock_code,vwap`` text lines and rejects as Parquet."""
     from eventlens.sources.textfiles import write_lines
 
-    write_lines(result, ["stock_code", "vwap"], f"{out_dir}/vwap")
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    write_lines(result, ["stock_code", "vwap"], f"{out_dir}/vwap", mode=mode)
+    rejects.write.mode(mode).parquet(f"{out_dir}/rejects")
 
 
 VWAP_SELECT = """
@@ -283,7 +283,9 @@ GROUP BY stock_code, CAST(floor(et_s / 60) AS BIGINT)
 )
 
 
-def trade_text_files_vwap(spark: SparkSession, text_dir: str, out_dir: str) -> DataFrame:
+def trade_text_files_vwap(
+    spark: SparkSession, text_dir: str, out_dir: str, mode: str = "errorifexists"
+) -> DataFrame:
     """The tick-file job over text files: read every file under ``text_dir``
     line by line with a fixed one-column schema, validate each line, write
     ``stock_code,vwap`` text lines to ``out_dir/vwap`` and malformed lines
@@ -301,17 +303,19 @@ def trade_text_files_vwap(spark: SparkSession, text_dir: str, out_dir: str) -> D
     )
     timed = parsed.where("_valid").withColumn("tod", F.timestamp_seconds(F.col("day_s")))
     result = vwap(timed, "tod", 60).select("stock_code", "window_start", "window_end", "vwap")
-    write_lines(result, ["stock_code", "vwap"], f"{out_dir}/vwap")
-    parsed.where(~F.col("_valid")).select("file", "line_no", "line").write.mode("overwrite").parquet(
+    write_lines(result, ["stock_code", "vwap"], f"{out_dir}/vwap", mode=mode)
+    parsed.where(~F.col("_valid")).select("file", "line_no", "line").write.mode(mode).parquet(
         f"{out_dir}/rejects"
     )
     return spark.read.text(f"{out_dir}/vwap")
 
 
-def write_trade_ingest(spark: SparkSession, base_dir: str, out_dir: str, strict: bool = False) -> None:
+def write_trade_ingest(
+    spark: SparkSession, base_dir: str, out_dir: str, strict: bool = False, mode: str = "errorifexists"
+) -> None:
     """Write typed trades to ``out_dir/trades`` and malformed lines to
     ``out_dir/rejects``; with ``strict`` the job fails on the first malformed line."""
     typed, rejects = ingest_trades(_lines(spark, base_dir), strict=strict)
-    typed.write.mode("overwrite").parquet(f"{out_dir}/trades")
+    typed.write.mode(mode).parquet(f"{out_dir}/trades")
     if not strict:
-        rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+        rejects.write.mode(mode).parquet(f"{out_dir}/rejects")

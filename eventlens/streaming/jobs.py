@@ -15,6 +15,8 @@ folder that holds the checkpoint, the carried state and the outputs.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from eventlens.operators.running import Summary, fold_state
 from eventlens.operators.vwap import NOTIONAL_TYPE
 from eventlens.operators.windows import time_windows
 from eventlens.sources.feeds import split_sensor_feed, split_threshold_feed, split_trade_feed, threshold_changes
-from eventlens.streaming.runner import read_output, run_incremental, stream_table
+from eventlens.streaming.runner import read_last_output, read_output, run_incremental, stream_table, write_attempt
 from eventlens.streaming.watermarks import with_event_time
 
 SENSOR_LINES_SCHEMA = (
@@ -311,11 +313,13 @@ def threshold_alerts_stream(
 
     The control feed is re-read as a table in every micro-batch, so a batch
     sees every change that has landed; earlier alerts are not revised.
-    Malformed control lines are written once to ``threshold_rejects``.
+    Malformed control lines are written once per run to a new folder under
+    ``threshold_rejects``.
     """
     from eventlens.plans.alerts import threshold_alerts
 
-    split_threshold_feed(thresholds)[1].write.mode("overwrite").parquet(os.path.join(work_dir, "threshold_rejects"))
+    run_folder = os.path.join(work_dir, "threshold_rejects", f"run={int(time.time() * 1000):015d}-{uuid.uuid4().hex}")
+    split_threshold_feed(thresholds)[1].write.parquet(run_folder)
 
     def step(batch, _prev, _bid):
         good, rejects = split_sensor_feed(batch.select("line_id", "line"))
@@ -326,7 +330,7 @@ def threshold_alerts_stream(
     return {
         "alerts": read_output(spark, work_dir, "alerts", "id string, seq bigint, vc int, threshold int"),
         "rejects": read_output(spark, work_dir, "rejects", REJECTS_SCHEMA),
-        "threshold_rejects": spark.read.parquet(os.path.join(work_dir, "threshold_rejects")),
+        "threshold_rejects": spark.read.parquet(run_folder),
     }
 
 
@@ -487,8 +491,8 @@ def processing_time_word_count_stream(
 
     Each line is stamped with the wall clock when its micro-batch runs, as
     a socket job counts words by their arrival; the running counts are kept
-    in Spark's state store and every trigger rewrites the complete result
-    table in ``work_dir/counts``.
+    in Spark's state store and every trigger writes the complete result
+    table; the last trigger's table is the result.
     """
     from eventlens.plans.text import tokens
 
@@ -499,10 +503,8 @@ def processing_time_word_count_stream(
     counts = words.groupBy(F.window("seen", f"{int(size_s)} seconds").alias("w"), "word").agg(
         F.count(F.lit(1)).alias("count")
     ).select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
-    out = os.path.join(work_dir, "counts")
-
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_attempt(batch, os.path.join(work_dir, "counts"), batch_id)
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -512,4 +514,4 @@ def processing_time_word_count_stream(
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(counts.schema).parquet(out)
+    return read_last_output(spark, work_dir, "counts", counts.schema)

@@ -7,18 +7,20 @@ watermark must advance after every row, not once per batch.  They run as
 jobs, with the state left by the previous batch carried in:
 
 * each micro-batch ``N`` reads the state written by the last earlier batch,
-  computes its outputs and its new state, and writes both under folders
-  named ``batch=N`` (overwriting them), so a batch replayed after a failure
-  or restart produces exactly the same files;
+  computes its outputs and its new state, and writes both into a fresh
+  ``batch=N/attempt=<id>`` folder.  A batch replayed after a failure or
+  restart writes another attempt with the same content; readers take one
+  complete attempt per batch, so nothing is lost, repeated or deleted;
 * the stream's checkpoint records which input files each batch read.
 
-Results are read back as the union of all ``batch=N`` folders.  Everything
+Results are read back as the union of one complete attempt per batch.  Everything
 lives under one work folder on the shared checkpoint storage.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,24 +34,49 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+def _complete_attempt(spark: SparkSession, batch_dir) -> str | None:
+    """Path of the first complete attempt (one with ``_SUCCESS``) in a batch folder."""
+    jvm = spark._jvm
+    fs = batch_dir.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = sorted(
+        st.getPath().getName() for st in fs.listStatus(batch_dir) if st.getPath().getName().startswith("attempt=")
+    )
+    for name in names:
+        attempt = jvm.org.apache.hadoop.fs.Path(batch_dir, name)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS")):
+            return attempt.toString()
+    return None
+
+
+def completed_batches(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Batch id -> path of one complete attempt, for every completed batch."""
     jpath, fs = _fs(spark, folder)
     if not fs.exists(jpath):
-        return []
-    ids = []
+        return {}
+    done = {}
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name[len("batch="):]))
-    return sorted(ids)
+        if name.startswith("batch=") and status.isDirectory():
+            attempt = _complete_attempt(spark, status.getPath())
+            if attempt is not None:
+                done[int(name[len("batch="):])] = attempt
+    return done
+
+
+def write_attempt(df: DataFrame, folder: str, batch_id: int) -> str:
+    """Write ``df`` into a new attempt folder of batch ``batch_id``; returns its path."""
+    path = os.path.join(folder, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return path
 
 
 def latest_state(spark: SparkSession, state_dir: str, before: int) -> DataFrame | None:
     """State written by the last batch before ``before``, or None."""
-    earlier = [b for b in _batch_ids(spark, state_dir) if b < before]
+    done = completed_batches(spark, state_dir)
+    earlier = [b for b in done if b < before]
     if not earlier:
         return None
-    return spark.read.parquet(os.path.join(state_dir, f"batch={earlier[-1]}"))
+    return spark.read.parquet(done[max(earlier)])
 
 
 def stream_table(
@@ -78,8 +105,8 @@ def run_incremental(
     input is consumed (or with the given ``trigger``).
 
     ``step(batch, previous_state, batch_id)`` returns ``(outputs, state)``;
-    each output in ``output_names`` is written to ``work_dir/<name>/batch=N``
-    and the state to ``work_dir/state/batch=N``.  ``state`` may also be a
+    each output in ``output_names`` is written to a new attempt folder under
+    ``work_dir/<name>/batch=N`` and the state under ``work_dir/state/batch=N``.  ``state`` may also be a
     function of the written outputs (read back from storage), so that state
     derived from an expensive output does not recompute it.
     """
@@ -93,13 +120,12 @@ def run_incremental(
             outputs, state = step(batch, prev, batch_id)
             written = {}
             for name in output_names:
-                path = os.path.join(work_dir, name, f"batch={batch_id}")
-                outputs[name].write.mode("overwrite").parquet(path)
+                path = write_attempt(outputs[name], os.path.join(work_dir, name), batch_id)
                 written[name] = spark.read.parquet(path)
             if callable(state):
                 state = state(written)
             if state is not None:
-                state.write.mode("overwrite").parquet(os.path.join(state_dir, f"batch={batch_id}"))
+                write_attempt(state, state_dir, batch_id)
         finally:
             batch.unpersist()
 
@@ -114,11 +140,21 @@ def run_incremental(
 
 
 def read_output(spark: SparkSession, work_dir: str, name: str, schema: T.StructType | str) -> DataFrame:
-    """All batches of output ``name`` as one DataFrame with the given schema."""
-    folder = os.path.join(work_dir, name)
-    if not _batch_ids(spark, folder):
-        return spark.createDataFrame([], schema)
+    """All batches of output ``name`` (one complete attempt each) as one DataFrame."""
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
+    done = completed_batches(spark, os.path.join(work_dir, name))
+    if not done:
+        return spark.createDataFrame([], schema)
     cols = [f.name for f in schema.fields]
-    return spark.read.option("basePath", folder).parquet(folder).select(*cols)
+    return spark.read.parquet(*[done[b] for b in sorted(done)]).select(*cols)
+
+
+def read_last_output(spark: SparkSession, work_dir: str, name: str, schema: T.StructType | str) -> DataFrame:
+    """The output ``name`` of the last completed batch only."""
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
+    done = completed_batches(spark, os.path.join(work_dir, name))
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(done[max(done)]).select(*[f.name for f in schema.fields])

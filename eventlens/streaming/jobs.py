@@ -26,7 +26,7 @@ from eventlens.operators.running import Summary, fold_state
 from eventlens.operators.vwap import NOTIONAL_TYPE
 from eventlens.operators.windows import time_windows
 from eventlens.sources.feeds import split_sensor_feed, split_threshold_feed, split_trade_feed, threshold_changes
-from eventlens.streaming.runner import read_last_output, read_output, run_incremental, stream_table, write_attempt
+from eventlens.streaming.runner import read_output, run_incremental, stream_table, write_attempt
 from eventlens.streaming.watermarks import with_event_time
 
 SENSOR_LINES_SCHEMA = (
@@ -490,9 +490,11 @@ def processing_time_word_count_stream(
     read as a stream.
 
     Each line is stamped with the wall clock when its micro-batch runs, as
-    a socket job counts words by their arrival; the running counts are kept
-    in Spark's state store and every trigger writes the complete result
-    table; the last trigger's table is the result.
+    a socket job counts words by their arrival.  A watermark on that stamp
+    lets Spark drop the state of windows that can no longer change, so
+    state stays bounded on an endless stream; each trigger writes the
+    updated counts, and the result keeps the latest count per window and
+    word.
     """
     from eventlens.plans.text import tokens
 
@@ -500,18 +502,23 @@ def processing_time_word_count_stream(
     words = tokens(lines.select("line_id", "line")).select(
         F.col("token").alias("word"), F.current_timestamp().alias("seen")
     )
-    counts = words.groupBy(F.window("seen", f"{int(size_s)} seconds").alias("w"), "word").agg(
-        F.count(F.lit(1)).alias("count")
-    ).select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
+    counts = (
+        with_event_time(words, "seen", size_s)
+        .groupBy(F.window("seen", f"{int(size_s)} seconds").alias("w"), "word")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
+    )
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_attempt(batch, os.path.join(work_dir, "counts"), batch_id)
 
     query = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
     query.awaitTermination()
-    return read_last_output(spark, work_dir, "counts", counts.schema)
+    updates = read_output(spark, work_dir, "counts", counts.schema)
+    return updates.groupBy("word", "window_start", "window_end").agg(F.max("count").alias("count"))

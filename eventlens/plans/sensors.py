@@ -223,10 +223,16 @@ def running_max_by(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each reading, the whole reading with the highest level so far;
     the earliest arrival wins ties."""
     r = load_readings(spark, base_dir)
-    best = F.struct(F.col("vc"), (-F.col("seq")).alias("neg_seq"), F.col("ts"))
+    # ~seq reverses the order of seq without the overflow of -seq, so the
+    # greatest struct holds the highest level and, among ties, the earliest arrival.
+    best = F.struct(F.col("vc"), F.bitwise_not(F.col("seq")).alias("neg_seq"), F.col("ts"))
     out = running_fold(r, KEY, ORDER, {"best": Summary("max", best)}, width=seq_width(spark, base_dir))
     return out.select(
-        "id", "seq", (-F.col("best.neg_seq")).alias("best_seq"), F.col("best.ts").alias("ts"), F.col("best.vc").alias("vc")
+        "id",
+        "seq",
+        F.bitwise_not(F.col("best.neg_seq")).alias("best_seq"),
+        F.col("best.ts").alias("ts"),
+        F.col("best.vc").alias("vc"),
     )
 
 

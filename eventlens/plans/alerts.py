@@ -10,7 +10,7 @@ from eventlens.operators.asof import as_of_value
 from eventlens.operators.lateness import earlier_max, future_dated
 from eventlens.operators.running import Summary, running_fold
 from eventlens.plans.blocks import time_width_seconds
-from eventlens.plans.sensors import READINGS_CTE, load_readings, seq_width
+from eventlens.plans.sensors import READINGS_CTE, readings_table, seq_width
 from eventlens.sources.feeds import split_threshold_feed, threshold_changes
 from eventlens.sources.tables import read_table
 from eventlens.functions.time import utc_day
@@ -73,7 +73,7 @@ def threshold_alerts(readings: DataFrame, changes: DataFrame, width_s: int | Non
 
 def sensor_threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Threshold alerts over the whole sensor feed and control feed."""
-    readings = load_readings(spark, base_dir).select("id", "seq", "ts", "vc")
+    readings = readings_table(spark, base_dir).select("id", "seq", "ts", "vc")
     width_s = time_width_seconds(spark, base_dir, "sensor_lines")
     return threshold_alerts(readings, load_changes(spark, base_dir), width_s)
 
@@ -121,7 +121,7 @@ def late_audit(
 
 def late_row_audit(spark: SparkSession, base_dir: str, delay_s: int = 3) -> DataFrame:
     """Watermark and lateness of every reading under a 3-second tolerance."""
-    readings = load_readings(spark, base_dir, keep=("arrived",))
+    readings = readings_table(spark, base_dir, keep=("arrived",))
     return late_audit(readings, delay_s, width=seq_width(spark, base_dir))
 
 
@@ -158,7 +158,7 @@ def inactivity_alerts(readings: DataFrame, timeout_s: int = 5, width_us: int | N
 def sensor_inactivity_alerts(spark: SparkSession, base_dir: str, timeout_s: int = 5) -> DataFrame:
     """Alerts for sensors silent for 5 seconds after a reading."""
     width_us = time_width_seconds(spark, base_dir, "sensor_lines") * 1_000_000
-    return inactivity_alerts(load_readings(spark, base_dir), timeout_s, width_us)
+    return inactivity_alerts(readings_table(spark, base_dir), timeout_s, width_us)
 
 
 SENSOR_INACTIVITY_ALERTS_SQL = _with(
@@ -197,7 +197,7 @@ def alert_summary(
 
 def sensor_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily alert report per sensor."""
-    readings = load_readings(spark, base_dir).select("id", "seq", "ts", "vc")
+    readings = readings_table(spark, base_dir).select("id", "seq", "ts", "vc")
     return alert_summary(
         readings,
         load_changes(spark, base_dir),

@@ -13,7 +13,7 @@ from eventlens.operators.lateness import drop_late_for_windows, future_dated
 from eventlens.operators.running import Summary
 from eventlens.operators.windows import count_windows, session_windows, sliding_count_windows, time_windows
 from eventlens.plans.blocks import time_width_seconds
-from eventlens.plans.sensors import READINGS_CTE, load_readings, seq_width
+from eventlens.plans.sensors import READINGS_CTE, load_readings, readings_table, seq_width
 
 
 def _with(body: str) -> str:
@@ -144,7 +144,7 @@ FROM k GROUP BY id, sid
 def count_windows_job(spark: SparkSession, base_dir: str, size: int = 5) -> DataFrame:
     """Per sensor, one result per five readings in arrival order; no partial tail."""
     return count_windows(
-        load_readings(spark, base_dir),
+        readings_table(spark, base_dir),
         ["id"],
         ["seq"],
         size,
@@ -164,7 +164,7 @@ FROM r GROUP BY id, (rn - 1) // 5 + 1 HAVING count(*) = 5
 
 def sliding_count_windows_job(spark: SparkSession, base_dir: str, size: int = 5, slide: int = 2) -> DataFrame:
     """Per sensor, at every second reading, count and sum the last five readings."""
-    readings = load_readings(spark, base_dir)
+    readings = readings_table(spark, base_dir)
     return sliding_count_windows(readings, ["id"], ["seq"], size, slide, "vc", width=seq_width(spark, base_dir)).select(
         "id", "seq", "n", "vc_sum"
     )
@@ -242,7 +242,7 @@ def bounded_lateness(readings: DataFrame, size_s: int = 5, delay_s: int = 3, wid
 
 def bounded_lateness_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-sensor 5-second windows of the readings a 3-second watermark keeps."""
-    readings = load_readings(spark, base_dir, keep=("arrived",))
+    readings = readings_table(spark, base_dir, keep=("arrived",))
     return bounded_lateness(readings, width=seq_width(spark, base_dir))[0]
 
 
@@ -277,7 +277,7 @@ def monotonic_windows(readings: DataFrame, size_s: int = 10, width: int | None =
 
 def sensor_stream_monotonic_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-sensor 10-second windows of the readings an in-order watermark keeps."""
-    readings = load_readings(spark, base_dir, keep=("arrived",))
+    readings = readings_table(spark, base_dir, keep=("arrived",))
     return monotonic_windows(readings, width=seq_width(spark, base_dir))[0]
 
 

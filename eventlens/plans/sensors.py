@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.running import Summary, running_fold
 from eventlens.plans.blocks import id_width
 from eventlens.sources.feeds import sensor_readings, split_sensor_feed
+from eventlens.sources.storage import materialize
 from eventlens.sources.tables import read_table
 
 # Valid readings in DuckDB terms, for the reference SQL below.
@@ -53,6 +54,17 @@ def load_readings(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()
     return sensor_readings(read_table(spark, base_dir, "sensor_lines").select(*cols), keep=keep)
 
 
+def readings_table(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid readings parsed once and written as a Parquet table on the
+    shared checkpoint storage.
+
+    Jobs that read the readings in more than one branch (the folds read
+    them for block summaries and for the rows) use this typed table, so the
+    raw lines are scanned and parsed once instead of once per branch.
+    """
+    return materialize(load_readings(spark, base_dir, keep), "readings")
+
+
 # -- ingest -----------------------------------------------------------------
 
 
@@ -169,7 +181,7 @@ ORDER = ["seq"]
 
 def running_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each reading, the sum of the sensor's levels so far."""
-    r = load_readings(spark, base_dir)
+    r = readings_table(spark, base_dir)
     out = running_fold(
         r, KEY, ORDER, {"vc_sum": Summary("sum", F.col("vc").cast("bigint"))}, width=seq_width(spark, base_dir)
     )
@@ -183,7 +195,7 @@ RUNNING_SUM_SQL = _with(
 
 def running_min(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each reading, the sensor's lowest level so far and its first reading's time."""
-    r = load_readings(spark, base_dir)
+    r = readings_table(spark, base_dir)
     out = running_fold(
         r,
         KEY,
@@ -202,7 +214,7 @@ RUNNING_MIN_SQL = _with(
 
 def running_max(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each reading, the sensor's highest level so far and its first reading's time."""
-    r = load_readings(spark, base_dir)
+    r = readings_table(spark, base_dir)
     out = running_fold(
         r,
         KEY,
@@ -222,7 +234,7 @@ RUNNING_MAX_SQL = _with(
 def running_max_by(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each reading, the whole reading with the highest level so far;
     the earliest arrival wins ties."""
-    r = load_readings(spark, base_dir)
+    r = readings_table(spark, base_dir)
     # ~seq reverses the order of seq without the overflow of -seq, so the
     # greatest struct holds the highest level and, among ties, the earliest arrival.
     best = F.struct(F.col("vc"), F.bitwise_not(F.col("seq")).alias("neg_seq"), F.col("ts"))
@@ -249,7 +261,7 @@ SELECT id, seq, -b.neg_seq AS best_seq, b.ts AS ts, b.vc AS vc FROM best
 
 def running_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fold each sensor's readings: keep the first reading's time, sum the levels."""
-    r = load_readings(spark, base_dir)
+    r = readings_table(spark, base_dir)
     out = running_fold(
         r,
         KEY,
@@ -286,7 +298,7 @@ def running_average(readings: DataFrame, initial: DataFrame | None = None, width
 
 def sensor_running_average(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each reading, the sensor's mean level so far (truncated and exact)."""
-    return running_average(load_readings(spark, base_dir), width=seq_width(spark, base_dir))
+    return running_average(readings_table(spark, base_dir), width=seq_width(spark, base_dir))
 
 
 SENSOR_RUNNING_AVERAGE_SQL = _with(
@@ -313,7 +325,7 @@ def value_counts(readings: DataFrame, initial: DataFrame | None = None, width: i
 
 def sensor_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each reading, the changed histogram entry of its sensor."""
-    return value_counts(load_readings(spark, base_dir), width=seq_width(spark, base_dir))
+    return value_counts(readings_table(spark, base_dir), width=seq_width(spark, base_dir))
 
 
 SENSOR_VALUE_COUNTS_SQL = _with(
@@ -363,7 +375,7 @@ def jump_alerts(
 
 def sensor_jump_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Jump alerts over the whole sensor feed."""
-    return jump_alerts(load_readings(spark, base_dir), width=seq_width(spark, base_dir))
+    return jump_alerts(readings_table(spark, base_dir), width=seq_width(spark, base_dir))
 
 
 SENSOR_JUMP_ALERTS_SQL = _with(
@@ -391,7 +403,7 @@ def sensor_running_top3(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each reading, the sensor's three highest levels so far."""
     from eventlens.operators.topk import FOLD_ROWS_PER_BLOCK
 
-    return running_top3(load_readings(spark, base_dir), width=seq_width(spark, base_dir, FOLD_ROWS_PER_BLOCK))
+    return running_top3(readings_table(spark, base_dir), width=seq_width(spark, base_dir, FOLD_ROWS_PER_BLOCK))
 
 
 SENSOR_RUNNING_TOP3_SQL = _with(
@@ -414,7 +426,7 @@ def sensor_histogram_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each reading, the sensor's level histogram so far."""
     from eventlens.operators.topk import FOLD_ROWS_PER_BLOCK
 
-    return histogram_snapshots(load_readings(spark, base_dir), width=seq_width(spark, base_dir, FOLD_ROWS_PER_BLOCK))
+    return histogram_snapshots(readings_table(spark, base_dir), width=seq_width(spark, base_dir, FOLD_ROWS_PER_BLOCK))
 
 
 SENSOR_HISTOGRAM_SNAPSHOTS_SQL = _with(

@@ -201,9 +201,14 @@ def in_order_vwap(lines: DataFrame, size_s: int = 60, width: int | None = None)
     all earlier valid trades.  This is the table form of the stream job and
     gives the same result.
     """
+    return in_order_vwap_of(dated_trades(lines), size_s, width)
+
+
+def in_order_vwap_of(trades_df: DataFrame, size_s: int = 60, width: int | None = None) -> DataFrame:
+    """:func:`in_order_vwap` over already validated, dated trades."""
     from eventlens.operators.lateness import drop_late_for_windows
 
-    rows = dated_trades(lines).withColumn("seq", F.col("line_id"))
+    rows = trades_df.withColumn("seq", F.col("line_id"))
     kept = drop_late_for_windows(rows, ["seq"], "et", size_s, 0, width=width).where("_kept")
     return vwap(kept, "et", size_s).select("stock_code", "window_start", "window_end", "vwap", "trades")
 
@@ -212,7 +217,11 @@ def trade_stream_vwap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-minute VWAP with dated time, dropping trades whose window closed."""
     from eventlens.plans.blocks import id_width
 
-    return in_order_vwap(_lines(spark, base_dir), width=id_width(spark, base_dir, "trade_lines"))
+    from eventlens.sources.storage import materialize
+
+    # The lateness fold reads the trades twice; parse them once into a table.
+    trades_df = materialize(dated_trades(_lines(spark, base_dir)), "dated-trades")
+    return in_order_vwap_of(trades_df, width=id_width(spark, base_dir, "trade_lines"))
 
 
 TRADE_STREAM_VWAP_SQL = (

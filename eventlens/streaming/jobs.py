@@ -522,3 +522,45 @@ def processing_time_word_count_stream(
     query.awaitTermination()
     updates = read_output(spark, work_dir, "counts", counts.schema)
     return updates.groupBy("word", "window_start", "window_end").agg(F.max("count").alias("count"))
+
+
+def history_join_stream(
+    spark: SparkSession,
+    folder: str,
+    work_dir: str,
+    left_glob: str = "left_marks*.parquet",
+    right_glob: str = "right_marks*.parquet",
+    max_files: int | None = None,
+    time_limit_s: int | None = None,
+) -> DataFrame:
+    """Stream-stream equi-join of the two mark streams over all history.
+
+    Every left and right row with equal keys pair up exactly once, whatever
+    the arrival order; Spark's join keeps both sides in its state store.
+    That state grows with the streams; ``time_limit_s`` optionally bounds it
+    by joining only rows whose times are at most that far apart, with
+    watermarks on both sides so older state is dropped.
+    """
+    left = _stream(spark, folder, left_glob, LEFT_MARKS_SCHEMA, max_files).select(
+        F.col("mark_id").alias("left_id"), F.col("key").alias("lkey"), F.timestamp_seconds("ts").alias("let")
+    )
+    right = _stream(spark, folder, right_glob, RIGHT_MARKS_SCHEMA, max_files).select(
+        F.col("mark_id").alias("right_id"), F.col("key").alias("rkey"), F.timestamp_seconds("ts").alias("ret")
+    )
+    cond = F.col("lkey") == F.col("rkey")
+    if time_limit_s is not None:
+        left = with_event_time(left, "let", time_limit_s)
+        right = with_event_time(right, "ret", time_limit_s)
+        limit = F.expr(f"INTERVAL {int(time_limit_s)} SECONDS")
+        cond = cond & (F.col("ret") >= F.col("let") - limit) & (F.col("ret") <= F.col("let") + limit)
+    pairs = left.join(right, cond, "inner").select("left_id", "right_id", F.col("lkey").alias("key"))
+    out = os.path.join(work_dir, "pairs")
+    query = (
+        pairs.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+        .trigger(availableNow=True)
+        .start(out)
+    )
+    query.awaitTermination()
+    return spark.read.schema(pairs.schema).parquet(out)

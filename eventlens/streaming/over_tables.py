@@ -112,3 +112,9 @@ def processing_time_word_count_stream(spark: SparkSession, base_dir: str) -> Dat
     """Word counts per 10-second window of processing time, from text lines as a stream."""
     work = new_work_dir(spark, "processing-time-words")
     return jobs.processing_time_word_count_stream(spark, base_dir, work, _glob("text_lines"))
+
+
+def marks_history_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-history pairs of the two mark streams from a stream-stream join."""
+    work = new_work_dir(spark, "history-join")
+    return jobs.history_join_stream(spark, base_dir, work, _glob("left_marks"), _glob("right_marks"))

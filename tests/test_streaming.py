@@ -180,3 +180,20 @@ def test_watermark_delay_tolerates_exact_disorder():
 
     assert watermark_delay(3) == "3001 milliseconds"
     assert watermark_delay(0) == "1 milliseconds"
+
+
+def test_history_join_stream_pairs_each_once_across_restart(spark, small_dir, scratch_dir):
+    from eventlens.plans import marks
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    work = os.path.join(scratch_dir, "work")
+    for name in ("left_marks", "right_marks"):
+        _land_chunks(os.path.join(small_dir, f"{name}.parquet"), landing, name, "mark_id", 4, 0, 2)
+    jobs.history_join_stream(spark, landing, work, max_files=1)
+    for name in ("left_marks", "right_marks"):
+        _land_chunks(os.path.join(small_dir, f"{name}.parquet"), landing, name, "mark_id", 4, 2, 4)
+    streamed = [tuple(r) for r in jobs.history_join_stream(spark, landing, work, max_files=1).collect()]
+    table = [tuple(r) for r in marks.marks_history_join(spark, small_dir).collect()]
+    assert len(streamed) == len(set(streamed))
+    assert sorted(streamed) == sorted(table)

@@ -117,3 +117,42 @@ def test_running_top_k_with_carried_state(spark):
     resumed = running_top_k(df.where("seq >= 300"), ["id"], ["seq"], "vc", 3, "top", 5, initial=state)
     whole = running_top_k(df, ["id"], ["seq"], "vc", 3, "top", 11).where("seq >= 300")
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def _timed_rows(n=250, seed=21):
+    rnd = random.Random(seed)
+    ids = ["s1"] * 5 + ["s2", "S1"]
+    return [(i, rnd.choice(ids), rnd.choice([0, 1, 2, 3, 5, 6, 7, 12, 13, 20]) + rnd.randint(0, 60), rnd.randint(-9, 9)) for i in range(n)]
+
+
+@pytest.mark.parametrize("width_us", [1_000_000, 3_000_000, 10**12])
+def test_sessions_and_inactivity_equal_python(spark, width_us):
+    from eventlens.plans.alerts import inactivity_alerts
+    from eventlens.plans.sensor_windows import sensor_sessions
+
+    rows = _timed_rows()
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("et", F.timestamp_seconds("ts"))
+    by_id = {}
+    for _seq, id_, ts, vc in rows:
+        by_id.setdefault(id_, []).append((ts, vc))
+    expect_sessions, expect_alerts = set(), set()
+    for id_, items in by_id.items():
+        times = sorted({t for t, _ in items})
+        start = prev = None
+        for t in times:
+            if prev is None or t - prev > 5:
+                if start is not None:
+                    expect_sessions.add((id_, start, prev + 5))
+                start = t
+            prev = t
+        expect_sessions.add((id_, start, prev + 5))
+        for i, t in enumerate(times):
+            if i + 1 == len(times) or times[i + 1] > t + 5:
+                expect_alerts.add((id_, t + 5))
+    got = sensor_sessions(df, 5, width_us).select(
+        "id", F.unix_seconds("session_start").alias("a"), F.unix_seconds("session_end").alias("b"), "n"
+    ).collect()
+    assert {(r.id, r.a, r.b) for r in got} == expect_sessions
+    assert sum(r.n for r in got) == len(rows)
+    alerts = inactivity_alerts(df, 5, width_us).select("id", F.unix_seconds("alert_at").alias("t")).collect()
+    assert {(r.id, r.t) for r in alerts} == expect_alerts

@@ -33,7 +33,8 @@ def as_of_value(
     ``fact_time_s`` (epoch seconds); NULL before the first version.
 
     ``version_time`` is a TIMESTAMP; a fractional time applies from the next
-    whole second, since fact times are whole seconds.
+    whole second, since fact times are whole seconds, while the latest
+    version is chosen by the exact time.
     """
     fact_cols = facts.columns
     value_type = versions.schema[value].dataType.simpleString()
@@ -49,7 +50,9 @@ def as_of_value(
         *[F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in fact_cols],
         v_t.alias("_t"),
         F.lit(0).alias("_kind"),
-        F.struct(v_t.alias("t"), F.col(version_id).cast("bigint").alias("id"), F.col(value).alias("v"))
+        F.struct(
+            F.unix_micros(F.col(version_time)).alias("t"), F.col(version_id).cast("bigint").alias("id"), F.col(value).alias("v")
+        )
         .cast(chg_type)
         .alias("_chg"),
     )

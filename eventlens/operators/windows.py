@@ -141,28 +141,26 @@ def sliding_count_windows(
     """At every ``slide``-th row of a key, count and sum the last ``size`` rows.
 
     Rows are numbered per key, then cut into chunks of ``chunk`` consecutive
-    numbers; the last ``size - 1`` rows of each chunk are copied into the
-    next chunk so that every frame lies inside one chunk.  The frame window
-    is therefore bounded by ``chunk + size`` rows whatever the key skew.
+    numbers; each row is also copied into the later chunks its frames reach
+    (the next one when ``chunk >= size - 1``), so every frame lies inside one
+    chunk.  The frame window is therefore bounded by ``chunk + size`` rows
+    whatever the key skew.
     Returns ``keys``, the order columns of the emitting row, ``n`` and
     ``vc_sum``.
     """
     ranked = arrival_rank(df, keys, order, "_r", width).select(*keys, *order, value, "_r")
-    chunk_of = F.floor((F.col("_r") - 1) / F.lit(chunk)).cast("bigint")
-    near_end = ((F.col("_r") - 1) % chunk) >= chunk - (size - 1)
-    # Each row goes to its own chunk; the last size - 1 rows of a chunk also
-    # go, marked as copies, to the next one.
-    placements = F.when(
-        near_end,
-        F.array(F.struct(chunk_of.alias("c"), F.lit(False).alias("copy")), F.struct((chunk_of + 1).alias("c"), F.lit(True).alias("copy"))),
-    ).otherwise(F.array(F.struct(chunk_of.alias("c"), F.lit(False).alias("copy"))))
-    placed = ranked.select("*", F.explode(placements).alias("_p")).select(
-        "*", F.col("_p.c").alias("_chunk"), F.col("_p.copy").alias("_copy")
-    ).drop("_p")
+
+    def chunk_of(r):
+        return F.floor((r - 1) / F.lit(chunk)).cast("bigint")
+
+    # Row r is in the frames of rows r .. r + size - 1, so it goes to its own
+    # chunk and, marked as a copy, to every later chunk those rows fall in.
+    own = chunk_of(F.col("_r"))
+    reach = F.sequence(own, chunk_of(F.col("_r") + (size - 1)))
+    placed = ranked.select("*", F.explode(reach).alias("_chunk")).withColumn("_copy", F.col("_chunk") != own)
     frame = Window.partitionBy(*keys, "_chunk").orderBy("_r").rowsBetween(-(size - 1), 0)
     return (
-        placed
-        .select(
+        placed.select(
             *keys,
             *order,
             "_r",

@@ -180,3 +180,46 @@ def test_as_of_threshold_equals_python(spark, width_s):
         if vc > thr:
             expect[seq] = thr
     assert got == expect
+
+
+@pytest.mark.parametrize("width, chunk", [(1, 3), (7, 4), (10**9, 4096)])
+def test_count_windows_equal_python(spark, width, chunk):
+    from eventlens.operators.windows import count_windows, sliding_count_windows
+
+    rows = _random_rows(300, seed=width + chunk)
+    df = spark.createDataFrame(rows, SCHEMA)
+    per_id = {}
+    for seq, id_, _ts, vc in sorted(rows):
+        per_id.setdefault(id_, []).append((seq, vc))
+    expect_sliding, expect_full = {}, set()
+    for id_, items in per_id.items():
+        for r in range(1, len(items) + 1):
+            if r % 2 == 0:
+                frame = items[max(0, r - 5):r]
+                expect_sliding[items[r - 1][0]] = (len(frame), sum(v for _, v in frame))
+        for w in range(len(items) // 5):
+            block = items[5 * w:5 * w + 5]
+            expect_full.add((id_, w + 1, block[0][0], block[-1][0], sum(v for _, v in block)))
+    sliding = sliding_count_windows(df, ["id"], ["seq"], 5, 2, "vc", chunk=chunk, width=width).collect()
+    assert {r.seq: (r.n, r.vc_sum) for r in sliding} == expect_sliding
+    full = count_windows(
+        df, ["id"], ["seq"], 5,
+        [F.min("seq").alias("a"), F.max("seq").alias("b"), F.sum(F.col("vc").cast("bigint")).alias("s")], width,
+    ).collect()
+    assert {(r.id, r.window_no, r.a, r.b, r.s) for r in full} == expect_full
+
+
+@pytest.mark.parametrize("width", [1, 5, 10**9])
+def test_per_row_watermark_equals_python(spark, width):
+    from eventlens.operators.lateness import drop_late_for_windows
+
+    rnd = random.Random(width)
+    rows = [(i * 2 + rnd.randint(0, 1), "s1", rnd.randint(0, 60), 1) for i in range(200)]
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("et", F.timestamp_seconds("ts"))
+    got = {r.seq: r._late for r in drop_late_for_windows(df, ["seq"], "et", 5, 3, width=width).collect()}
+    expect, best = {}, None
+    for seq, _id, ts, _vc in sorted(rows):
+        end = (ts // 5) * 5 + 5
+        expect[seq] = best is not None and end <= best - 3
+        best = ts if best is None else max(best, ts)
+    assert got == expect

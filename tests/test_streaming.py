@@ -53,6 +53,21 @@ STREAM_JOBS = [
         lambda s, f, w: jobs.line_counter_stream(s, f, w, "*.parquet", 1)["numbers"],
         feed.RESTARTABLE_LINE_COUNTER_SQL,
     ),
+    (
+        "average",
+        lambda s, f, w: jobs.running_average_stream(s, f, w, "*.parquet", 1)["averages"],
+        sensors.SENSOR_RUNNING_AVERAGE_SQL,
+    ),
+    (
+        "histogram",
+        lambda s, f, w: jobs.histogram_snapshots_stream(s, f, w, "*.parquet", 1)["snapshots"],
+        sensors.SENSOR_HISTOGRAM_SNAPSHOTS_SQL,
+    ),
+    (
+        "monotonic",
+        lambda s, f, w: jobs.monotonic_windows_stream(s, f, w, "*.parquet", 1)["windows"],
+        sensor_windows.SENSOR_STREAM_MONOTONIC_WINDOWS_SQL,
+    ),
 ]
 
 
@@ -197,3 +212,15 @@ def test_history_join_stream_pairs_each_once_across_restart(spark, small_dir, sc
     table = [tuple(r) for r in marks.marks_history_join(spark, small_dir).collect()]
     assert len(streamed) == len(set(streamed))
     assert sorted(streamed) == sorted(table)
+
+
+def test_running_word_count_stream_restart(spark, small_dir, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    work = os.path.join(scratch_dir, "work")
+    src = os.path.join(small_dir, "text_lines.parquet")
+    _land_chunks(src, landing, "text_lines", "line_id", 5, 0, 2)
+    jobs.running_word_count_stream(spark, landing, work, "*.parquet", 1)
+    _land_chunks(src, landing, "text_lines", "line_id", 5, 2, 5)
+    result = jobs.running_word_count_stream(spark, landing, work, "*.parquet", 1)["counts"]
+    assert assert_matches(result, small_dir, text.RUNNING_WORD_COUNT_SQL) > 0

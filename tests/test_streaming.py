@@ -224,3 +224,24 @@ def test_running_word_count_stream_restart(spark, small_dir, scratch_dir):
     _land_chunks(src, landing, "text_lines", "line_id", 5, 2, 5)
     result = jobs.running_word_count_stream(spark, landing, work, "*.parquet", 1)["counts"]
     assert assert_matches(result, small_dir, text.RUNNING_WORD_COUNT_SQL) > 0
+
+
+def test_trade_vwap_and_threshold_streams_restart(spark, small_dir, scratch_dir):
+    trade_landing = os.path.join(scratch_dir, "trades")
+    sensor_landing = os.path.join(scratch_dir, "sensors")
+    os.makedirs(trade_landing)
+    os.makedirs(sensor_landing)
+    trade_src = os.path.join(small_dir, "trade_lines.parquet")
+    sensor_src = os.path.join(small_dir, "sensor_lines.parquet")
+    thresholds = spark.read.parquet(os.path.join(small_dir, "threshold_lines.parquet"))
+    tw, sw = os.path.join(scratch_dir, "tw"), os.path.join(scratch_dir, "sw")
+    _land_chunks(trade_src, trade_landing, "trade_lines", "line_id", 4, 0, 2)
+    _land_chunks(sensor_src, sensor_landing, "sensor_lines", "line_id", 4, 0, 2)
+    jobs.trade_vwap_stream(spark, trade_landing, tw, "*.parquet", 1)
+    jobs.threshold_alerts_stream(spark, sensor_landing, thresholds, sw, "*.parquet", 1)
+    _land_chunks(trade_src, trade_landing, "trade_lines", "line_id", 4, 2, 4)
+    _land_chunks(sensor_src, sensor_landing, "sensor_lines", "line_id", 4, 2, 4)
+    vwap = jobs.trade_vwap_stream(spark, trade_landing, tw, "*.parquet", 1)["windows"]
+    assert assert_matches(vwap, small_dir, trades.TRADE_STREAM_VWAP_SQL) > 0
+    alerted = jobs.threshold_alerts_stream(spark, sensor_landing, thresholds, sw, "*.parquet", 1)["alerts"]
+    assert assert_matches(alerted, small_dir, alerts.SENSOR_THRESHOLD_ALERTS_SQL) > 0

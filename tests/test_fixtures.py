@@ -177,7 +177,7 @@ def _text_table(spark, folder, lines):
 
 def test_f1_and_f10_word_counts_and_tokens(spark, tmp_path):
     folder = str(tmp_path)
-    _text_table(spark, folder, ["hello java", "hello python", "hello flink", "a  b  ", " a", "", "  ", "x\r", "\tt"])
+    _text_table(spark, folder, ["hello java", "hello python", "hello spark", "a  b  ", " a", "", "  ", "x\r", "\tt"])
     toks = {}
     for r in text.tokenize_lines(spark, folder).collect():
         toks.setdefault(r.line_id, []).append((r.pos, r.token))

@@ -1,4 +1,12 @@
-"""Reading landing tables and feeds, and writing sinks."""
+"""Reading landing tables and feeds, and writing sinks.
+
+* :mod:`~eventlens.sources.tables` - landing tables;
+* :mod:`~eventlens.sources.feeds` - typed readings, trades and thresholds with rejects;
+* :mod:`~eventlens.sources.textfiles` - text files written per group and read back with line numbers;
+* :mod:`~eventlens.sources.topic` - message topics (Kafka) and record encoding;
+* :mod:`~eventlens.sources.generator` - generated rows;
+* :mod:`~eventlens.sources.storage` - shared checkpoint storage and written intermediate tables.
+"""
 
 from eventlens.sources.feeds import (
     sensor_readings,

@@ -50,3 +50,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint on shared storage.
+
+    Every executor can read the checkpoint, so losing one costs no result.
+    Spark removes it once the returned DataFrame is no longer referenced if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Path of table ``name`` under ``base_dir``: ``name.parquet`` or a ``name`` folder."""
-    single = os.path.join(base_dir, f"{name}.parquet")
-    if os.path.exists(single) or "://" in base_dir:
+def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``base_dir``: ``name.parquet``, or the folder ``name``.
+
+    The file system that Spark reads from is asked, never the local disk.
+    """
+    single = f"{base_dir.rstrip('/')}/{name}.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(single)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return single
-    return os.path.join(base_dir, name)
+    return f"{base_dir.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landing table.  Column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+    return spark.read.parquet(table_path(spark, base_dir, name))

@@ -12,18 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-SPACES = " \t\n\x0b\x0c\r"
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
 def words(text: Column) -> Column:
     """The words of ``text`` in order; none for null."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
-def ascii_lower(text: Column) -> Column:
-    """``text`` with A-Z in lower case and every other character as it is."""
-    return F.translate(text, UPPER, UPPER.lower())
+def bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` mentions it.
+
+    Spark may copy the expression of a column into the places that mention it.
+    Inside a higher-order function that would compute it again for every
+    element; the variable of a lambda cannot be replaced that way.
+    """
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def nested(df: DataFrame, **own: Column) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from eventlens.llm.columns import unnested, words
+from eventlens.llm.columns import bound, unnested, words
 from eventlens.sources.storage import checkpointed
 from eventlens.sources.tables import read_table
 
@@ -38,21 +38,26 @@ STATISTICS = {
 }
 
 
-def _repeated_words(tokens: Column, bits: Column) -> Column:
-    """Words lying in a 3-word window that occurs at least twice in ``tokens``, whose positions fit ``bits``."""
-    # A window is one long: its hash above, its position in the lowest bits.  Sorted, equal
-    # windows are neighbours, so long texts cost n log n.
-    windows = F.transform(
-        F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0))),
-        lambda w, i: F.call_function("shiftleft", F.xxhash64(w, F.get(tokens, i + 1), F.get(tokens, i + 2)), bits).bitwiseOR(i),
-    )
-    equal = lambda v, w: F.call_function("shiftright", v.bitwiseXOR(w), bits) == 0  # null beyond the ends
-    twice = lambda s: F.filter(s, lambda w, j: equal(w, F.get(s, j - 1)) | equal(w, F.get(s, j + 1)))
-    # An array of one element binds the sorted windows to a name, so that they are sorted once.
-    repeated = F.flatten(F.transform(F.array(F.sort_array(windows)), twice))
-    place = lambda w: w.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
-    covered = F.flatten(F.transform(F.transform(repeated, place), lambda i: F.array(i, i + 1, i + 2)))
-    return F.size(F.array_distinct(covered)).cast("long")
+def _repeated_words(tokens: Column) -> Column:
+    """Words lying in a 3-word window that occurs at least twice in ``tokens``."""
+    left = lambda v, n: F.call_function("shiftleft", v, n)
+
+    def count(x: Column) -> Column:
+        # A window is one long: its hash above, its position in the lowest bits.  Sorted, equal
+        # windows are neighbours, so long texts cost n log n.
+        tokens, bits = x.tokens, x.bits
+        windows = F.transform(
+            F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0))),
+            lambda w, i: left(F.xxhash64(w, F.get(tokens, i + 1), F.get(tokens, i + 2)), bits).bitwiseOR(i),
+        )
+        equal = lambda v, w: F.call_function("shiftright", v.bitwiseXOR(w), bits) == 0  # null beyond the ends
+        twice = lambda s: F.filter(s, lambda w, j: equal(w, F.get(s, j - 1)) | equal(w, F.get(s, j + 1)))
+        place = lambda w: w.bitwiseAND(left(F.lit(1).cast("long"), bits) - 1)
+        covered = F.transform(F.transform(bound(F.sort_array(windows), twice), place), lambda i: F.array(i, i + 1, i + 2))
+        return F.size(F.array_distinct(F.flatten(covered)))
+
+    sized = lambda t: F.struct(t.alias("tokens"), F.length(F.bin(F.size(t))).alias("bits"))
+    return bound(bound(tokens, sized), count).cast("long")
 
 
 def text_statistics(docs: DataFrame, carried: list[str]) -> DataFrame:
@@ -68,7 +73,6 @@ def text_statistics(docs: DataFrame, carried: list[str]) -> DataFrame:
             F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), group("lang"), group("source"), text.alias("text")
         )
         .withColumn("tokens", words(F.col("text")))
-        .withColumn("bits", F.length(F.bin(F.size("tokens"))))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
         .select(
             "row",
@@ -78,7 +82,7 @@ def text_statistics(docs: DataFrame, carried: list[str]) -> DataFrame:
             F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"),
             F.length(F.regexp_replace("text", rf"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            _repeated_words(F.col("tokens"), F.col("bits")).alias("n_repeat_words"),
+            _repeated_words(F.col("tokens")).alias("n_repeat_words"),
             F.length(F.regexp_replace("text", r"[^\p{Lu}]+", "")).alias("n_upper"),
             F.length(F.regexp_replace("text", r"[\p{L}\p{M}\p{N}\s]+", "")).alias("n_marks"),
         )
@@ -106,15 +110,17 @@ def base_failed(min_words: int = 50) -> Column:
 def group_limits(stats: DataFrame, min_docs: int = 200, spread: float = 4.0) -> DataFrame:
     """One row per (language, source): a lower and an upper limit of each statistic.
 
-    ``stats`` has ``lang``, ``source`` (not null) and the statistics of the
-    documents that passed the base rules.  A limit lies ``spread`` times the
+    Only documents that pass the base rules count.  A limit lies ``spread`` times the
     interquartile range beyond the quartiles, and at least the statistic's
     smallest distance from the median.  Groups under ``min_docs`` documents
     use the sketch merged over their language, or over everything.
     """
     names = list(STATISTICS)
     sketches = checkpointed(
-        stats.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(c).alias(c) for c in names])
+        stats.groupBy("lang", "source").agg(
+            F.count_if(~F.col("base_failed")).alias("n"),
+            *[F.kll_sketch_agg_double(F.when(~F.col("base_failed"), F.col(c))).alias(c) for c in names],
+        )
     )
     lang, corpus = W.partitionBy("lang"), W.partitionBy()  # one row per group, never per document
     limits = sketches.select(
@@ -155,11 +161,11 @@ def judge(docs: DataFrame, carried: list[str] | None = None, min_docs: int = 200
     stats = text_statistics(docs, carried).withColumn("base_failed", base_failed())
     if "text" not in carried:
         stats = checkpointed(stats)
-    limits = group_limits(stats.where(~F.col("base_failed")), min_docs, spread)
+    limits = group_limits(stats, min_docs, spread)
     within = F.lit(True)
     for c in STATISTICS:
         within = within & F.col(c).between(F.col(f"{c}_low"), F.col(f"{c}_high"))
-    kept = ~F.col("base_failed") & F.coalesce(within, F.lit(False))
+    kept = F.when(F.col("base_failed"), False).otherwise(F.coalesce(within, F.lit(False)))
     judged = stats.join(limits, ["lang", "source"], "left")
     return unnested(judged, carried, **{c: F.col(c) for c in COUNTS}, base_failed=F.col("base_failed"), kept=kept)
 

@@ -34,7 +34,6 @@ STATISTICS = {
     "repeated_share": 0.4,
     "dup_lines_per_word": 0.02,
     "upper_share": 0.2,
-    "mark_share": 0.08,
 }
 
 
@@ -50,8 +49,9 @@ def _repeated_words(tokens: Column) -> Column:
             F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0))),
             lambda w, i: left(F.xxhash64(w, F.get(tokens, i + 1), F.get(tokens, i + 2)), bits).bitwiseOR(i),
         )
-        equal = lambda v, w: F.call_function("shiftright", v.bitwiseXOR(w), bits) == 0  # null beyond the ends
-        twice = lambda s: F.filter(s, lambda w, j: equal(w, F.get(s, j - 1)) | equal(w, F.get(s, j + 1)))
+        equal = lambda v, w: F.call_function("shiftright", v.bitwiseXOR(w), bits) == 0  # null beyond the end
+        pair = lambda s: lambda w, j: F.when(equal(w, F.get(s, j + 1)), F.array(w, F.get(s, j + 1)))
+        twice = lambda s: F.flatten(F.filter(F.transform(s, pair(s)), lambda both: both.isNotNull()))
         place = lambda w: w.bitwiseAND(left(F.lit(1).cast("long"), bits) - 1)
         covered = F.transform(F.transform(bound(F.sort_array(windows), twice), place), lambda i: F.array(i, i + 1, i + 2))
         return F.size(F.array_distinct(F.flatten(covered)))
@@ -84,7 +84,6 @@ def text_statistics(docs: DataFrame, carried: list[str]) -> DataFrame:
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             _repeated_words(F.col("tokens")).alias("n_repeat_words"),
             F.length(F.regexp_replace("text", r"[^\p{Lu}]+", "")).alias("n_upper"),
-            F.length(F.regexp_replace("text", r"[\p{L}\p{M}\p{N}\s]+", "")).alias("n_marks"),
         )
     )
     per = lambda value, whole: F.col(value) / F.greatest(F.col(whole), F.lit(1)).cast("double")
@@ -98,7 +97,6 @@ def text_statistics(docs: DataFrame, carried: list[str]) -> DataFrame:
         per("n_repeat_words", "n_words").alias("repeated_share"),
         per("n_dup_lines", "n_words").alias("dup_lines_per_word"),
         per("n_upper", "word_chars").alias("upper_share"),
-        per("n_marks", "word_chars").alias("mark_share"),
     )
 
 

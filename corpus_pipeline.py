@@ -6,12 +6,20 @@ Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame, which
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.llm.decontamination import clean_documents
+from eventlens.llm.jaccard import distinct_documents
+from eventlens.llm.mixing import mixed_documents
 from eventlens.llm.quality import good_documents
+from eventlens.llm.sharding import sharded_documents
 from eventlens.sources.storage import new_work_dir
 from eventlens.sources.tables import read_table
 
 STAGES = [
     ("quality rules", good_documents),
+    ("near duplicates", distinct_documents),
+    ("benchmark decontamination", clean_documents),
+    ("source mixing", mixed_documents),
+    ("sharding", sharded_documents),
 ]
 
 

@@ -77,7 +77,7 @@ def interleave(
         docs,
         source=F.coalesce(F.col("source").cast("string"), F.lit("")),
         doc_id=F.col("doc_id"),
-        order=F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")),
+        order=F.xxhash64(F.lit(seed), *docs.columns),
     )
     sizes = {r["source"]: r["count"] for r in rows.groupBy("source").count().collect()}  # one row per source
     given = weights or {s: n**damping for s, n in sizes.items()}
@@ -116,7 +116,7 @@ def interleave(
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """The mixing schedule of the table ``documents``: a row for each time a document is used."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "source", "text")
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "source")
     return interleave(docs).select("doc_id", "source", "pass", "block", "slot", "position")
 
 

@@ -37,8 +37,9 @@ GROUPS, CELLS = 10, 3
 SPREAD = 4
 #: Signatures shared by more sets than this link their members through leaders.
 LIGHT = 12
-#: Most set ids that are broadcast to the second scan of the documents.
-BROADCAST_SETS = 2_000_000
+LEADERS = 16
+#: Most rows of ids that are broadcast; larger tables are joined by shuffle.
+BROADCAST_ROWS = 500_000
 
 _EDGES = np.array([(k << 64) // (GROUPS * CELLS) for k in range(GROUPS * CELLS)], np.uint64)
 _STEPS = np.arange(1, SPREAD + 1, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
@@ -99,11 +100,12 @@ def _possible(a: str, b: str):
 
 
 def _leader_pairs(crowded: DataFrame, turn: int) -> DataFrame:
-    """Each member of a crowded signature with the signature's leader, another one at every ``turn``."""
-    rank = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("rank"), "set_id", "size")
-    leaders = crowded.groupBy("signature").agg(F.min(rank).alias("leader"))
+    """Each member of a crowded signature with ``LEADERS`` of the signature's sets, other ones at every ``turn``."""
+    rank = lambda k: F.struct(F.xxhash64("set_id", F.lit(turn * LEADERS + k)).alias("rank"), "set_id", "size")
+    leaders = crowded.groupBy("signature").agg(F.array_distinct(F.array(*[F.min(rank(k)) for k in range(LEADERS)])).alias("l"))
     return (
         crowded.join(leaders, "signature")
+        .select("set_id", "size", F.explode("l").alias("leader"))
         .where((F.col("set_id") != F.col("leader.set_id")) & _possible("size", "leader.size"))
         .select(F.greatest("set_id", "leader.set_id").alias("a"), F.least("set_id", "leader.set_id").alias("b"))
     )
@@ -120,6 +122,12 @@ def _light_pairs(sparse: DataFrame) -> DataFrame:
     )
 
 
+def _sized(ids: DataFrame) -> DataFrame:
+    """``ids``, kept and marked for broadcast if it has few rows."""
+    ids = checkpointed(ids)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def _across(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     """The pairs whose sets are not in one component yet."""
     side = lambda c: parts.select(F.col("node").alias(c), F.col("component").alias(f"{c}_part"))
@@ -157,19 +165,18 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     pairs = checkpointed(pairs.groupBy("a", "b").agg(F.count("*").alias("common")))
 
     wanted = shared.select("set_id").distinct().join(sets, "set_id").select(F.col("doc_id").alias("wanted")).distinct()
-    if wanted.count() <= BROADCAST_SETS:
-        wanted = F.broadcast(wanted)
     members = checkpointed(
-        texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+        texts.join(_sized(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
         .mapInArrow(_members, "set_id long, members array<long>")
         .dropDuplicates(["set_id"])
     )
 
     def verified(pairs: DataFrame) -> DataFrame:
-        side = lambda c: members.select(F.col("set_id").alias(c), F.col("members").alias(f"{c}_members"))
+        pairs = _sized(pairs.select("a", "b"))
+        side = lambda c: pairs.join(members.withColumnsRenamed({"set_id": c, "members": f"{c}_members"}), c)
         common = F.size(F.array_intersect("a_members", "b_members"))
         whole = F.size("a_members") + F.size("b_members") - F.col("common")
-        joined = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").withColumn("common", common)
+        joined = side("a").join(side("b"), ["a", "b"]).withColumn("common", common)
         return joined.where(100 * F.col("common") >= PERCENT * whole).select("a", "b")
 
     # The likeliest partner of each set first: it connects most copies, which then need no more comparisons.

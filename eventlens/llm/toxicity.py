@@ -159,7 +159,7 @@ def score_texts(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
     return result.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, sample_rows: int = 20_000) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, sample_rows: int = 8_000) -> DataFrame:
     """``doc_id`` and ``score`` for every row of ``docs``, from a model of the rows where ``learn_from`` holds.
 
     ``learn_from`` is a condition on ``doc_id``.  Nulls in ``toxic`` are

@@ -24,5 +24,6 @@ def window_start_seconds(seconds: Column, size_s: int, offset_s: int = 0) -> Col
 
 
 def utc_day(seconds: Column) -> Column:
-    """The UTC calendar day of an epoch-seconds value."""
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    """The UTC calendar day of an epoch-seconds value; NULL when it does not fit a TIMESTAMP."""
+    day = F.floor(seconds / F.lit(86400))
+    return F.date_from_unix_date(F.when(seconds.between(MIN_TS_SECONDS, MAX_TS_SECONDS), day).cast("int"))

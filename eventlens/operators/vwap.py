@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.windows import time_windows
 
-# Price times volume is summed as an exact decimal so that the result does
-# not depend on the order in which partial sums meet.
-NOTIONAL_TYPE = "decimal(30,8)"
-
 
 def vwap_aggs() -> list[Column]:
     """``vwap``, ``volume`` and ``trades`` of a group of trades.
@@ -18,10 +14,10 @@ def vwap_aggs() -> list[Column]:
     ``vwap = sum(price * volume) / sum(volume)``, NULL when the volumes sum
     to 0 (a window of zero-volume trades has no average price).
     """
-    notional = F.sum(F.col("price").cast(NOTIONAL_TYPE) * F.col("volume"))
+    notional = F.sum(F.col("price") * F.col("volume"))
     volume = F.sum(F.col("volume").cast("bigint"))
     return [
-        F.when(volume != 0, notional.cast("double") / volume.cast("double")).alias("vwap"),
+        F.when(volume != 0, notional / volume).alias("vwap"),
         volume.alias("volume"),
         F.count(F.lit(1)).alias("trades"),
     ]

@@ -11,15 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.sources.storage import materialize
-from eventlens.operators.running import (
-    Summary,
-    _merge_agg,
-    _summary_agg,
-    arrival_rank,
-    running_fold,
-    with_block_prefix,
-)
+from eventlens.operators.running import arrival_rank
 
 
 def _seconds(n: int) -> str:
@@ -54,55 +46,19 @@ def time_windows(
     )
 
 
-def session_windows(
-    df: DataFrame,
-    keys: list[str],
-    time_col: str,
-    gap_s: int,
-    summaries: dict[str, Summary],
-    width_us: int | None = None,
-) -> DataFrame:
+def session_windows(df: DataFrame, keys: list[str], time_col: str, gap_s: int, aggs: list[Column]) -> DataFrame:
     """Sessions per key: consecutive rows in time order whose times differ by
     at most ``gap_s`` share a session, so rows exactly one gap apart merge
     and equal times always share a session.
 
-    Returns ``keys``, ``session_start`` (first time), ``session_end`` (last
-    time plus the gap) and one column per mergeable summary (``sum``,
-    ``count``, ``min``, ``max``).
-
-    Spark's ``session_window`` splits rows exactly one gap apart, so
-    sessions are built from the gaps between consecutive distinct times.
-    Rows are first pre-aggregated per (key, time); the distinct times are
-    then ordered with the hot-key-safe block prefix, and session starts are
-    carried forward with a running maximum.
+    Rows whose time is NULL are in no session.  Returns ``keys``,
+    ``session_start`` (first time), ``session_end`` (last time plus the gap)
+    and the aggregates.
     """
-    order_key = F.struct(F.col(time_col))
-    per_time = (
-        df.where(F.col(time_col).isNotNull())
-        .groupBy(*keys, time_col)
-        .agg(*[_summary_agg(s.kind, s.expr, order_key).alias(n) for n, s in summaries.items()])
-        .withColumn("_us", F.unix_micros(time_col))
-    )
-    gap_us = int(gap_s) * 1_000_000
-    per_time = materialize(per_time, "session-times")
-    rows, in_block = with_block_prefix(
-        per_time, keys, ["_us"], {"last_us": Summary("max", F.col("_us"))}, width=width_us
-    )
-    del in_block
-    ordered = Window.partitionBy(*keys, "_block").orderBy("_us")
-    prev = F.coalesce(F.lag("_us").over(ordered), F.col("p_last_us"))
-    with_start = rows.withColumn(
-        "_start_us", F.when(prev.isNull() | (F.col("_us") - prev > gap_us), F.col("_us"))
-    ).drop("_block", "p_last_us")
-    with_start = materialize(with_start, "session-starts")
-    sessions = running_fold(
-        with_start, keys, ["_us"], {"_session_us": Summary("max", F.col("_start_us"))}, width=width_us
-    )
-    return sessions.groupBy(*keys, "_session_us").agg(
-        F.min(time_col).alias("session_start"),
-        (F.max(time_col) + F.expr(f"INTERVAL {int(gap_s)} SECONDS")).alias("session_end"),
-        *[_merge_agg(s.kind, F.col(n), F.col("_us")).alias(n) for n, s in summaries.items()],
-    ).drop("_session_us")
+    window = F.session_window(time_col, _seconds(gap_s)).alias("_w")
+    grouped = df.where(F.col(time_col).isNotNull()).groupBy(*keys, window).agg(*aggs)
+    rest = [c for c in grouped.columns if c not in (*keys, "_w")]
+    return grouped.select(*keys, F.col("_w.start").alias("session_start"), F.col("_w.end").alias("session_end"), *rest)
 
 
 def count_windows(

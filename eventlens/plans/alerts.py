@@ -14,7 +14,7 @@ from eventlens.plans.sensors import READINGS_CTE, readings_table, seq_width
 from eventlens.sources.feeds import split_threshold_feed, threshold_changes
 from eventlens.sources.tables import read_table
 from eventlens.functions.time import utc_day
-from eventlens.sources.storage import materialize
+from eventlens.sources.storage import checkpointed
 
 THRESHOLDS_CTE = r""",
 changes AS (
@@ -185,7 +185,7 @@ def alert_summary(
     jumped = prev.withColumn(
         "_jump", F.abs(F.col("vc").cast("bigint") - F.coalesce(F.col("_prev"), F.lit(0)).cast("bigint")) > jump_limit
     ).drop("_prev")
-    jumped = materialize(jumped, "jump-flags")
+    jumped = checkpointed(jumped)
     with_thr = as_of_value(jumped, "ts", changes, "changed", "change_id", "threshold", "_thr", width_s)
     flagged = with_thr.withColumn("_over", F.col("vc") > F.coalesce(F.col("_thr"), F.lit(0)))
     return flagged.groupBy("id", utc_day(F.col("ts")).alias("day")).agg(

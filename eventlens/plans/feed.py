@@ -3,10 +3,13 @@ partitioning, per-task mapping and line numbering."""
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.partitioning import add_one, key_by, partition_map, rebalance
+from eventlens.operators.partitioning import add_one, key_by, partition_map, random_rebalance, rebalance
 from eventlens.operators.running import Summary, running_fold
 from eventlens.plans.blocks import id_width
 from eventlens.plans.sensors import READINGS_CTE, load_readings
@@ -29,22 +32,44 @@ CONNECT_MAP_SQL = _with(
 )
 
 
-def key_by_sensor(spark: SparkSession, base_dir: str, partitions: int = 8) -> DataFrame:
+def _session_partitions(spark: SparkSession) -> int:
+    """The number of shuffle partitions that the session is set to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def key_by_sensor(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
     """Every reading, hash-partitioned so each sensor's readings share a partition."""
     readings = load_readings(spark, base_dir).select("seq", "id", "ts", "vc")
-    return key_by(readings, "id", partitions)
+    return key_by(readings, "id", partitions or _session_partitions(spark))
 
 
-def rebalance_lines(spark: SparkSession, base_dir: str, partitions: int = 8) -> DataFrame:
+def rebalance_lines(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
     """Every feed line, spread round-robin over ``partitions`` partitions."""
     lines = read_table(spark, base_dir, "sensor_lines").select("line_id", "line")
-    return rebalance(lines, "line_id", partitions, id_width(spark, base_dir, "sensor_lines"))
+    return rebalance(lines, "line_id", partitions or _session_partitions(spark), id_width(spark, base_dir, "sensor_lines"))
+
+
+def shuffle_lines(spark: SparkSession, base_dir: str, partitions: int | None = None, seed: int = 42) -> DataFrame:
+    """Every feed line with the partition that holds it, drawn at random but the same on every run."""
+    lines = read_table(spark, base_dir, "sensor_lines").select("line_id", "line")
+    return random_rebalance(lines, "line_id", partitions or _session_partitions(spark), seed)
+
+
+def task_opened(task: int) -> float:
+    """Log the start of a task and return its time."""
+    logging.getLogger(__name__).info("task %d opened", task)
+    return time.monotonic()
+
+
+def task_closed(task: int, opened: float) -> None:
+    """Log the end of a task and how long it took."""
+    logging.getLogger(__name__).info("task %d closed after %.1f s", task, time.monotonic() - opened)
 
 
 def rich_map_increment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each reading's level plus one, computed by a per-task map with setup and teardown."""
+    """Each reading's level plus one, computed by a per-task map that logs when a task opens and closes."""
     readings = load_readings(spark, base_dir).select("seq", "vc")
-    return partition_map(readings, add_one, "seq bigint, value bigint, task int")
+    return partition_map(readings, add_one, "seq bigint, value bigint, task int", task_opened, task_closed)
 
 
 def number_lines(

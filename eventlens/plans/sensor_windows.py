@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import utc_day
 from eventlens.operators.lateness import drop_late_for_windows, future_dated
-from eventlens.operators.running import Summary
 from eventlens.operators.windows import count_windows, session_windows, sliding_count_windows, time_windows
-from eventlens.plans.blocks import time_width_seconds
 from eventlens.plans.sensors import READINGS_CTE, load_readings, readings_table, seq_width
 
 
@@ -111,22 +110,15 @@ FROM spread GROUP BY id, ws
 )
 
 
-def sensor_sessions(readings: DataFrame, gap_s: int = 5, width_us: int | None = None) -> DataFrame:
-    """Per sensor, sessions of activity closed by a gap of more than ``gap_s``."""
-    return session_windows(
-        readings,
-        ["id"],
-        "et",
-        gap_s,
-        {"n": Summary("count", F.lit(1)), "vc_sum": Summary("sum", F.col("vc").cast("bigint"))},
-        width_us,
-    ).select("id", "session_start", "session_end", "n", "vc_sum")
+def sensor_sessions(readings: DataFrame, gap_s: int = 5) -> DataFrame:
+    """Sessions of each sensor with their number of readings and level sum."""
+    aggs = [F.count("*").alias("n"), F.sum(F.col("vc").cast("bigint")).alias("vc_sum")]
+    return session_windows(readings, ["id"], "et", gap_s, aggs)
 
 
 def session_windows_job(spark: SparkSession, base_dir: str, gap_s: int = 5) -> DataFrame:
     """Sessions per sensor that close after a 5-second gap in event time."""
-    width_us = time_width_seconds(spark, base_dir, "sensor_lines") * 1_000_000
-    return sensor_sessions(load_readings(spark, base_dir), gap_s, width_us)
+    return sensor_sessions(load_readings(spark, base_dir), gap_s)
 
 
 SESSION_WINDOWS_SQL = _with(
@@ -141,6 +133,30 @@ FROM k GROUP BY id, sid
 )
 
 
+def sensor_session_summary(spark: SparkSession, base_dir: str, gap_s: int = 5) -> DataFrame:
+    """Sessions per sensor and day and their mean length in seconds, to size inactivity thresholds.
+
+    A session counts for the day on which it starts.
+    """
+    length = F.unix_micros("session_end") - F.unix_micros("session_start")
+    return (
+        sensor_sessions(load_readings(spark, base_dir), gap_s)
+        .groupBy("id", utc_day(F.unix_seconds("session_start")).alias("day"))
+        .agg(F.count("*").alias("sessions"), (F.avg(length) / 1_000_000).alias("mean_length_s"))
+    )
+
+
+SENSOR_SESSION_SUMMARY_SQL = (
+    "WITH s AS ("
+    + SESSION_WINDOWS_SQL
+    + """)
+SELECT id, CAST(DATE '1970-01-01' + CAST(floor(epoch_us(session_start) / 86400000000) AS INTEGER) AS DATE) AS day,
+  count(*) AS sessions, avg(epoch_us(session_end) - epoch_us(session_start)) / 1000000 AS mean_length_s
+FROM s GROUP BY ALL
+"""
+)
+
+
 def count_windows_job(spark: SparkSession, base_dir: str, size: int = 5) -> DataFrame:
     """Per sensor, one result per five readings in arrival order; no partial tail."""
     return count_windows(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.running import Summary, running_fold
 from eventlens.plans.blocks import id_width
 from eventlens.sources.feeds import sensor_readings, split_sensor_feed
-from eventlens.sources.storage import materialize
+from eventlens.sources.storage import checkpointed, new_work_dir
 from eventlens.sources.tables import read_table
 
 # Valid readings in DuckDB terms, for the reference SQL below.
@@ -62,7 +62,7 @@ def readings_table(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = (
     them for block summaries and for the rows) use this typed table, so the
     raw lines are scanned and parsed once instead of once per branch.
     """
-    return materialize(load_readings(spark, base_dir, keep), "readings")
+    return checkpointed(load_readings(spark, base_dir, keep))
 
 
 # -- ingest -----------------------------------------------------------------
@@ -74,10 +74,21 @@ def ingest_sensor_lines(lines: DataFrame, strict: bool = False):
     return good.select("line_id", "id", "ts", "vc", "et"), rejects
 
 
-def sensor_line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One typed reading per valid sensor line."""
+def sensor_line_ingest(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Write one typed reading per valid sensor line to ``out_dir/readings`` and return that table.
+
+    Malformed lines go to ``out_dir/rejects``; with ``strict`` the first one
+    fails the job.  Without ``out_dir`` a new work folder is used.
+    """
+    out_dir = out_dir or new_work_dir(spark, "sensor-ingest")
     lines = read_table(spark, base_dir, "sensor_lines").select("line_id", "line")
-    return ingest_sensor_lines(lines)[0]
+    readings, rejects = ingest_sensor_lines(lines, strict=strict)
+    readings.write.parquet(f"{out_dir}/readings")
+    if not strict:
+        rejects.write.parquet(f"{out_dir}/rejects")
+    return spark.read.schema(readings.schema).parquet(f"{out_dir}/readings")
 
 
 SENSOR_LINE_INGEST_SQL = _with("SELECT line_id, id, ts, vc, et FROM readings")
@@ -113,14 +124,16 @@ def even_odd(readings: DataFrame) -> DataFrame:
     return readings.withColumn("branch", F.when(F.col("vc") % 2 == 0, "even").otherwise("odd"))
 
 
-def write_branches(tagged: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
-    """Write each branch to its own folder (``branch=even``, ``branch=odd``)."""
-    tagged.write.mode(mode).partitionBy("branch").parquet(out_dir)
+def write_split(tagged: DataFrame, column: str, out_dir: str) -> DataFrame:
+    """Write the rows of each value of ``column`` to a folder of their own and return what was written."""
+    tagged.write.partitionBy(column).parquet(out_dir)
+    return tagged.sparkSession.read.schema(tagged.schema).parquet(out_dir).select(*tagged.columns)
 
 
-def even_odd_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every reading with the branch it goes to."""
-    return even_odd(load_readings(spark, base_dir)).select("seq", "vc", "branch")
+def even_odd_split(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write even and odd readings to ``branch=even`` and ``branch=odd`` and return both with their branch."""
+    tagged = even_odd(load_readings(spark, base_dir)).select("seq", "vc", "branch")
+    return write_split(tagged, "branch", out_dir or new_work_dir(spark, "even-odd"))
 
 
 EVEN_ODD_SPLIT_SQL = _with(
@@ -136,14 +149,10 @@ def route(readings: DataFrame, targets: tuple[str, ...] = ("s1", "s2"), default:
     return readings.withColumn("route", expr)
 
 
-def write_routes(routed: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
-    """Write each route to its own folder (``route=s1``, ``route=s2``, ``route=main``)."""
-    routed.write.mode(mode).partitionBy("route").parquet(out_dir)
-
-
-def sensor_side_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every reading with its route: ``s1``, ``s2`` or ``main``."""
-    return route(load_readings(spark, base_dir)).select("seq", "route", "id", "ts", "vc")
+def sensor_side_outputs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write readings to ``route=s1``, ``route=s2`` or ``route=main`` and return all with their route."""
+    routed = route(load_readings(spark, base_dir)).select("seq", "route", "id", "ts", "vc")
+    return write_split(routed, "route", out_dir or new_work_dir(spark, "side-outputs"))
 
 
 SENSOR_SIDE_OUTPUTS_SQL = _with(
@@ -434,13 +443,16 @@ SENSOR_HISTOGRAM_SNAPSHOTS_SQL = _with(
 )
 
 
-def write_sensor_ingest(
-    spark: SparkSession, base_dir: str, out_dir: str, strict: bool = False, mode: str = "errorifexists"
-) -> None:
-    """Write typed readings to ``out_dir/readings`` and malformed lines to
-    ``out_dir/rejects``; with ``strict`` the job fails on the first malformed line."""
-    lines = read_table(spark, base_dir, "sensor_lines").select("line_id", "line")
-    readings, rejects = ingest_sensor_lines(lines, strict=strict)
-    readings.write.mode(mode).parquet(f"{out_dir}/readings")
-    if not strict:
-        rejects.write.mode(mode).parquet(f"{out_dir}/rejects")
+def sensor_redelivery_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct reading once, at its first delivery, with its number of deliveries."""
+    return (
+        load_readings(spark, base_dir)
+        .groupBy("id", "ts", "vc")
+        .agg(F.min("seq").alias("line_id"), F.count("*").alias("deliveries"))
+        .select("line_id", "id", "ts", "vc", "deliveries")
+    )
+
+
+SENSOR_REDELIVERY_CLEANUP_SQL = _with(
+    "SELECT min(seq) AS line_id, id, ts, vc, count(*) AS deliveries FROM readings GROUP BY id, ts, vc"
+)

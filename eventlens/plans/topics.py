@@ -120,10 +120,18 @@ def ingest_topic(records: DataFrame):
     return decode_sensor_records(records)
 
 
-def topic_sensor_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed readings from the sensor feed's topic records, read from the earliest offsets."""
+def topic_sensor_ingest(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Typed readings from the sensor feed's topic records, read from the earliest offsets.
+
+    The records are streamed into ``work_dir/readings`` and, if malformed,
+    ``work_dir/rejects``.  Another run with the same ``work_dir`` resumes.
+    """
+    work_dir = work_dir or new_work_dir(spark, "topic-ingest")
     lines = read_table(spark, base_dir, "sensor_lines").select("feed_partition", "feed_offset", "arrived", "line")
-    return ingest_topic(feed_as_records(lines))[0]
+    records = feed_as_records(lines)
+    records.write.mode("ignore").parquet(f"{work_dir}/topic")
+    stream = spark.readStream.schema(records.schema).parquet(f"{work_dir}/topic")
+    return topic_ingest_stream(spark, stream, work_dir)["readings"]
 
 
 def topic_ingest_stream(

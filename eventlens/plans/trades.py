@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.vwap import vwap
 from eventlens.sources.feeds import split_trade_feed
+from eventlens.sources.storage import checkpointed, new_work_dir
 from eventlens.sources.tables import read_table
 
 # Valid trades in DuckDB terms, for the reference SQL below: at least five
@@ -33,7 +34,7 @@ checked AS (
 ),
 trades AS (
   SELECT line_id, f[1] AS stock_code, f[2] AS trade_date, f[3] AS trade_time,
-    CAST(f[4] AS DOUBLE) AS price, CAST(f[4] AS DECIMAL(30, 8)) AS price_dec,
+    CAST(f[4] AS DOUBLE) AS price,
     CAST(f[5] AS INTEGER) AS volume,
     CAST(substr(f[3], 1, 2) AS BIGINT) * 3600 + CAST(substr(f[3], 3, 2) AS BIGINT) * 60
       + CAST(substr(f[3], 5, 2) AS BIGINT) AS day_s,
@@ -67,9 +68,20 @@ def ingest_trades(lines: DataFrame, strict: bool = False):
     return typed, rejects
 
 
-def trade_line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed trade table from raw tick lines; malformed lines are left out."""
-    return ingest_trades(_lines(spark, base_dir))[0]
+def trade_line_ingest(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Write one typed trade per valid tick line to ``out_dir/trades`` and return that table.
+
+    Malformed lines go to ``out_dir/rejects``; with ``strict`` the first one
+    fails the job.  Without ``out_dir`` a new work folder is used.
+    """
+    out_dir = out_dir or new_work_dir(spark, "trade-ingest")
+    typed, rejects = ingest_trades(_lines(spark, base_dir), strict=strict)
+    typed.write.parquet(f"{out_dir}/trades")
+    if not strict:
+        rejects.write.parquet(f"{out_dir}/rejects")
+    return spark.read.schema(typed.schema).parquet(f"{out_dir}/trades")
 
 
 TRADE_LINE_INGEST_SQL = (
@@ -94,9 +106,16 @@ def file_vwap(lines: DataFrame, size_s: int = 60):
     return result, rejects
 
 
-def trade_file_vwap(spark: SparkSession, base_dir: str) -> DataFrame:
-    """VWAP per stock and 60-second window of time of day over all valid trades."""
-    return file_vwap(_lines(spark, base_dir))[0]
+def trade_file_vwap(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """VWAP per stock and 60-second window of time of day over all valid trades.
+
+    The result is also written as text lines to ``out_dir/vwap`` and malformed
+    lines to ``out_dir/rejects``.  Without ``out_dir`` a new work folder is used.
+    """
+    result, rejects = file_vwap(_lines(spark, base_dir))
+    result = checkpointed(result)
+    write_file_vwap(result, rejects, out_dir or new_work_dir(spark, "file-vwap"))
+    return result
 
 
 def write_file_vwap(result: DataFrame, rejects: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
@@ -109,7 +128,7 @@ def write_file_vwap(result: DataFrame, rejects: DataFrame, out_dir: str, mode: s
 
 VWAP_SELECT = """
   CASE WHEN sum(CAST(volume AS BIGINT)) <> 0
-    THEN CAST(sum(price_dec * volume) AS DOUBLE) / CAST(sum(CAST(volume AS BIGINT)) AS DOUBLE) END AS vwap
+    THEN sum(price * volume) / CAST(sum(CAST(volume AS BIGINT)) AS DOUBLE) END AS vwap
 """
 
 TRADE_FILE_VWAP_SQL = (
@@ -217,10 +236,8 @@ def trade_stream_vwap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-minute VWAP with dated time, dropping trades whose window closed."""
     from eventlens.plans.blocks import id_width
 
-    from eventlens.sources.storage import materialize
-
     # The lateness fold reads the trades twice; parse them once into a table.
-    trades_df = materialize(dated_trades(_lines(spark, base_dir)), "dated-trades")
+    trades_df = checkpointed(dated_trades(_lines(spark, base_dir)))
     return in_order_vwap_of(trades_df, width=id_width(spark, base_dir, "trade_lines"))
 
 
@@ -317,14 +334,3 @@ def trade_text_files_vwap(
         f"{out_dir}/rejects"
     )
     return spark.read.text(f"{out_dir}/vwap")
-
-
-def write_trade_ingest(
-    spark: SparkSession, base_dir: str, out_dir: str, strict: bool = False, mode: str = "errorifexists"
-) -> None:
-    """Write typed trades to ``out_dir/trades`` and malformed lines to
-    ``out_dir/rejects``; with ``strict`` the job fails on the first malformed line."""
-    typed, rejects = ingest_trades(_lines(spark, base_dir), strict=strict)
-    typed.write.mode(mode).parquet(f"{out_dir}/trades")
-    if not strict:
-        rejects.write.mode(mode).parquet(f"{out_dir}/rejects")

@@ -39,22 +39,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "eventlens", f"{name}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as a Parquet table on the shared checkpoint storage
-    and read it back.
-
-    Used between chained stages whose later plan reads the same input in
-    several branches: without it every branch would recompute the whole
-    lineage.  The written table also survives the loss of executors.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint on shared storage.
 
+    Used where a later plan reads the same input in several branches, which
+    would otherwise each recompute it.
     Every executor can read the checkpoint, so losing one costs no result.
     Spark removes it once the returned DataFrame is no longer referenced if
     ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.lateness import drop_late_for_windows, future_dated
 from eventlens.operators.running import Summary, fold_state
-from eventlens.operators.vwap import NOTIONAL_TYPE
 from eventlens.operators.windows import time_windows
 from eventlens.sources.feeds import split_sensor_feed, split_threshold_feed, split_trade_feed, threshold_changes
 from eventlens.streaming.runner import read_output, run_incremental, stream_table, write_attempt
@@ -274,7 +273,7 @@ def trade_vwap_stream(
     aggs = (
         ["stock_code"],
         [
-            F.sum(F.col("price").cast(NOTIONAL_TYPE) * F.col("volume")).alias("notional"),
+            F.sum(F.col("price") * F.col("volume")).alias("notional"),
             F.sum(F.col("volume").cast("bigint")).alias("volume"),
             F.count(F.lit(1)).alias("trades"),
         ],
@@ -287,12 +286,12 @@ def trade_vwap_stream(
         spark,
         work_dir,
         "partial",
-        "stock_code string, window_start timestamp, window_end timestamp, notional decimal(38,6), "
+        "stock_code string, window_start timestamp, window_end timestamp, notional double, "
         "volume bigint, trades bigint",
     )
     notional, volume = F.sum("notional"), F.sum("volume")
     windows = partial.groupBy("stock_code", "window_start", "window_end").agg(
-        F.when(volume != 0, notional.cast("double") / volume.cast("double")).alias("vwap"),
+        F.when(volume != 0, notional / volume).alias("vwap"),
         F.sum("trades").cast("bigint").alias("trades"),
     )
     return {"windows": windows, "rejects": read_output(spark, work_dir, "rejects", REJECTS_SCHEMA)}

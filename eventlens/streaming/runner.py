@@ -87,8 +87,16 @@ def stream_table(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read the Parquet files of ``folder`` matching ``glob`` as a stream, in
-    arrival (modification time) order."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    arrival (modification time) order.
+
+    ``glob`` may also be the name of a table stored as a folder of part files.
+    """
+    table, fs = _fs(spark, f"{folder.rstrip('/')}/{glob}")
+    reader = spark.readStream.schema(schema)
+    if fs.exists(table) and fs.getFileStatus(table).isDirectory():
+        folder = table.toString()
+    else:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -115,19 +123,15 @@ def run_incremental(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         prev = latest_state(spark, state_dir, batch_id)
-        batch = batch.persist()
-        try:
-            outputs, state = step(batch, prev, batch_id)
-            written = {}
-            for name in output_names:
-                path = write_attempt(outputs[name], os.path.join(work_dir, name), batch_id)
-                written[name] = spark.read.parquet(path)
-            if callable(state):
-                state = state(written)
-            if state is not None:
-                write_attempt(state, state_dir, batch_id)
-        finally:
-            batch.unpersist()
+        outputs, state = step(batch, prev, batch_id)
+        written = {}
+        for name in output_names:
+            path = write_attempt(outputs[name], os.path.join(work_dir, name), batch_id)
+            written[name] = spark.read.parquet(path)
+        if callable(state):
+            state = state(written)
+        if state is not None:
+            write_attempt(state, state_dir, batch_id)
 
     writer = source.writeStream.foreachBatch(on_batch).option(
         "checkpointLocation", os.path.join(work_dir, "checkpoint")
@@ -148,13 +152,3 @@ def read_output(spark: SparkSession, work_dir: str, name: str, schema: T.StructT
         return spark.createDataFrame([], schema)
     cols = [f.name for f in schema.fields]
     return spark.read.parquet(*[done[b] for b in sorted(done)]).select(*cols)
-
-
-def read_last_output(spark: SparkSession, work_dir: str, name: str, schema: T.StructType | str) -> DataFrame:
-    """The output ``name`` of the last completed batch only."""
-    if isinstance(schema, str):
-        schema = spark.createDataFrame([], schema).schema
-    done = completed_batches(spark, os.path.join(work_dir, name))
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(done[max(done)]).select(*[f.name for f in schema.fields])

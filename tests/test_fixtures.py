@@ -274,7 +274,7 @@ def test_jobs_over_text_files_match_table_jobs(spark, sf_dir, tmp_path):
 
     text_lines = spark.read.parquet(os.path.join(sf_dir, "text_lines.parquet"))
     write_text_files(text_lines, "file", "line_id", "line", str(tmp_path / "notes"))
-    text.write_word_counts(str(tmp_path / "notes"), str(tmp_path / "counts"), spark)
+    text.count_text_files(spark, str(tmp_path / "notes"), str(tmp_path / "counts"))
     counts = {r.word: r["count"] for r in spark.read.parquet(str(tmp_path / "counts")).collect()}
     assert counts == {r.word: r["count"] for r in text.batch_word_count(spark, sf_dir).collect()}
     assert read_text_lines(spark, str(tmp_path / "notes")).count() == text_lines.count()

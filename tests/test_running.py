@@ -149,7 +149,7 @@ def test_sessions_and_inactivity_equal_python(spark, width_us):
         for i, t in enumerate(times):
             if i + 1 == len(times) or times[i + 1] > t + 5:
                 expect_alerts.add((id_, t + 5))
-    got = sensor_sessions(df, 5, width_us).select(
+    got = sensor_sessions(df, 5).select(
         "id", F.unix_seconds("session_start").alias("a"), F.unix_seconds("session_end").alias("b"), "n"
     ).collect()
     assert {(r.id, r.a, r.b) for r in got} == expect_sessions

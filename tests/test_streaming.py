@@ -147,15 +147,15 @@ def test_topic_publishing_resumes_at_least_once(spark, small_dir, scratch_dir):
 
 
 def test_ingest_writers_account_for_every_line(spark, small_dir, scratch_dir):
-    sensors.write_sensor_ingest(spark, small_dir, os.path.join(scratch_dir, "s"))
-    trades.write_trade_ingest(spark, small_dir, os.path.join(scratch_dir, "t"))
+    sensors.sensor_line_ingest(spark, small_dir, os.path.join(scratch_dir, "s"))
+    trades.trade_line_ingest(spark, small_dir, os.path.join(scratch_dir, "t"))
     for sub, good, table in (("s", "readings", "sensor_lines"), ("t", "trades", "trade_lines")):
         n_good = spark.read.parquet(os.path.join(scratch_dir, sub, good)).count()
         n_bad = spark.read.parquet(os.path.join(scratch_dir, sub, "rejects")).count()
         assert n_good + n_bad == spark.read.parquet(os.path.join(small_dir, f"{table}.parquet")).count()
         assert n_bad > 0
     with pytest.raises(Exception):
-        sensors.write_sensor_ingest(spark, small_dir, os.path.join(scratch_dir, "strict"), strict=True)
+        sensors.sensor_line_ingest(spark, small_dir, os.path.join(scratch_dir, "strict"), strict=True)
 
 
 def test_topic_ingest_stream_resumes(spark, small_dir, scratch_dir):

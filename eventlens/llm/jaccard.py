@@ -12,7 +12,8 @@ shingle is a cell of its own and similar sets always share one.  Sets only
 meet if their sizes allow the similarity.
 
 Equal sets are joined once, as one set.  Candidate pairs are verified on the
-complete shingle sets, so no dissimilar documents are ever linked.
+complete shingle sets, so no dissimilar documents are ever linked.  A sketch of
+a few bytes rules out most other candidates before.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
@@ -37,29 +38,42 @@ GROUPS, CELLS = 10, 3
 SPREAD = 4
 #: Signatures shared by more sets than this link their members through leaders.
 LIGHT = 12
-LEADERS = 16
+LEADERS = 8
+#: Cells of the bit sketch, and the most bits in which sketches of similar sets differ.
+#: At a similarity of 0.75 they differ in 64 bits with a deviation of 7.
+SKETCH = 512
+FAR = 102
 #: Most rows of ids that are broadcast; larger tables are joined by shuffle.
 BROADCAST_ROWS = 500_000
 
 _EDGES = np.array([(k << 64) // (GROUPS * CELLS) for k in range(GROUPS * CELLS)], np.uint64)
+_SKETCH_EDGES = np.array([(k << 64) // SKETCH for k in range(SKETCH)], np.uint64)
 _STEPS = np.arange(1, SPREAD + 1, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
 _FIRST = np.array([g * CELLS + i for g in range(GROUPS) for i in (0, 0, 1)])
 _SECOND = np.array([g * CELLS + i for g in range(GROUPS) for i in (1, 2, 2)])
 
 
-def signatures(members: np.ndarray) -> np.ndarray:
-    """Signatures of a set given as its sorted distinct hashes."""
+def _lowest(hashes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest of the sorted ``hashes`` in each cell, and whether the cell has any."""
+    at = np.searchsorted(hashes, edges)
+    return hashes[np.minimum(at, len(hashes) - 1)], at < np.append(at[1:], len(hashes))
+
+
+def signatures(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures and bit sketch of a set given as its sorted distinct hashes.
+
+    The sketch has one bit of the smallest hash in each of ``SKETCH`` cells.
+    """
     found = []
+    hashes = np.sort(mix(members + _STEPS).ravel())
     if 100 * SMALL >= PERCENT * len(members):
         found.append(mix(members + np.uint64(1)))
     if len(members) > SMALL:
-        hashes = np.sort(mix(members + _STEPS).ravel())
-        at = np.searchsorted(hashes, _EDGES)
-        filled = at < np.append(at[1:], len(hashes))
-        lowest = hashes[np.minimum(at, len(hashes) - 1)]
+        lowest, filled = _lowest(hashes, _EDGES)
         both = filled[_FIRST] & filled[_SECOND]
         found.append(mix(mix(lowest[_FIRST]) + lowest[_SECOND])[both])
-    return np.concatenate(found)
+    lowest, filled = _lowest(hashes, _SKETCH_EDGES)
+    return np.concatenate(found), np.packbits((lowest & np.uint64(1)).astype(bool) & filled).view(np.int64)
 
 
 def set_id(members: np.ndarray) -> int:
@@ -69,15 +83,18 @@ def set_id(members: np.ndarray) -> int:
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, ids, signed = [], [], []
+        sizes, ids, signed, sketches = [], [], [], []
+        nothing = np.empty(0, np.int64)
         for members in shingle_sets(batch.column("text").to_pylist()):
             sizes.append(len(members))
             ids.append(set_id(members))
-            signed.append(signatures(members).astype(np.int64) if len(members) else np.empty(0, np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(signed, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "set_id", "signatures"],
-        )
+            own, sketch = signatures(members) if len(members) else (nothing, nothing)
+            signed.append(own.astype(np.int64))
+            sketches.append(sketch)
+        longs = [pa.array(x, pa.int64()) for x in (sizes, ids)]
+        lists = [pa.array(x, pa.list_(pa.int64())) for x in (signed, sketches)]
+        names = ["doc_id", "n_shingles", "set_id", "signatures", "sketch"]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *longs, *lists], names)
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,30 +111,31 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _possible(a: str, b: str):
-    """Whether two sets of sizes ``a`` and ``b`` can reach the similarity."""
-    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
+def _possible(a: Column, b: Column) -> Column:
+    """Whether two sets can reach the similarity, by their sizes and sketches."""
+    apart = sum(F.bit_count(a["sketch"][k].bitwiseXOR(b["sketch"][k])) for k in range(SKETCH // 64))
+    return (100 * F.least(a["size"], b["size"]) >= PERCENT * F.greatest(a["size"], b["size"])) & (apart <= FAR)
 
 
 def _leader_pairs(crowded: DataFrame, turn: int) -> DataFrame:
     """Each member of a crowded signature with ``LEADERS`` of the signature's sets, other ones at every ``turn``."""
-    rank = lambda k: F.struct(F.xxhash64("set_id", F.lit(turn * LEADERS + k)).alias("rank"), "set_id", "size")
+    rank = lambda k: F.struct(F.xxhash64("set.set_id", F.lit(turn * LEADERS + k)).alias("rank"), "set")
     leaders = crowded.groupBy("signature").agg(F.array_distinct(F.array(*[F.min(rank(k)) for k in range(LEADERS)])).alias("l"))
     return (
         crowded.join(leaders, "signature")
-        .select("set_id", "size", F.explode("l").alias("leader"))
-        .where((F.col("set_id") != F.col("leader.set_id")) & _possible("size", "leader.size"))
-        .select(F.greatest("set_id", "leader.set_id").alias("a"), F.least("set_id", "leader.set_id").alias("b"))
+        .select(F.col("set").alias("x"), F.explode("l.set").alias("y"))
+        .where((F.col("x.set_id") != F.col("y.set_id")) & _possible(F.col("x"), F.col("y")))
+        .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b"))
     )
 
 
 def _light_pairs(sparse: DataFrame) -> DataFrame:
     """All pairs of sets that share a signature of at most ``LIGHT`` sets."""
-    both = sparse.groupBy("signature").agg(F.collect_list(F.struct("set_id", "size")).alias("sets"))
+    both = sparse.groupBy("signature").agg(F.collect_list("set").alias("sets"))
     return (
         both.select("sets", F.explode("sets").alias("x"))
         .select("x", F.explode("sets").alias("y"))
-        .where((F.col("x.set_id") > F.col("y.set_id")) & _possible("x.size", "y.size"))
+        .where((F.col("x.set_id") > F.col("y.set_id")) & _possible(F.col("x"), F.col("y")))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
     )
 
@@ -149,22 +167,19 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
     described = checkpointed(
-        texts.mapInArrow(_described, f"doc_id {kind}, n_shingles long, set_id long, signatures array<long>")
+        texts.mapInArrow(_described, f"doc_id {kind}, n_shingles long, set_id long, signatures array<long>, sketch array<long>")
     )
     filled = described.where("n_shingles > 0")
-    sets = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    signed = (
-        filled.select("set_id", F.col("n_shingles").alias("size"), F.explode("signatures").alias("signature"))
-        .groupBy("signature", "set_id")
-        .agg(F.first("size").alias("size"))
-    )
+    sets = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    signed = filled.select("set_id", F.explode("signatures").alias("signature")).distinct()
     shared = signed.groupBy("signature").agg(F.count("*").alias("sharing")).where("sharing > 1")
-    shared = checkpointed(signed.join(shared, "signature"))
+    described_set = F.struct("set_id", "size", "sketch").alias("set")
+    shared = checkpointed(signed.join(shared, "signature").join(sets, "set_id").select("signature", "sharing", described_set))
     crowded = shared.where(F.col("sharing") > LIGHT)
     pairs = _light_pairs(shared.where(F.col("sharing") <= LIGHT)).union(_leader_pairs(crowded, 0))
     pairs = checkpointed(pairs.groupBy("a", "b").agg(F.count("*").alias("common")))
 
-    wanted = shared.select("set_id").distinct().join(sets, "set_id").select(F.col("doc_id").alias("wanted")).distinct()
+    wanted = shared.select("set.set_id").distinct().join(sets, "set_id").select(F.col("doc_id").alias("wanted")).distinct()
     members = checkpointed(
         texts.join(_sized(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
         .mapInArrow(_members, "set_id long, members array<long>")
@@ -196,7 +211,7 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     lowest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(lowest, "component").select("set_id", "component_id")
     return (
-        described.drop("signatures")
+        described.drop("signatures", "sketch")
         .join(named, "set_id", "left")
         .select(
             "doc_id",

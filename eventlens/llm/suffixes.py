@@ -33,7 +33,7 @@ from eventlens.sources.tables import read_table
 
 LENGTH = 50
 #: Length of the short strings whose smallest hash assigns a suffix.
-GRAM = 12
+GRAM = 20
 #: The bitmap has 2 ** SLOT_BITS bits, in ranges of 2 ** 16.
 SLOT_BITS = 28
 #: Suffixes that make up a batch of the index.

@@ -267,7 +267,12 @@ def test_jobs_over_text_files_match_table_jobs(spark, sf_dir, tmp_path):
     expected = trades.trade_file_vwap(spark, sf_dir).select(
         F.concat_ws(",", "stock_code", F.coalesce(F.col("vwap").cast("string"), F.lit("NULL"))).alias("value")
     )
-    assert Counter(r.value for r in written.collect()) == Counter(r.value for r in expected.collect())
+
+    def parsed(df):  # sums of doubles differ in the last digits with the order in which tasks finish
+        pairs = (r.value.split(",") for r in df.collect())
+        return Counter((code, vwap if vwap == "NULL" else f"{float(vwap):.9g}") for code, vwap in pairs)
+
+    assert parsed(written) == parsed(expected)
     rejects = spark.read.parquet(str(tmp_path / "out" / "rejects"))
     _, table_rejects = trades.file_vwap(trade_lines.select("line_id", "line"))
     assert rejects.count() == table_rejects.count()

@@ -34,9 +34,10 @@ def test_builtin_jobs_run_no_python(spark, small_dir, job):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
-@pytest.mark.parametrize("job", [sensors.running_sum, sensors.sensor_jump_alerts, alerts.late_row_audit])
-def test_sensor_scans_are_pruned(spark, small_dir, job):
-    plan = _plan(job(spark, small_dir))
-    for line in plan.splitlines():
-        if "FileScan parquet" in line and "sensor_lines" in line:
-            assert "gateway" not in line and "feed_offset" not in line, line
+@pytest.mark.parametrize("job", [sensors.running_sum, sensors.sensor_jump_alerts, sensors.sensor_id_projection])
+def test_sensor_scans_are_pruned(spark, small_dir, job, monkeypatch):
+    monkeypatch.setattr(sensors, "checkpointed", lambda df: df)  # show the scan behind the parsed feed
+    scans = [x for x in _plan(job(spark, small_dir)).splitlines() if "FileScan parquet" in x and "sensor_lines" in x]
+    assert scans
+    for scan in scans:
+        assert "gateway" not in scan and "feed_offset" not in scan, scan

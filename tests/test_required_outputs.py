@@ -126,3 +126,16 @@ def test_shuffled_lines_are_even_and_repeatable(spark, small_dir):
 
 def test_session_lengths(spark, small_dir):
     assert sensor_windows.sensor_session_summary(spark, small_dir).where("mean_length_s < 5").count() == 0
+
+
+def test_hot_join_keys_are_cut_by_their_pairs(spark):
+    from eventlens.operators.joins import PAIRS_PER_ROW, hot_keys, salted_equi_join
+
+    left = spark.range(300).select(F.col("id").alias("l"), F.when(F.col("id") < 250, "hot").otherwise("cold").alias("key"))
+    right = spark.range(400).select(F.col("id").alias("r"), F.when(F.col("id") < 380, "hot").otherwise("cold").alias("key"))
+    rows_per_task = 20
+    hot = {h.key: h for h in hot_keys(left, right, ["key"], rows_per_task).collect()}
+    cells = hot["hot"]._left_parts * hot["hot"]._right_parts
+    assert 250 * 380 / cells <= PAIRS_PER_ROW * rows_per_task
+    joined = salted_equi_join(left, right, "key", "l", "r", rows_per_task)
+    assert joined.count() == joined.distinct().count() == 250 * 380 + 50 * 20

@@ -35,7 +35,7 @@ LENGTH = 50
 #: Length of the short strings whose smallest hash assigns a suffix.
 GRAM = 20
 #: The bitmap has 2 ** SLOT_BITS bits, in ranges of 2 ** 16.
-SLOT_BITS = 28
+SLOT_BITS = 29
 #: Suffixes that make up a batch of the index.
 BATCH = 2_000_000
 
@@ -74,10 +74,15 @@ def _pieces(group: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return text[change], low[change], change - (ends - [len(x) for x in group])[text[change]], sizes
 
 
+def _slot(key: np.ndarray) -> np.ndarray:
+    """The bit of each key.  Keys are minima and lie close to 0, so they are scrambled again."""
+    return mix(key + np.uint64(1)) >> np.uint64(64 - SLOT_BITS)
+
+
 def _slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each range of slots, those that the pieces of the batch hit once and more than once."""
     for batch in batches:
-        found = [_pieces(group)[1] >> np.uint64(64 - SLOT_BITS) for _, group in chunks(batch["text"].tolist())]
+        found = [_slot(_pieces(group)[1]) for _, group in chunks(batch["text"].tolist())]
         slots, times = np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, np.uint64), np.empty(0))
         ranges = slots >> np.uint64(16)
         numbers, first = np.unique(ranges, return_index=True)
@@ -120,7 +125,7 @@ def _sender(bitmap: str):
             ids, rows = batch["doc_id"].to_numpy(), batch["row_id"].to_numpy()
             for first, group in chunks(batch["text"].tolist()):
                 text, key, start, size = _pieces(group)
-                slot = (key >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+                slot = _slot(key).astype(np.int64)
                 shared = np.flatnonzero(bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
                 text, start, size = text[shared], start[shared], size[shared]
                 yield pd.DataFrame(

@@ -11,7 +11,7 @@ from eventlens.operators.lateness import earlier_max, future_dated
 from eventlens.operators.running import Summary, running_fold
 from eventlens.plans.blocks import time_width_seconds
 from eventlens.plans.sensors import READINGS_CTE, readings_table, seq_width
-from eventlens.sources.feeds import split_threshold_feed, threshold_changes
+from eventlens.sources.feeds import threshold_changes
 from eventlens.sources.tables import read_table
 from eventlens.functions.time import utc_day
 from eventlens.sources.storage import checkpointed
@@ -90,11 +90,6 @@ _IN_FORCE = """
 SENSOR_THRESHOLD_ALERTS_SQL = _with(_IN_FORCE + "SELECT id, seq, vc, threshold FROM inforce WHERE vc > threshold")
 
 
-def threshold_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Malformed threshold control lines (``change_id, line``)."""
-    return split_threshold_feed(read_table(spark, base_dir, "threshold_lines"))[1]
-
-
 def late_audit(
     readings: DataFrame, delay_s: int = 3, horizon_s: int = 3600, width: int | None = None
 ) -> DataFrame:

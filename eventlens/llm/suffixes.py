@@ -98,11 +98,23 @@ def _slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def _bitmap(rows: pd.DataFrame) -> pd.DataFrame:
-    """The slots of one range that are hit more than once."""
-    hits = np.bincount(np.frombuffer(b"".join(rows["hit"]), np.uint16), minlength=1 << 16)
-    hits[np.frombuffer(b"".join(rows["again"]), np.uint16)] = 2
-    return pd.DataFrame({"number": rows["number"][:1], "bits": [np.packbits(hits > 1).tobytes()]})
+def _bitmaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The slots of each range that are hit more than once; the rows of a range come one after the other."""
+    number, hits = None, np.zeros(1 << 16, np.uint8)
+    finished = lambda: {"number": number, "bits": np.packbits(hits > 1).tobytes()}
+    for batch in batches:
+        done = []
+        for row in batch.itertuples(index=False):
+            if row.number != number:
+                if number is not None:
+                    done.append(finished())
+                number, hits = row.number, np.zeros(1 << 16, np.uint8)
+            slots = np.frombuffer(row.hit, np.uint16)
+            hits[slots] = np.minimum(hits[slots] + 1, 2)
+            hits[np.frombuffer(row.again, np.uint16)] = 2
+        yield pd.DataFrame(done, columns=["number", "bits"])
+    if number is not None:
+        yield pd.DataFrame([finished()])
 
 
 def _load_bitmap(path: str) -> np.ndarray:
@@ -242,7 +254,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id")
     bitmap = new_work_dir(spark, "repeated-slots")
     hits = docs.select("text").mapInPandas(_slots, "number long, hit binary, again binary")
-    hits.groupBy("number").applyInPandas(_bitmap, "number long, bits binary").write.parquet(bitmap)
+    together = hits.repartition("number").sortWithinPartitions("number")
+    together.mapInPandas(_bitmaps, "number long, bits binary").write.parquet(bitmap)
 
     pieces = rows.select(order, "text", "row_id").mapInPandas(
         _sender(bitmap), "key long, doc_id long, row_id long, start long, data binary"

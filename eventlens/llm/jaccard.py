@@ -105,7 +105,7 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([set_id(s) for s in sets], pa.int64()),
-                    pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([s.astype(np.int32) for s in sets], pa.list_(pa.int32())),  # half is enough within a pair
                 ],
                 ["set_id", "members"],
             )
@@ -182,7 +182,7 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     wanted = shared.select("set.set_id").distinct().join(sets, "set_id").select(F.col("doc_id").alias("wanted")).distinct()
     members = checkpointed(
         texts.join(_sized(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-        .mapInArrow(_members, "set_id long, members array<long>")
+        .mapInArrow(_members, "set_id long, members array<int>")
         .dropDuplicates(["set_id"])
     )
 
@@ -199,12 +199,14 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     links = checkpointed(verified(best))
     parts = connected_components(links)
     more = checkpointed(verified(_across(pairs, parts)))
-    turn = 0
+    turn, tried = 0, pairs.select("a", "b")
     while not more.isEmpty():
         links = links.union(more)
         parts = connected_components(links)
         turn += 1  # members of crowded signatures meet other leaders until that links nothing new
-        more = checkpointed(verified(_across(_leader_pairs(crowded, turn).distinct(), parts)))
+        fresh = checkpointed(_leader_pairs(crowded, turn).distinct().join(tried, ["a", "b"], "left_anti"))
+        more = checkpointed(verified(_across(fresh, parts)))
+        tried = tried.union(fresh)
 
     grouped = sets.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))

@@ -14,6 +14,10 @@ meet if their sizes allow the similarity.
 Equal sets are joined once, as one set.  Candidate pairs are verified on the
 complete shingle sets, so no dissimilar documents are ever linked.  A sketch of
 a few bytes rules out most other candidates before.
+
+Where many sets share a signature, a few leaders connect most of them.  All
+pairs of the signature that this leaves unconnected are then compared, block
+by block, so large groups lose no link.
 """
 
 from __future__ import annotations
@@ -36,9 +40,11 @@ SMALL = 32
 GROUPS, CELLS = 10, 3
 #: Hashes per shingle, so that sets just above ``SMALL`` still fill the cells.
 SPREAD = 4
-#: Signatures shared by more sets than this link their members through leaders.
+#: Signatures shared by more sets than this first link their members through leaders.
 LIGHT = 12
 LEADERS = 8
+#: Sets of a crowded signature that one task compares with as many others at a time.
+BLOCK = 1000
 #: Cells of the bit sketch, and the most bits in which sketches of similar sets differ.
 #: At a similarity of 0.75 they differ in 64 bits with a deviation of 7.
 SKETCH = 512
@@ -117,9 +123,9 @@ def _possible(a: Column, b: Column) -> Column:
     return (100 * F.least(a["size"], b["size"]) >= PERCENT * F.greatest(a["size"], b["size"])) & (apart <= FAR)
 
 
-def _leader_pairs(crowded: DataFrame, turn: int) -> DataFrame:
-    """Each member of a crowded signature with ``LEADERS`` of the signature's sets, other ones at every ``turn``."""
-    rank = lambda k: F.struct(F.xxhash64("set.set_id", F.lit(turn * LEADERS + k)).alias("rank"), "set")
+def _leader_pairs(crowded: DataFrame) -> DataFrame:
+    """Each member of a crowded signature with ``LEADERS`` of the signature's sets."""
+    rank = lambda k: F.struct(F.xxhash64("set.set_id", F.lit(k)).alias("rank"), "set")
     leaders = crowded.groupBy("signature").agg(F.array_distinct(F.array(*[F.min(rank(k)) for k in range(LEADERS)])).alias("l"))
     return (
         crowded.join(leaders, "signature")
@@ -129,6 +135,70 @@ def _leader_pairs(crowded: DataFrame, turn: int) -> DataFrame:
     )
 
 
+def _compared(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.RecordBatch]:
+    """The possible pairs between the blocks ``low`` and ``high`` whose sets are in different components.
+
+    With ``nearest``, only those of each set and its likeliest partner.
+    """
+    for batch in batches:
+        for row in range(batch.num_rows):
+            low, high = batch.column("low")[row].as_py(), batch.column("high")[row].as_py()
+            ids, sizes, sketches, parts, blocks = batch.column("sets").slice(row, 1).flatten().flatten()
+            ids, sizes, parts, blocks = (x.to_numpy() for x in (ids, sizes, parts, blocks))
+            sketches = sketches.flatten().to_numpy().reshape(len(ids), -1)
+            x, y = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+            apart = np.zeros((len(x), len(y)), np.uint16)
+            for word in sketches.view(np.uint64).T:
+                apart += np.bitwise_count(word[x][:, None] ^ word[y])
+            least, most = np.minimum(sizes[x][:, None], sizes[y]), np.maximum(sizes[x][:, None], sizes[y])
+            possible = (apart <= FAR) & (parts[x][:, None] != parts[y]) & (100 * least >= PERCENT * most)
+            if nearest and possible.any():
+                apart[~possible] = SKETCH + 1
+                kept = np.zeros_like(possible)
+                kept[np.arange(len(x)), apart.argmin(axis=1)] = True
+                kept[apart.argmin(axis=0), np.arange(len(y))] = True
+                possible &= kept
+            i, j = np.nonzero(possible)
+            one, other = ids[x[i]], ids[y[j]]
+            found = [np.maximum(one, other), np.minimum(one, other), apart[i, j].astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(f) for f in found], ["a", "b", "apart"])
+
+
+def _open_pairs(crowded: DataFrame, parts: DataFrame, nearest: bool) -> DataFrame:
+    """All possible pairs of sets that share a crowded signature and are not in one component yet.
+
+    With ``nearest``, only the pair of each set whose sketches differ least.
+    The members of a signature's largest component are only compared with the
+    others.
+    """
+    own = F.coalesce("component", "set.set_id").alias("part")
+    placed = crowded.join(parts, F.col("set.set_id") == F.col("node"), "left").select("signature", "set", own)
+    sizes = placed.groupBy("signature", "part").count().groupBy("signature")
+    sizes = sizes.agg(F.max(F.struct("count", "part")).alias("main"), F.sum("count").alias("all")).where("all > main.count")
+    blocks = lambda rows: F.ceil(rows / BLOCK)
+    hashed = F.xxhash64("set.set_id")
+    cells = (
+        placed.join(sizes, "signature")
+        .withColumn("others", blocks(F.col("all") - F.col("main.count")))
+        .withColumn("mains", blocks(F.col("main.count")))
+        .withColumn("is_main", F.col("part") == F.col("main.part"))
+        .withColumn("block", F.when(F.col("is_main"), F.col("others") + F.pmod(hashed, "mains")).otherwise(F.pmod(hashed, "others")))
+        .withColumn("with", F.explode(F.expr("sequence(0L, if(is_main, others, others + mains) - 1)")))
+        .select(
+            "signature",
+            F.least("block", "with").alias("low"),
+            F.greatest("block", "with").alias("high"),
+            F.struct("set.set_id", "set.size", "set.sketch", "part", "block").alias("set"),
+        )
+    )
+    cells = cells.groupBy("signature", "low", "high").agg(F.collect_list("set").alias("sets"))
+    found = cells.select("low", "high", "sets").mapInArrow(lambda b: _compared(b, nearest), "a long, b long, apart long")
+    if nearest:
+        ends = found.withColumn("x", F.explode(F.array("a", "b")))
+        found = ends.groupBy("x").agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.*")
+    return found.select("a", "b").distinct()
+
+
 def _light_pairs(sparse: DataFrame) -> DataFrame:
     """All pairs of sets that share a signature of at most ``LIGHT`` sets."""
     both = sparse.groupBy("signature").agg(F.collect_list("set").alias("sets"))
@@ -176,7 +246,7 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     described_set = F.struct("set_id", "size", "sketch").alias("set")
     shared = checkpointed(signed.join(shared, "signature").join(sets, "set_id").select("signature", "sharing", described_set))
     crowded = shared.where(F.col("sharing") > LIGHT)
-    pairs = _light_pairs(shared.where(F.col("sharing") <= LIGHT)).union(_leader_pairs(crowded, 0))
+    pairs = _light_pairs(shared.where(F.col("sharing") <= LIGHT)).union(_leader_pairs(crowded))
     pairs = checkpointed(pairs.groupBy("a", "b").agg(F.count("*").alias("common")))
 
     wanted = shared.select("set.set_id").distinct().join(sets, "set_id").select(F.col("doc_id").alias("wanted")).distinct()
@@ -199,14 +269,18 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     links = checkpointed(verified(best))
     parts = connected_components(links)
     more = checkpointed(verified(_across(pairs, parts)))
-    turn, tried = 0, pairs.select("a", "b")
-    while not more.isEmpty():
+    if not more.isEmpty():
         links = links.union(more)
         parts = connected_components(links)
-        turn += 1  # members of crowded signatures meet other leaders until that links nothing new
-        fresh = checkpointed(_leader_pairs(crowded, turn).distinct().join(tried, ["a", "b"], "left_anti"))
-        more = checkpointed(verified(_across(fresh, parts)))
+    # What leaders left apart in crowded signatures: again the likeliest partner of each set first, then every pair.
+    tried = pairs.select("a", "b")
+    for nearest in (True, False):
+        fresh = checkpointed(_open_pairs(crowded, parts, nearest).join(tried, ["a", "b"], "left_anti"))
+        more = checkpointed(verified(fresh))
         tried = tried.union(fresh)
+        if not more.isEmpty():
+            links = links.union(more)
+            parts = connected_components(links)
 
     grouped = sets.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = grouped.select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))

@@ -142,6 +142,19 @@ def test_jaccard_groups_match_all_pairs(spark, odd, nothing):
     assert jaccard.jaccard_groups(nothing).count() == 0
 
 
+def test_copies_that_resemble_only_their_original_are_grouped(spark):
+    # Invented: each copy is near the original, but no two copies are near each other.
+    rng = random.Random(3)
+    original = sentence(rng, 304).split()
+    texts = [original]
+    for copy in range(400):
+        texts.append(list(original))
+        for k in range(7):
+            texts[-1][rng.randrange(6 + 42 * k, 36 + 42 * k)] = f"edit{copy}x{k}"
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["component_id"] for r in jaccard.jaccard_groups(docs).collect()} == {0}
+
+
 def test_distinct_documents_keep_one_of_each_group(spark, odd):
     kept = jaccard.distinct_documents(spark, odd, "")
     assert kept.columns == odd.columns

@@ -4,7 +4,11 @@ Each source's documents are cut into blocks.  A source with weight ``w`` is
 owed one block every ``1 / w`` slots: its block ``j`` is released at slot
 ``floor(j / w)`` and due by ``ceil((j + 1) / w)``.  Filling each slot with the
 released block that is due first (Pfair scheduling) keeps every source less
-than one block away from its share at every point of the result.
+than one block away from its share of the slots at every point of the result.
+
+The slots are planned over the whole length of the mix and rounded up once for
+each source.  A source's slots therefore exceed its target by less than two
+blocks, and fall short by at most one block per source, however long the mix.
 
 Nothing is left out: the result is long enough for every document to appear,
 and sources that would run out earlier start another pass.
@@ -14,6 +18,8 @@ from __future__ import annotations
 
 import heapq
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,18 +61,15 @@ def interleave(
     weights: dict[str, float] | None = None,
     damping: float = 0.9,
     block_rows: int = 16,
-    period: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
     """Every row of ``docs`` with its ``pass`` from 0, ``block``, ``slot`` and ``position`` in the mix.
 
     ``weights`` gives the target share of each source; by default a source's
     share is its size to the power ``damping``, which lifts small sources.
-    Shares are rounded to whole slots of a ``period``, which grows with the
-    number of sources, and the schedule repeats every period.  Rows of a
-    source come in a random order that depends only on ``seed`` and the rows.
-    Ordering by ``position`` gives the mix; only the last block of a source
-    can leave positions unused.
+    Weights must be positive.  Rows of a source come in a random order that
+    depends only on ``seed`` and the rows.  Ordering by ``position`` gives the
+    mix; only the last two blocks of a source can leave positions unused.
 
     A null source counts as the empty string; sources without a weight get the
     smallest one.  Repeated rows are separate rows, and an empty table gives
@@ -82,29 +85,30 @@ def interleave(
     sizes = {r["source"]: r["count"] for r in rows.groupBy("source").count().collect()}  # one row per source
     given = weights or {s: n**damping for s, n in sizes.items()}
     targets = {s: given.get(s, min(given.values())) for s in sizes}
-    while period < 16 * len(sizes):
-        period *= 2
-    shares = slot_shares(targets, period) if sizes else {}
-    slots = pfair_slots(shares)
-    length = max((-(-n * period // shares[s]) for s, n in sizes.items()), default=0)
-    plan = [
-        {"source": s, "size": n, "wanted": max(n, length * shares[s] // period), "slots": slots[s]}
-        for s, n in sizes.items()
-    ]
-    plan_table = F.broadcast(  # one slot number per slot of the period
-        literal_table(spark, plan, "source:string,size:bigint,wanted:bigint,slots:array<int>")
+    if any(w <= 0 for w in targets.values()):
+        raise ValueError("weights must be positive")
+    whole = sum(targets.values())
+    length = max((n * whole / targets[s] for s, n in sizes.items()), default=0)  # rows until every document has appeared
+    plan = [{"source": s, "size": n, "wanted": max(n, int(length * targets[s] / whole))} for s, n in sizes.items()]
+    plan_table = F.broadcast(literal_table(spark, plan, "source:string,size:bigint,wanted:bigint"))  # one row per source
+    slots = pfair_slots(slot_shares(targets, int(length / block_rows) + 1 + len(sizes))) if sizes else {}
+    schedule = spark.createDataFrame(
+        pa.table(
+            {
+                "source": pa.array(np.repeat(np.array(list(slots), object), [len(x) for x in slots.values()]), pa.string()),
+                "block": pa.array([j for x in slots.values() for j in range(len(x))], pa.int64()),
+                "slot": pa.array([slot for x in slots.values() for slot in x], pa.int64()),
+            }
+        )
     )
     placed = ranked(rows, "source", "order", ["doc_id"], rows=max(sizes.values(), default=0)).join(plan_table, "source")
     again = F.expr("sequence(0L, (wanted - 1 - rank) div size)")
     place = F.col("rank") + F.col("pass") * F.col("size")
-    per_period = F.size("slots").cast("long")
     scheduled = (
         placed.withColumn("pass", F.explode(again))
         .withColumn("place", place)
         .withColumn("block", F.expr(f"place div {block_rows}"))
-        .withColumn(
-            "slot", F.expr(f"block div size(slots) * {period}L") + F.get("slots", (F.col("block") % per_period).cast("int"))
-        )
+        .join(schedule, ["source", "block"])
     )
     return unnested(
         scheduled,

@@ -215,6 +215,13 @@ def test_mix_uses_every_document_and_keeps_the_shares(spark, odd, nothing):
     assert mixing.interleave(nothing).count() == 0
 
 
+def test_tiny_sources_keep_their_share(spark):
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 0, "tiny").otherwise("big").alias("source"))
+    used = {r["source"]: r["count"] for r in mixing.interleave(docs).groupBy("source").count().collect()}
+    assert used["big"] == 199_999
+    assert abs(used["tiny"] - 199_999**0.1) <= 1
+
+
 # --- sharding ---
 
 

@@ -6,15 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.asof import as_of_value
+from eventlens.operators.asof import BUCKETS, as_of_value
 from eventlens.operators.lateness import earlier_max, future_dated
 from eventlens.operators.running import Summary, running_fold
 from eventlens.plans.blocks import time_width_seconds
-from eventlens.plans.sensors import READINGS_CTE, readings_table, seq_width
+from eventlens.plans.sensors import READINGS_CTE, load_readings, readings_table, seq_width
 from eventlens.sources.feeds import threshold_changes
+from eventlens.sources.storage import checkpointed
 from eventlens.sources.tables import read_table
 from eventlens.functions.time import utc_day
-from eventlens.sources.storage import checkpointed
 
 THRESHOLDS_CTE = r""",
 changes AS (
@@ -63,19 +63,18 @@ FROM changes
 )
 
 
-def threshold_alerts(readings: DataFrame, changes: DataFrame, width_s: int | None = None) -> DataFrame:
+def threshold_alerts(readings: DataFrame, changes: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Readings whose level is strictly above the threshold in force at their
     event time (0 before any change): ``id, seq, vc, threshold``."""
-    with_thr = as_of_value(readings, "ts", changes, "changed", "change_id", "threshold", "threshold", width_s)
+    with_thr = as_of_value(readings, "ts", changes, "changed", "change_id", "threshold", "threshold", buckets)
     with_thr = with_thr.withColumn("threshold", F.coalesce(F.col("threshold"), F.lit(0)))
     return with_thr.where(F.col("vc") > F.col("threshold")).select("id", "seq", "vc", "threshold")
 
 
 def sensor_threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Threshold alerts over the whole sensor feed and control feed."""
-    readings = readings_table(spark, base_dir).select("id", "seq", "ts", "vc")
-    width_s = time_width_seconds(spark, base_dir, "sensor_lines")
-    return threshold_alerts(readings, load_changes(spark, base_dir), width_s)
+    readings = load_readings(spark, base_dir).select("id", "seq", "ts", "vc")
+    return threshold_alerts(readings, load_changes(spark, base_dir))
 
 
 _IN_FORCE = """
@@ -90,6 +89,50 @@ _IN_FORCE = """
 SENSOR_THRESHOLD_ALERTS_SQL = _with(_IN_FORCE + "SELECT id, seq, vc, threshold FROM inforce WHERE vc > threshold")
 
 
+def breach_episodes(readings: DataFrame, changes: DataFrame, width_s: int | None = None) -> DataFrame:
+    """Unbroken stretches of readings above the threshold in force, per sensor in ``(et, seq)`` order.
+
+    A stretch is known by the last reading before it that was not above, which
+    a fold over time blocks finds, so the readings of a busy sensor spread over
+    many tasks.  The next such reading clears the stretch and closes the group.
+    """
+    timed = readings.where(F.col("et").isNotNull()).select("id", "seq", "ts", "et", "vc")
+    judged = as_of_value(timed, "ts", changes, "changed", "change_id", "threshold", "threshold")
+    judged = checkpointed(judged.select("id", "seq", "ts", "et", "vc", (F.col("vc") > F.coalesce("threshold", F.lit(0))).alias("above")))
+    place = F.struct("ts", "seq")
+    calm = Summary("max", F.when(~F.col("above"), place))
+    folded = running_fold(judged, ["id"], ["ts", "seq"], {"_after": calm}, width=width_s, inclusive=False)
+    above = lambda value: F.when(F.col("above"), value)
+    episodes = folded.groupBy("id", "_after").agg(
+        F.min(above(place)).getField("seq").alias("first_seq"),
+        F.min(above(F.col("et"))).alias("started"),
+        F.max(above(F.col("et"))).alias("ended"),
+        F.max(F.when(~F.col("above"), F.col("et"))).alias("cleared"),
+        F.count_if("above").alias("readings"),
+        F.max(above(F.col("vc"))).alias("peak"),
+    )
+    return episodes.where("readings > 0").drop("_after")
+
+
+def sensor_breach_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Threshold breaches as incidents, with start, end, peak and clearing time."""
+    width_s = time_width_seconds(spark, base_dir, "sensor_lines")
+    return breach_episodes(load_readings(spark, base_dir), load_changes(spark, base_dir), width_s)
+
+
+SENSOR_BREACH_EPISODES_SQL = _with(
+    _IN_FORCE
+    + """
+, a AS (SELECT id, seq, ts, et, vc, vc > threshold AS above FROM inforce WHERE et IS NOT NULL),
+g AS (SELECT *, count(*) FILTER (WHERE NOT above) OVER (PARTITION BY id ORDER BY ts, seq) AS calm,
+  lead(et) OVER (PARTITION BY id ORDER BY ts, seq) AS nxt FROM a)
+SELECT id, arg_min(seq, (ts, seq)) AS first_seq, min(et) AS started, max(et) AS ended,
+  arg_max(struct_pack(nxt := nxt), (ts, seq)).nxt AS cleared, count(*) AS readings, max(vc) AS peak
+FROM g WHERE above GROUP BY id, calm
+"""
+)
+
+
 def late_audit(
     readings: DataFrame, delay_s: int = 3, horizon_s: int = 3600, width: int | None = None
 ) -> DataFrame:
@@ -130,6 +173,38 @@ SELECT seq, id, et, watermark, coalesce(et <= watermark, false) AS late, future
 )
 
 
+def delay_curve(readings: DataFrame, horizon_s: int = 3600, width: int | None = None) -> DataFrame:
+    """How many readings each tolerated delay would call late: ``delay_s, readings, late_readings``.
+
+    A reading's lag is how far its time lies behind the greatest time that
+    arrived before it; readings dated more than ``horizon_s`` ahead are left out.
+    """
+    timed = readings.where(F.col("et").isNotNull() & ~future_dated(F.col("et"), F.col("arrived"), horizon_s))
+    lagged = earlier_max(timed.select("seq", "ts"), ["seq"], "ts", name="_max_before", width=width)
+    lag = F.greatest(F.coalesce(F.col("_max_before") - F.col("ts"), F.lit(0)), F.lit(0)).cast("bigint")
+    per_lag = checkpointed(lagged.groupBy(lag.alias("delay_s")).agg(F.count("*").alias("readings")))
+    greater = running_fold(
+        per_lag.withColumn("_down", -F.col("delay_s")), [], ["_down"], {"late_readings": Summary("sum", F.col("readings"))}, inclusive=False
+    )
+    return greater.select("delay_s", "readings", "late_readings")
+
+
+def watermark_delay_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The number of late readings for each possible watermark delay of the sensor feed."""
+    return delay_curve(readings_table(spark, base_dir, keep=("arrived",)), width=seq_width(spark, base_dir))
+
+
+WATERMARK_DELAY_CURVE_SQL = _with(
+    """
+, t AS (SELECT seq, ts FROM readings WHERE et IS NOT NULL AND NOT coalesce(et > arrived + INTERVAL 1 HOUR, false)),
+m AS (SELECT ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx FROM t),
+l AS (SELECT CAST(greatest(coalesce(mx - ts, 0), 0) AS BIGINT) AS delay_s, count(*) AS readings FROM m GROUP BY 1)
+SELECT delay_s, readings, CAST(coalesce(sum(readings) OVER (
+  ORDER BY delay_s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS late_readings FROM l
+"""
+)
+
+
 def inactivity_alerts(readings: DataFrame, timeout_s: int = 5, width_us: int | None = None) -> DataFrame:
     """For each sensor and distinct event time ``t`` with no reading in
     ``(t, t + timeout]``: ``id, last_et = t, alert_at = t + timeout``.
@@ -171,7 +246,6 @@ def alert_summary(
     changes: DataFrame,
     jump_limit: int = 10,
     width: int | None = None,
-    width_s: int | None = None,
 ) -> DataFrame:
     """Per sensor and UTC day of event time: readings, jump alerts and threshold alerts."""
     prev = running_fold(
@@ -180,8 +254,7 @@ def alert_summary(
     jumped = prev.withColumn(
         "_jump", F.abs(F.col("vc").cast("bigint") - F.coalesce(F.col("_prev"), F.lit(0)).cast("bigint")) > jump_limit
     ).drop("_prev")
-    jumped = checkpointed(jumped)
-    with_thr = as_of_value(jumped, "ts", changes, "changed", "change_id", "threshold", "_thr", width_s)
+    with_thr = as_of_value(jumped, "ts", changes, "changed", "change_id", "threshold", "_thr")
     flagged = with_thr.withColumn("_over", F.col("vc") > F.coalesce(F.col("_thr"), F.lit(0)))
     return flagged.groupBy("id", utc_day(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
@@ -193,12 +266,7 @@ def alert_summary(
 def sensor_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily alert report per sensor."""
     readings = readings_table(spark, base_dir).select("id", "seq", "ts", "vc")
-    return alert_summary(
-        readings,
-        load_changes(spark, base_dir),
-        width=seq_width(spark, base_dir),
-        width_s=time_width_seconds(spark, base_dir, "sensor_lines"),
-    )
+    return alert_summary(readings, load_changes(spark, base_dir), width=seq_width(spark, base_dir))
 
 
 SENSOR_ALERT_SUMMARY_SQL = _with(

@@ -63,9 +63,12 @@ def read_folder_topic(spark: SparkSession, topic_dir: str) -> DataFrame:
     return spark.read.schema(TOPIC_RECORD_DDL).parquet(topic_dir)
 
 
-def sensor_feed_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the sensor feed to topic ``ws`` and return the topic's records."""
-    work = new_work_dir(spark, "feed-to-topic")
+def sensor_feed_to_topic(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the sensor feed to topic ``ws`` and return the topic's records.
+
+    A run with the ``work_dir`` of an earlier one publishes only what has landed since.
+    """
+    work = work_dir or new_work_dir(spark, "feed-to-topic")
     topic_dir = os.path.join(work, "topic")
     publish_feed(spark, base_dir, "sensor_lines.parquet", os.path.join(work, "checkpoint"), topic_dir=topic_dir)
     return read_folder_topic(spark, topic_dir)

@@ -8,9 +8,10 @@ partial row per task and window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.operators.lateness import drop_late_for_windows
 from eventlens.operators.vwap import vwap
 from eventlens.sources.feeds import split_trade_feed
 from eventlens.sources.storage import checkpointed, new_work_dir
@@ -225,8 +226,6 @@ def in_order_vwap(lines: DataFrame, size_s: int = 60, width: int | None = None)
 
 def in_order_vwap_of(trades_df: DataFrame, size_s: int = 60, width: int | None = None) -> DataFrame:
     """:func:`in_order_vwap` over already validated, dated trades."""
-    from eventlens.operators.lateness import drop_late_for_windows
-
     rows = trades_df.withColumn("seq", F.col("line_id"))
     kept = drop_late_for_windows(rows, ["seq"], "et", size_s, 0, width=width).where("_kept")
     return vwap(kept, "et", size_s).select("stock_code", "window_start", "window_end", "vwap", "trades")
@@ -261,6 +260,54 @@ GROUP BY stock_code, CAST(floor(et_s / 60) AS BIGINT)
 )
 
 
+def vwap_corrections(trades_df: DataFrame, size_s: int = 60, width: int | None = None) -> DataFrame:
+    """Windows with trades that came after their minute had closed: VWAP as published and over all trades.
+
+    A trade is late when its window ended at or before the greatest time that arrived before it.
+    """
+    rows = trades_df.withColumn("seq", F.col("line_id"))
+    flagged = drop_late_for_windows(rows, ["seq"], "et", size_s, 0, width=width)
+    volume, notional = F.col("volume").cast("bigint"), F.col("price") * F.col("volume")
+
+    def average(condition: Column) -> Column:
+        total = F.sum(F.when(condition, volume))
+        return F.when(total != 0, F.sum(F.when(condition, notional)) / total)
+
+    windows = flagged.groupBy("stock_code", F.window("et", f"{int(size_s)} seconds").alias("w")).agg(
+        average(~F.col("_late")).alias("published_vwap"),
+        average(F.lit(True)).alias("corrected_vwap"),
+        F.count_if("_late").alias("late_trades"),
+        F.sum(F.when(F.col("_late"), volume)).alias("late_volume"),
+    )
+    return windows.where("late_trades > 0").select(
+        "stock_code", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *windows.columns[2:]
+    )
+
+
+def trade_vwap_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where late trades change a stock's one-minute VWAP."""
+    from eventlens.plans.blocks import id_width
+
+    trades_df = checkpointed(dated_trades(_lines(spark, base_dir)))
+    return vwap_corrections(trades_df, width=id_width(spark, base_dir, "trade_lines"))
+
+
+TRADE_VWAP_CORRECTIONS_SQL = (
+    "WITH"
+    + TRADES_CTE
+    + DATED_CTE
+    + """,
+m AS (SELECT *, max(et_s) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx FROM dated),
+f AS (SELECT *, CAST(floor(et_s / 60) AS BIGINT) AS w, coalesce(w * 60 + 60 <= mx, false) AS late FROM m)
+SELECT stock_code, make_timestamp(w * 60 * 1000000) AS window_start, make_timestamp((w * 60 + 60) * 1000000) AS window_end,
+  sum(price * volume) FILTER (WHERE NOT late) / nullif(sum(volume::BIGINT) FILTER (WHERE NOT late), 0) AS published_vwap,
+  sum(price * volume) / nullif(sum(volume::BIGINT), 0) AS corrected_vwap,
+  count(*) FILTER (WHERE late) AS late_trades, CAST(sum(volume::BIGINT) FILTER (WHERE late) AS BIGINT) AS late_volume
+FROM f GROUP BY stock_code, w HAVING late_trades > 0
+"""
+)
+
+
 def minute_bars(trades_df: DataFrame, size_s: int = 60) -> DataFrame:
     """Open, high, low and close prices per stock and window, with volume,
     trade count and VWAP.  Open and close are the first and last trades in

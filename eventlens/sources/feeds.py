@@ -21,15 +21,13 @@ def _fail_on_invalid(df: DataFrame, id_col: str, what: str) -> DataFrame:
     return df.withColumn("_valid", F.when(F.col("_valid"), F.col("_valid")).otherwise(F.raise_error(message)))
 
 
-def split_sensor_feed(lines: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()):
-    """Sensor feed lines (``line_id``, ``line``, ...) to typed readings and rejects.
+def parse_sensor_feed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Sensor feed lines (``line_id``, ``line``, ...) with the fields of a reading and ``_valid``.
 
-    Readings carry ``seq`` (the line_id, i.e. arrival order), ``line_id``,
-    ``id``, ``ts`` (epoch seconds), ``vc`` and ``et`` (``ts`` as a
-    timestamp), plus any ``keep`` columns of the feed.
+    Jobs that need readings and rejects write this table once and split it with :func:`split_parsed_sensors`.
     """
     f = sensor_reading_fields(F.col("line"))
-    parsed = lines.select(
+    return lines.select(
         F.col("line_id"),
         F.col("line"),
         *[F.col(c) for c in keep],
@@ -39,8 +37,10 @@ def split_sensor_feed(lines: DataFrame, strict: bool = False, keep: tuple[str, .
         f["et"].alias("et"),
         f["valid"].alias("_valid"),
     )
-    if strict:
-        parsed = _fail_on_invalid(parsed, "line_id", "sensor")
+
+
+def split_parsed_sensors(parsed: DataFrame, keep: tuple[str, ...] = ()):
+    """Typed readings and rejects of a parsed sensor feed."""
     good = parsed.where("_valid").select(
         F.col("line_id").alias("seq"), "line_id", "id", "ts", "vc", "et", *keep
     )
@@ -48,11 +48,44 @@ def split_sensor_feed(lines: DataFrame, strict: bool = False, keep: tuple[str, .
     return good, rejects
 
 
+def split_sensor_feed(lines: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()):
+    """Sensor feed lines (``line_id``, ``line``, ...) to typed readings and rejects.
+
+    Readings carry ``seq`` (the line_id, i.e. arrival order), ``line_id``,
+    ``id``, ``ts`` (epoch seconds), ``vc`` and ``et`` (``ts`` as a
+    timestamp), plus any ``keep`` columns of the feed.
+    """
+    parsed = parse_sensor_feed(lines, keep)
+    if strict:
+        parsed = _fail_on_invalid(parsed, "line_id", "sensor")
+    return split_parsed_sensors(parsed, keep)
+
+
 def sensor_readings(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid readings only; malformed lines take no part."""
     return split_sensor_feed(lines, keep=keep)[0]
 
 
+def parse_trade_feed(lines: DataFrame, require_date: bool = False) -> DataFrame:
+    """Trade tick lines with the fields of a trade and ``_valid``, for :func:`split_parsed_trades`."""
+    f = trade_fields(F.col("line"))
+    valid = f["valid"] & f["date_ok"] if require_date else f["valid"]
+    return lines.select(
+        "line_id",
+        "line",
+        *[f[c].alias(c) for c in ("stock_code", "trade_date", "trade_time", "price", "volume", "day_s")],
+        f["et_dated"].alias("et"),
+        valid.alias("_valid"),
+    )
+
+
+def split_parsed_trades(parsed: DataFrame):
+    """Typed trades and rejects of a parsed tick feed."""
+    good = parsed.where("_valid").drop("_valid", "line")
+    rejects = parsed.where(~F.col("_valid")).select("line_id", "line")
+    return good, rejects
+
+
 def split_trade_feed(lines: DataFrame, strict: bool = False, require_date: bool = False):
     """Trade tick lines to typed trades and rejects.
 
@@ -63,20 +96,10 @@ def split_trade_feed(lines: DataFrame, strict: bool = False, require_date: bool
     ``require_date=True`` a line without a real ``yyyyMMdd`` date is a
     reject too.
     """
-    f = trade_fields(F.col("line"))
-    valid = f["valid"] & f["date_ok"] if require_date else f["valid"]
-    parsed = lines.select(
-        "line_id",
-        "line",
-        *[f[c].alias(c) for c in ("stock_code", "trade_date", "trade_time", "price", "volume", "day_s")],
-        f["et_dated"].alias("et"),
-        valid.alias("_valid"),
-    )
+    parsed = parse_trade_feed(lines, require_date)
     if strict:
         parsed = _fail_on_invalid(parsed, "line_id", "trade")
-    good = parsed.where("_valid").drop("_valid", "line")
-    rejects = parsed.where(~F.col("_valid")).select("line_id", "line")
-    return good, rejects
+    return split_parsed_trades(parsed)
 
 
 def trades(lines: DataFrame, require_date: bool = False) -> DataFrame:

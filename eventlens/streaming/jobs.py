@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 from eventlens.operators.lateness import drop_late_for_windows, future_dated
 from eventlens.operators.running import Summary, fold_state
 from eventlens.operators.windows import time_windows
-from eventlens.sources.feeds import split_sensor_feed, split_threshold_feed, split_trade_feed, threshold_changes
+from eventlens.sources.feeds import (
+    parse_sensor_feed,
+    parse_trade_feed,
+    split_parsed_sensors,
+    split_parsed_trades,
+    split_sensor_feed,
+    split_threshold_feed,
+    threshold_changes,
+)
 from eventlens.streaming.runner import read_output, run_incremental, stream_table, write_attempt
 from eventlens.streaming.watermarks import with_event_time
 
@@ -45,6 +53,17 @@ def _stream(spark, folder, glob, ddl, max_files):
     return stream_table(spark, folder, _schema(spark, ddl), glob, max_files)
 
 
+def _run_over_sensors(spark, folder, glob, max_files, step, work_dir, outputs, keep=()):
+    """Run ``step`` over the sensor feed, each micro-batch parsed once."""
+    run_incremental(
+        _stream(spark, folder, glob, SENSOR_LINES_SCHEMA, max_files),
+        step,
+        work_dir,
+        outputs,
+        parse=lambda batch: parse_sensor_feed(batch, keep),
+    )
+
+
 def _last_per_key(out: DataFrame, prev: DataFrame | None, keys: list[str], order: str, cols: list[str]) -> DataFrame:
     """Per key, the columns of the last output row in ``order``, falling back
     to the carried state for keys the batch did not touch."""
@@ -68,12 +87,12 @@ def jump_alerts_stream(
     from eventlens.plans.sensors import jump_alerts
 
     def step(batch, prev, _bid):
-        good, rejects = split_sensor_feed(batch.select("line_id", "line"))
+        good, rejects = split_parsed_sensors(batch)
         alerts = jump_alerts(good, limit, initial=prev)
         state = fold_state(good, ["id"], ["seq"], {"last_vc": Summary("last", F.col("vc"))}, initial=prev)
         return {"alerts": alerts, "rejects": rejects}, state
 
-    run_incremental(_stream(spark, folder, glob, SENSOR_LINES_SCHEMA, max_files), step, work_dir, ("alerts", "rejects"))
+    _run_over_sensors(spark, folder, glob, max_files, step, work_dir, ("alerts", "rejects"))
     return {
         "alerts": read_output(spark, work_dir, "alerts", "id string, seq bigint, prev_vc int, vc int"),
         "rejects": read_output(spark, work_dir, "rejects", REJECTS_SCHEMA),
@@ -89,11 +108,11 @@ def running_average_stream(
     summaries = {"s": Summary("sum", F.col("vc").cast("bigint")), "n": Summary("count", F.lit(1))}
 
     def step(batch, prev, _bid):
-        good, rejects = split_sensor_feed(batch.select("line_id", "line"))
+        good, rejects = split_parsed_sensors(batch)
         out = running_average(good, initial=prev)
         return {"averages": out, "rejects": rejects}, fold_state(good, ["id"], ["seq"], summaries, initial=prev)
 
-    run_incremental(_stream(spark, folder, glob, SENSOR_LINES_SCHEMA, max_files), step, work_dir, ("averages", "rejects"))
+    _run_over_sensors(spark, folder, glob, max_files, step, work_dir, ("averages", "rejects"))
     return {
         "averages": read_output(spark, work_dir, "averages", "id string, seq bigint, avg_trunc double, avg_exact double"),
         "rejects": read_output(spark, work_dir, "rejects", REJECTS_SCHEMA),
@@ -107,11 +126,11 @@ def running_top3_stream(
     from eventlens.plans.sensors import running_top3
 
     def step(batch, prev, _bid):
-        good, rejects = split_sensor_feed(batch.select("line_id", "line"))
+        good, rejects = split_parsed_sensors(batch)
         out = running_top3(good, k, initial=prev)
         return {"top3": out, "rejects": rejects}, lambda w: _last_per_key(w["top3"], prev, ["id"], "seq", ["top3"])
 
-    run_incremental(_stream(spark, folder, glob, SENSOR_LINES_SCHEMA, max_files), step, work_dir, ("top3", "rejects"))
+    _run_over_sensors(spark, folder, glob, max_files, step, work_dir, ("top3", "rejects"))
     return {
         "top3": read_output(spark, work_dir, "top3", "id string, seq bigint, vc int, top3 array<int>"),
         "rejects": read_output(spark, work_dir, "rejects", REJECTS_SCHEMA),
@@ -125,15 +144,13 @@ def histogram_snapshots_stream(
     from eventlens.plans.sensors import histogram_snapshots
 
     def step(batch, prev, _bid):
-        good, rejects = split_sensor_feed(batch.select("line_id", "line"))
+        good, rejects = split_parsed_sensors(batch)
         out = histogram_snapshots(good, initial=prev)
         return {"snapshots": out, "rejects": rejects}, lambda w: _last_per_key(
             w["snapshots"], prev, ["id"], "seq", ["counts"]
         )
 
-    run_incremental(
-        _stream(spark, folder, glob, SENSOR_LINES_SCHEMA, max_files), step, work_dir, ("snapshots", "rejects")
-    )
+    _run_over_sensors(spark, folder, glob, max_files, step, work_dir, ("snapshots", "rejects"))
     return {
         "snapshots": read_output(spark, work_dir, "snapshots", "id string, seq bigint, counts map<int,bigint>"),
         "rejects": read_output(spark, work_dir, "rejects", REJECTS_SCHEMA),
@@ -183,12 +200,12 @@ def _carried_max(prev: DataFrame | None):
     return F.timestamp_micros(F.lit(value).cast("bigint"))
 
 
-def _watermark_step(parse, size_s, delay_s, partial_aggs, excluded=None):
+def _watermark_step(split, size_s, delay_s, partial_aggs, excluded=None):
     """A micro-batch step that drops late rows under a per-row watermark and
     writes partial window aggregates of the kept rows."""
 
     def step(batch, prev, _bid):
-        rows, rejects = parse(batch)
+        rows, rejects = split(batch)
         excl = excluded(rows) if excluded is not None else None
         flagged = drop_late_for_windows(rows, ["seq"], "et", size_s, delay_s, excl, _carried_max(prev))
         partial = time_windows(flagged.where("_kept"), partial_aggs[0], "et", size_s, partial_aggs[1])
@@ -202,9 +219,8 @@ def _watermark_step(parse, size_s, delay_s, partial_aggs, excluded=None):
     return step
 
 
-def _sensor_parse(batch):
-    good, rejects = split_sensor_feed(batch.select("line_id", "line", "arrived"), keep=("arrived",))
-    return good, rejects
+def _split_with_arrival(parsed):
+    return split_parsed_sensors(parsed, keep=("arrived",))
 
 
 def bounded_lateness_stream(
@@ -220,11 +236,9 @@ def bounded_lateness_stream(
     ``windows``, ``dropped`` (late readings) and ``rejects``."""
     aggs = (["id"], [F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("bigint")).alias("vc_sum")])
     step = _watermark_step(
-        _sensor_parse, size_s, delay_s, aggs, lambda r: future_dated(F.col("et"), F.col("arrived"))
-    )
-    run_incremental(
-        _stream(spark, folder, glob, SENSOR_LINES_SCHEMA, max_files), step, work_dir, ("partial", "dropped", "rejects")
+        _split_with_arrival, size_s, delay_s, aggs, lambda r: future_dated(F.col("et"), F.col("arrived"))
     )
+    _run_over_sensors(spark, folder, glob, max_files, step, work_dir, ("partial", "dropped", "rejects"), ("arrived",))
     partial = read_output(
         spark, work_dir, "partial", "id string, window_start timestamp, window_end timestamp, n bigint, vc_sum bigint"
     )
@@ -243,10 +257,8 @@ def monotonic_windows_stream(
 ) -> dict[str, DataFrame]:
     """10-second windows per sensor under an in-order watermark."""
     aggs = (["id"], [F.count(F.lit(1)).alias("n"), F.collect_list("seq").alias("seqs")])
-    step = _watermark_step(_sensor_parse, size_s, 0, aggs, lambda r: future_dated(F.col("et"), F.col("arrived")))
-    run_incremental(
-        _stream(spark, folder, glob, SENSOR_LINES_SCHEMA, max_files), step, work_dir, ("partial", "dropped", "rejects")
-    )
+    step = _watermark_step(_split_with_arrival, size_s, 0, aggs, lambda r: future_dated(F.col("et"), F.col("arrived")))
+    _run_over_sensors(spark, folder, glob, max_files, step, work_dir, ("partial", "dropped", "rejects"), ("arrived",))
     partial = read_output(
         spark, work_dir, "partial", "id string, window_start timestamp, window_end timestamp, n bigint, seqs array<bigint>"
     )
@@ -260,8 +272,8 @@ def monotonic_windows_stream(
     }
 
 
-def _trade_parse(batch):
-    good, rejects = split_trade_feed(batch.select("line_id", "line"), require_date=True)
+def _split_trades(parsed):
+    good, rejects = split_parsed_trades(parsed)
     return good.withColumn("seq", F.col("line_id")), rejects
 
 
@@ -278,9 +290,13 @@ def trade_vwap_stream(
             F.count(F.lit(1)).alias("trades"),
         ],
     )
-    step = _watermark_step(_trade_parse, size_s, 0, aggs)
+    step = _watermark_step(_split_trades, size_s, 0, aggs)
     run_incremental(
-        _stream(spark, folder, glob, FILE_LINES_SCHEMA, max_files), step, work_dir, ("partial", "dropped", "rejects")
+        _stream(spark, folder, glob, FILE_LINES_SCHEMA, max_files),
+        step,
+        work_dir,
+        ("partial", "dropped", "rejects"),
+        parse=lambda batch: parse_trade_feed(batch, require_date=True),
     )
     partial = read_output(
         spark,
@@ -321,11 +337,11 @@ def threshold_alerts_stream(
     split_threshold_feed(thresholds)[1].write.parquet(run_folder)
 
     def step(batch, _prev, _bid):
-        good, rejects = split_sensor_feed(batch.select("line_id", "line"))
+        good, rejects = split_parsed_sensors(batch)
         alerts = threshold_alerts(good.select("id", "seq", "ts", "vc"), threshold_changes(thresholds))
         return {"alerts": alerts, "rejects": rejects}, None
 
-    run_incremental(_stream(spark, folder, glob, SENSOR_LINES_SCHEMA, max_files), step, work_dir, ("alerts", "rejects"))
+    _run_over_sensors(spark, folder, glob, max_files, step, work_dir, ("alerts", "rejects"))
     return {
         "alerts": read_output(spark, work_dir, "alerts", "id string, seq bigint, vc int, threshold int"),
         "rejects": read_output(spark, work_dir, "rejects", REJECTS_SCHEMA),

@@ -26,6 +26,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from eventlens.sources.tables import table_path
+
 Step = Callable[[DataFrame, "DataFrame | None", int], "tuple[dict[str, DataFrame], DataFrame | None]"]
 
 
@@ -70,10 +72,20 @@ def write_attempt(df: DataFrame, folder: str, batch_id: int) -> str:
     return path
 
 
-def latest_state(spark: SparkSession, state_dir: str, before: int) -> DataFrame | None:
-    """State written by the last batch before ``before``, or None."""
+def latest_state(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
+    """State written by the last batch before ``before`` (the last of all without it), or None.
+
+    Usually that is the batch directly before, which is found without listing all others.
+    """
+    if before == 0:
+        return None
+    if before is not None:
+        folder, fs = _fs(spark, os.path.join(state_dir, f"batch={before - 1}"))
+        attempt = _complete_attempt(spark, folder) if fs.exists(folder) else None
+        if attempt is not None:
+            return spark.read.parquet(attempt)
     done = completed_batches(spark, state_dir)
-    earlier = [b for b in done if b < before]
+    earlier = [b for b in done if before is None or b < before]
     if not earlier:
         return None
     return spark.read.parquet(done[max(earlier)])
@@ -89,17 +101,23 @@ def stream_table(
     """Read the Parquet files of ``folder`` matching ``glob`` as a stream, in
     arrival (modification time) order.
 
-    ``glob`` may also be the name of a table stored as a folder of part files.
+    ``glob`` may also be the name of a table, which is one Parquet file or a
+    folder of part files, with or without the suffix ``.parquet``.  A table or
+    folder that does not exist raises ``FileNotFoundError``.
     """
-    table, fs = _fs(spark, f"{folder.rstrip('/')}/{glob}")
     reader = spark.readStream.schema(schema)
-    if fs.exists(table) and fs.getFileStatus(table).isDirectory():
-        folder = table.toString()
-    else:
+    pattern = any(c in glob for c in "*?[{")
+    path = folder if pattern else table_path(spark, folder, glob.removesuffix(".parquet"))
+    source, fs = _fs(spark, path)
+    if not fs.exists(source):
+        raise FileNotFoundError(path)
+    if fs.getFileStatus(source).isFile():
+        reader, path = reader.option("pathGlobFilter", source.getName()), folder
+    elif pattern:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_incremental(
@@ -108,6 +126,7 @@ def run_incremental(
     work_dir: str,
     output_names: tuple[str, ...],
     trigger: dict | None = None,
+    parse: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Run ``step`` over every micro-batch of ``source`` until the available
     input is consumed (or with the given ``trigger``).
@@ -117,11 +136,16 @@ def run_incremental(
     ``work_dir/<name>/batch=N`` and the state under ``work_dir/state/batch=N``.  ``state`` may also be a
     function of the written outputs (read back from storage), so that state
     derived from an expensive output does not recompute it.
+
+    With ``parse`` each micro-batch is parsed once and written to
+    ``work_dir/parsed``; ``step`` gets that table, however often it reads it.
     """
     spark = source.sparkSession
     state_dir = os.path.join(work_dir, "state")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if parse is not None:
+            batch = spark.read.parquet(write_attempt(parse(batch), os.path.join(work_dir, "parsed"), batch_id))
         prev = latest_state(spark, state_dir, batch_id)
         outputs, state = step(batch, prev, batch_id)
         written = {}

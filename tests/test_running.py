@@ -158,13 +158,13 @@ def test_sessions_and_inactivity_equal_python(spark, width_us):
     assert {(r.id, r.t) for r in alerts} == expect_alerts
 
 
-@pytest.mark.parametrize("width_s", [1, 4, 10**9])
-def test_as_of_threshold_equals_python(spark, width_s):
+@pytest.mark.parametrize("buckets", [1, 4, 10**9])
+def test_as_of_threshold_equals_python(spark, buckets):
     import datetime as dt
 
     from eventlens.plans.alerts import threshold_alerts
 
-    rnd = random.Random(width_s)
+    rnd = random.Random(buckets)
     readings = [(i, rnd.choice(["s1", "s2"]), rnd.randint(0, 80), rnd.randint(-5, 30)) for i in range(200)]
     changes = [(c, rnd.randint(0, 80) + rnd.choice([0.0, 0.5]), rnd.randint(-3, 25)) for c in range(1, 25)]
     df = spark.createDataFrame(readings, SCHEMA).select("id", "seq", "ts", "vc")
@@ -172,7 +172,7 @@ def test_as_of_threshold_equals_python(spark, width_s):
         [(c, dt.datetime.fromtimestamp(t, dt.timezone.utc), v) for c, t, v in changes],
         "change_id bigint, changed timestamp, threshold int",
     )
-    got = {r.seq: r.threshold for r in threshold_alerts(df, ch, width_s).collect()}
+    got = {r.seq: r.threshold for r in threshold_alerts(df, ch, buckets).collect()}
     expect = {}
     for seq, _id, ts, vc in readings:
         in_force = [(t, c, v) for c, t, v in changes if t <= ts]

@@ -13,6 +13,7 @@ CASES = [
     (jobs.trade_sliding_vwap, jobs.TRADE_SLIDING_VWAP_SQL),
     (jobs.trade_stream_vwap, jobs.TRADE_STREAM_VWAP_SQL),
     (jobs.trade_minute_bars, jobs.TRADE_MINUTE_BARS_SQL),
+    (jobs.trade_vwap_corrections, jobs.TRADE_VWAP_CORRECTIONS_SQL),
 ]
 
 

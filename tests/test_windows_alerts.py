@@ -19,6 +19,8 @@ CASES = [
     (alerts.late_row_audit, alerts.LATE_ROW_AUDIT_SQL),
     (alerts.sensor_inactivity_alerts, alerts.SENSOR_INACTIVITY_ALERTS_SQL),
     (alerts.sensor_alert_summary, alerts.SENSOR_ALERT_SUMMARY_SQL),
+    (alerts.sensor_breach_episodes, alerts.SENSOR_BREACH_EPISODES_SQL),
+    (alerts.watermark_delay_curve, alerts.WATERMARK_DELAY_CURVE_SQL),
 ]
 
 

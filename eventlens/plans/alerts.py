@@ -241,6 +241,32 @@ WHERE nx IS NULL OR nx > et + INTERVAL 5 SECOND
 )
 
 
+SENSOR_TIMED_INACTIVITY_SQL = _with(
+    """
+, f AS (SELECT * FROM readings WHERE et IS NOT NULL AND NOT coalesce(et > arrived + INTERVAL 1 HOUR, false)),
+m AS (SELECT id, et, max(et) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx FROM f),
+t AS (SELECT DISTINCT id, et FROM m WHERE mx IS NULL OR et > mx - INTERVAL 3 SECOND - INTERVAL 1 MILLISECOND),
+n AS (SELECT id, et, lead(et) OVER (PARTITION BY id ORDER BY et) AS nx FROM t)
+SELECT id, et AS last_et, et + INTERVAL 5 SECOND AS alert_at FROM n
+WHERE nx IS NULL OR nx > et + INTERVAL 5 SECOND
+"""
+)
+
+SENSOR_THRESHOLD_CORRECTIONS_SQL = _with(
+    """
+, k AS (SELECT *, max(changed) OVER (ORDER BY change_id) AS known FROM changes),
+r AS (SELECT * FROM readings WHERE et IS NOT NULL AND et <= arrived + INTERVAL 1 HOUR),
+j AS (SELECT seq, id, vc,
+  coalesce((SELECT arg_max(threshold, (epoch_us(changed), change_id)) FROM k
+    WHERE epoch_us(changed) <= r.ts * 1000000 AND epoch_us(known) <= epoch_us(r.arrived)), 0) AS first_threshold,
+  coalesce((SELECT arg_max(threshold, (epoch_us(changed), change_id)) FROM k
+    WHERE epoch_us(changed) <= r.ts * 1000000), 0) AS final_threshold FROM r)
+SELECT *, CASE WHEN vc > final_threshold THEN 'added' ELSE 'withdrawn' END AS correction
+FROM j WHERE (vc > first_threshold) <> (vc > final_threshold)
+"""
+)
+
+
 def alert_summary(
     readings: DataFrame,
     changes: DataFrame,

@@ -15,8 +15,6 @@ folder that holds the checkpoint, the carried state and the outputs.
 from __future__ import annotations
 
 import os
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +28,6 @@ from eventlens.sources.feeds import (
     split_parsed_sensors,
     split_parsed_trades,
     split_sensor_feed,
-    split_threshold_feed,
-    threshold_changes,
 )
 from eventlens.streaming.runner import read_output, run_incremental, stream_table, write_attempt
 from eventlens.streaming.watermarks import with_event_time
@@ -313,42 +309,6 @@ def trade_vwap_stream(
     return {"windows": windows, "rejects": read_output(spark, work_dir, "rejects", REJECTS_SCHEMA)}
 
 
-# -- joins with a control feed --------------------------------------------------
-
-
-def threshold_alerts_stream(
-    spark: SparkSession,
-    folder: str,
-    thresholds: DataFrame,
-    work_dir: str,
-    glob: str = "*.parquet",
-    max_files: int | None = None,
-) -> dict[str, DataFrame]:
-    """Threshold alerts over the sensor feed read as a stream.
-
-    The control feed is re-read as a table in every micro-batch, so a batch
-    sees every change that has landed; earlier alerts are not revised.
-    Malformed control lines are written once per run to a new folder under
-    ``threshold_rejects``.
-    """
-    from eventlens.plans.alerts import threshold_alerts
-
-    run_folder = os.path.join(work_dir, "threshold_rejects", f"run={int(time.time() * 1000):015d}-{uuid.uuid4().hex}")
-    split_threshold_feed(thresholds)[1].write.parquet(run_folder)
-
-    def step(batch, _prev, _bid):
-        good, rejects = split_parsed_sensors(batch)
-        alerts = threshold_alerts(good.select("id", "seq", "ts", "vc"), threshold_changes(thresholds))
-        return {"alerts": alerts, "rejects": rejects}, None
-
-    _run_over_sensors(spark, folder, glob, max_files, step, work_dir, ("alerts", "rejects"))
-    return {
-        "alerts": read_output(spark, work_dir, "alerts", "id string, seq bigint, vc int, threshold int"),
-        "rejects": read_output(spark, work_dir, "rejects", REJECTS_SCHEMA),
-        "threshold_rejects": spark.read.parquet(run_folder),
-    }
-
-
 # -- engine-defined stream jobs --------------------------------------------------
 
 

@@ -14,8 +14,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.sources.storage import new_work_dir
-from eventlens.sources.tables import read_table
 from eventlens.streaming import jobs
+from eventlens.streaming.inactivity import timed_inactivity_stream
+from eventlens.streaming.thresholds import corrected_alerts_stream
 
 
 def _glob(name: str) -> str:
@@ -79,10 +80,22 @@ def trade_stream_vwap_stream(spark: SparkSession, base_dir: str, work_dir: str |
 
 
 def sensor_threshold_alerts_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Threshold alerts from the sensor feed as a stream and the control table."""
+    """Threshold alerts from the sensor feed and the control feed, both read as streams."""
     work = work_dir or new_work_dir(spark, "threshold-alerts")
-    thresholds = read_table(spark, base_dir, "threshold_lines")
-    return jobs.threshold_alerts_stream(spark, base_dir, thresholds, work, _glob("sensor_lines"))["alerts"]
+    return corrected_alerts_stream(spark, base_dir, base_dir, work, _glob("sensor_lines"))["alerts"]
+
+
+def sensor_threshold_corrections_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Alerts withdrawn or added because a threshold change arrived after the reading."""
+    work = work_dir or new_work_dir(spark, "threshold-corrections")
+    return corrected_alerts_stream(spark, base_dir, base_dir, work, _glob("sensor_lines"))["corrections"]
+
+
+def sensor_timed_inactivity_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Inactivity alerts, fired and pending, under a watermark that moves with every reading."""
+    work = work_dir or new_work_dir(spark, "timed-inactivity")
+    results = timed_inactivity_stream(spark, base_dir, work, _glob("sensor_lines"))
+    return results["fired"].union(results["pending"])
 
 
 def sensor_stream_session_windows_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ import pytest
 
 from eventlens.plans import alerts, feed, sensor_windows, sensors, text, trades
 from eventlens.streaming import jobs, over_tables
+from eventlens.streaming.inactivity import timed_inactivity_stream
+from eventlens.streaming.thresholds import corrected_alerts_stream
 from tests.oracle import assert_matches
 
 CASES = [
@@ -22,6 +24,8 @@ CASES = [
     (over_tables.trade_stream_vwap_stream, trades.TRADE_STREAM_VWAP_SQL),
     (trades.trade_stream_vwap, trades.TRADE_STREAM_VWAP_SQL),
     (over_tables.sensor_threshold_alerts_stream, alerts.SENSOR_THRESHOLD_ALERTS_SQL),
+    (over_tables.sensor_threshold_corrections_stream, alerts.SENSOR_THRESHOLD_CORRECTIONS_SQL),
+    (over_tables.sensor_timed_inactivity_stream, alerts.SENSOR_TIMED_INACTIVITY_SQL),
     (over_tables.resumable_feed_archive_stream, jobs.ARCHIVE_SQL),
 ]
 
@@ -84,6 +88,44 @@ def test_stream_restart_equals_table(spark, small_dir, scratch_dir, name, run, s
     assert assert_matches(result, small_dir, sql) > 0
 
 
+def test_late_changes_correct_alerts_across_restarts(spark, small_dir, scratch_dir):
+    """The control feed lands in pieces behind the readings, so earlier alerts are judged again."""
+    lines, control = (os.path.join(scratch_dir, n) for n in ("lines", "control"))
+    work = os.path.join(scratch_dir, "work")
+    pieces = [
+        (os.path.join(small_dir, "sensor_lines.parquet"), lines, "sensor_lines", "line_id"),
+        (os.path.join(small_dir, "threshold_lines.parquet"), control, "threshold_lines", "change_id"),
+    ]
+    for _, folder, _, _ in pieces:
+        os.makedirs(folder)
+    for (first, last), (control_first, control_last) in (((0, 3), (0, 1)), ((3, 4), (1, 4))):
+        _land_chunks(*pieces[0], 4, first, last)
+        _land_chunks(*pieces[1], 4, control_first, control_last)
+        results = corrected_alerts_stream(spark, lines, control, work, control_glob="*.parquet", max_files=1)
+    assert assert_matches(results["alerts"], small_dir, alerts.SENSOR_THRESHOLD_ALERTS_SQL) > 0
+    assert assert_matches(results["corrections"], small_dir, alerts.SENSOR_THRESHOLD_CORRECTIONS_SQL) > 0
+    assert results["threshold_rejects"].count() > 0
+
+
+def test_inactivity_timers_survive_restarts(spark, small_dir, scratch_dir):
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+    os.makedirs(landing)
+    src = os.path.join(small_dir, "sensor_lines.parquet")
+    for first, last in ((0, 2), (2, 5)):
+        _land_chunks(src, landing, "sensor_lines", "line_id", 5, first, last)
+        results = timed_inactivity_stream(spark, landing, work, max_files=1)
+    assert results["fired"].count() > 0 and results["pending"].count() > 0
+    assert assert_matches(results["fired"].union(results["pending"]), small_dir, alerts.SENSOR_TIMED_INACTIVITY_SQL) > 0
+
+
+def test_streams_find_tables_stored_as_folders(spark, small_dir, scratch_dir):
+    spark.read.parquet(os.path.join(small_dir, "sensor_lines.parquet")).repartition(2).write.parquet(os.path.join(scratch_dir, "sensor_lines"))
+    numbered = over_tables.restartable_line_counter_stream(spark, scratch_dir)
+    assert assert_matches(numbered, small_dir, feed.RESTARTABLE_LINE_COUNTER_SQL) > 0
+    with pytest.raises(FileNotFoundError):
+        over_tables.running_word_count_stream(spark, scratch_dir)
+
+
 def test_watermarked_interval_join_is_subset_of_table_join(spark, small_dir):
     from eventlens.plans import marks
 
@@ -233,15 +275,14 @@ def test_trade_vwap_and_threshold_streams_restart(spark, small_dir, scratch_dir)
     os.makedirs(sensor_landing)
     trade_src = os.path.join(small_dir, "trade_lines.parquet")
     sensor_src = os.path.join(small_dir, "sensor_lines.parquet")
-    thresholds = spark.read.parquet(os.path.join(small_dir, "threshold_lines.parquet"))
     tw, sw = os.path.join(scratch_dir, "tw"), os.path.join(scratch_dir, "sw")
     _land_chunks(trade_src, trade_landing, "trade_lines", "line_id", 4, 0, 2)
     _land_chunks(sensor_src, sensor_landing, "sensor_lines", "line_id", 4, 0, 2)
     jobs.trade_vwap_stream(spark, trade_landing, tw, "*.parquet", 1)
-    jobs.threshold_alerts_stream(spark, sensor_landing, thresholds, sw, "*.parquet", 1)
+    corrected_alerts_stream(spark, sensor_landing, small_dir, sw, max_files=1)
     _land_chunks(trade_src, trade_landing, "trade_lines", "line_id", 4, 2, 4)
     _land_chunks(sensor_src, sensor_landing, "sensor_lines", "line_id", 4, 2, 4)
     vwap = jobs.trade_vwap_stream(spark, trade_landing, tw, "*.parquet", 1)["windows"]
     assert assert_matches(vwap, small_dir, trades.TRADE_STREAM_VWAP_SQL) > 0
-    alerted = jobs.threshold_alerts_stream(spark, sensor_landing, thresholds, sw, "*.parquet", 1)["alerts"]
+    alerted = corrected_alerts_stream(spark, sensor_landing, small_dir, sw, max_files=1)["alerts"]
     assert assert_matches(alerted, small_dir, alerts.SENSOR_THRESHOLD_ALERTS_SQL) > 0

@@ -49,12 +49,17 @@ BLOCK = 1000
 #: At a similarity of 0.75 they differ in 64 bits with a deviation of 7.
 SKETCH = 512
 FAR = 102
+#: Cells of the finer sketch that members of crowded signatures are compared by.
+DETAIL = 2048
+#: Hashes per shingle for it; the more cells a small set fills, the sharper the comparison.
+DETAIL_SPREAD = 16
 #: Most rows of ids that are broadcast; larger tables are joined by shuffle.
 BROADCAST_ROWS = 500_000
 
 _EDGES = np.array([(k << 64) // (GROUPS * CELLS) for k in range(GROUPS * CELLS)], np.uint64)
 _SKETCH_EDGES = np.array([(k << 64) // SKETCH for k in range(SKETCH)], np.uint64)
-_STEPS = np.arange(1, SPREAD + 1, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
+_DETAIL_EDGES = np.array([(k << 64) // DETAIL for k in range(DETAIL)], np.uint64)
+_STEPS = np.arange(1, DETAIL_SPREAD + 1, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
 _FIRST = np.array([g * CELLS + i for g in range(GROUPS) for i in (0, 0, 1)])
 _SECOND = np.array([g * CELLS + i for g in range(GROUPS) for i in (1, 2, 2)])
 
@@ -65,21 +70,36 @@ def _lowest(hashes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hashes[np.minimum(at, len(hashes) - 1)], at < np.append(at[1:], len(hashes))
 
 
-def signatures(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures and bit sketch of a set given as its sorted distinct hashes.
+def _sketch(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """One bit of the smallest of the sorted ``hashes`` in each cell, packed."""
+    lowest, filled = _lowest(hashes, edges)
+    return np.packbits((lowest & np.uint64(1)).astype(bool) & filled).view(np.int64)
 
-    The sketch has one bit of the smallest hash in each of ``SKETCH`` cells.
+
+def most_apart(sizes: np.ndarray) -> np.ndarray:
+    """The most bits in which the finer sketches of similar sets differ, by the sum of both sizes.
+
+    Sets of similarity 0.75 differ in an eighth of the cells that one of them
+    fills.  The limit lies 5.6 deviations above, which misses one pair in 1e8.
     """
+    both = DETAIL_SPREAD * sizes / (1 + PERCENT / 100)
+    filled = DETAIL * -np.expm1(-both / DETAIL)
+    share = (1 - PERCENT / 100) / 2
+    return filled * share + 5.6 * np.sqrt(filled * share * (1 - share)) + 1
+
+
+def signatures(members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures and the two bit sketches of a set given as its sorted distinct hashes."""
     found = []
-    hashes = np.sort(mix(members + _STEPS).ravel())
+    many = mix(members + _STEPS)
+    hashes = np.sort(many[:SPREAD].ravel())
     if 100 * SMALL >= PERCENT * len(members):
         found.append(mix(members + np.uint64(1)))
     if len(members) > SMALL:
         lowest, filled = _lowest(hashes, _EDGES)
         both = filled[_FIRST] & filled[_SECOND]
         found.append(mix(mix(lowest[_FIRST]) + lowest[_SECOND])[both])
-    lowest, filled = _lowest(hashes, _SKETCH_EDGES)
-    return np.concatenate(found), np.packbits((lowest & np.uint64(1)).astype(bool) & filled).view(np.int64)
+    return np.concatenate(found), _sketch(hashes, _SKETCH_EDGES), _sketch(np.sort(many.ravel()), _DETAIL_EDGES)
 
 
 def set_id(members: np.ndarray) -> int:
@@ -89,17 +109,18 @@ def set_id(members: np.ndarray) -> int:
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, ids, signed, sketches = [], [], [], []
+        sizes, ids, signed, sketches, details = [], [], [], [], []
         nothing = np.empty(0, np.int64)
         for members in shingle_sets(batch.column("text").to_pylist()):
             sizes.append(len(members))
             ids.append(set_id(members))
-            own, sketch = signatures(members) if len(members) else (nothing, nothing)
+            own, sketch, detail = signatures(members) if len(members) else (nothing, nothing, nothing)
             signed.append(own.astype(np.int64))
             sketches.append(sketch)
+            details.append(detail)
         longs = [pa.array(x, pa.int64()) for x in (sizes, ids)]
-        lists = [pa.array(x, pa.list_(pa.int64())) for x in (signed, sketches)]
-        names = ["doc_id", "n_shingles", "set_id", "signatures", "sketch"]
+        lists = [pa.array(x, pa.list_(pa.int64())) for x in (signed, sketches, details)]
+        names = ["doc_id", "n_shingles", "set_id", "signatures", "sketch", "detail"]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *longs, *lists], names)
 
 
@@ -143,17 +164,17 @@ def _compared(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.R
     for batch in batches:
         for row in range(batch.num_rows):
             low, high = batch.column("low")[row].as_py(), batch.column("high")[row].as_py()
-            ids, sizes, sketches, parts, blocks = batch.column("sets").slice(row, 1).flatten().flatten()
+            ids, sizes, details, parts, blocks = batch.column("sets").slice(row, 1).flatten().flatten()
             ids, sizes, parts, blocks = (x.to_numpy() for x in (ids, sizes, parts, blocks))
-            sketches = sketches.flatten().to_numpy().reshape(len(ids), -1)
+            details = details.flatten().to_numpy().reshape(len(ids), -1)
             x, y = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
             apart = np.zeros((len(x), len(y)), np.uint16)
-            for word in sketches.view(np.uint64).T:
+            for word in details.view(np.uint64).T:
                 apart += np.bitwise_count(word[x][:, None] ^ word[y])
             least, most = np.minimum(sizes[x][:, None], sizes[y]), np.maximum(sizes[x][:, None], sizes[y])
-            possible = (apart <= FAR) & (parts[x][:, None] != parts[y]) & (100 * least >= PERCENT * most)
+            possible = (parts[x][:, None] != parts[y]) & (100 * least >= PERCENT * most) & (apart <= most_apart(least + most))
             if nearest and possible.any():
-                apart[~possible] = SKETCH + 1
+                apart[~possible] = DETAIL + 1
                 kept = np.zeros_like(possible)
                 kept[np.arange(len(x)), apart.argmin(axis=1)] = True
                 kept[apart.argmin(axis=0), np.arange(len(y))] = True
@@ -164,10 +185,11 @@ def _compared(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.R
             yield pa.RecordBatch.from_arrays([pa.array(f) for f in found], ["a", "b", "apart"])
 
 
-def _open_pairs(crowded: DataFrame, parts: DataFrame, nearest: bool) -> DataFrame:
+def _open_pairs(crowded: DataFrame, details: DataFrame, parts: DataFrame, nearest: bool) -> DataFrame:
     """All possible pairs of sets that share a crowded signature and are not in one component yet.
 
-    With ``nearest``, only the pair of each set whose sketches differ least.
+    ``details`` has the finer sketch of each set.  With ``nearest``, only the
+    pair of each set whose sketches differ least.
     The members of a signature's largest component are only compared with the
     others.
     """
@@ -179,6 +201,7 @@ def _open_pairs(crowded: DataFrame, parts: DataFrame, nearest: bool) -> DataFram
     hashed = F.xxhash64("set.set_id")
     cells = (
         placed.join(sizes, "signature")
+        .join(details, F.col("set.set_id") == details["set_id"])
         .withColumn("others", blocks(F.col("all") - F.col("main.count")))
         .withColumn("mains", blocks(F.col("main.count")))
         .withColumn("is_main", F.col("part") == F.col("main.part"))
@@ -188,7 +211,7 @@ def _open_pairs(crowded: DataFrame, parts: DataFrame, nearest: bool) -> DataFram
             "signature",
             F.least("block", "with").alias("low"),
             F.greatest("block", "with").alias("high"),
-            F.struct("set.set_id", "set.size", "set.sketch", "part", "block").alias("set"),
+            F.struct("set.set_id", "set.size", "detail", "part", "block").alias("set"),
         )
     )
     cells = cells.groupBy("signature", "low", "high").agg(F.collect_list("set").alias("sets"))
@@ -237,7 +260,7 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
     described = checkpointed(
-        texts.mapInArrow(_described, f"doc_id {kind}, n_shingles long, set_id long, signatures array<long>, sketch array<long>")
+        texts.mapInArrow(_described, f"doc_id {kind}, n_shingles long, set_id long, signatures array<long>, sketch array<long>, detail array<long>")
     )
     filled = described.where("n_shingles > 0")
     sets = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
@@ -246,6 +269,7 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     described_set = F.struct("set_id", "size", "sketch").alias("set")
     shared = checkpointed(signed.join(shared, "signature").join(sets, "set_id").select("signature", "sharing", described_set))
     crowded = shared.where(F.col("sharing") > LIGHT)
+    details = filled.join(crowded.select("set.set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.first("detail").alias("detail"))
     pairs = _light_pairs(shared.where(F.col("sharing") <= LIGHT)).union(_leader_pairs(crowded))
     pairs = checkpointed(pairs.groupBy("a", "b").agg(F.count("*").alias("common")))
 
@@ -275,7 +299,7 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     # What leaders left apart in crowded signatures: again the likeliest partner of each set first, then every pair.
     tried = pairs.select("a", "b")
     for nearest in (True, False):
-        fresh = checkpointed(_open_pairs(crowded, parts, nearest).join(tried, ["a", "b"], "left_anti"))
+        fresh = checkpointed(_open_pairs(crowded, details, parts, nearest).join(tried, ["a", "b"], "left_anti"))
         more = checkpointed(verified(fresh))
         tried = tried.union(fresh)
         if not more.isEmpty():
@@ -287,7 +311,7 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     lowest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(lowest, "component").select("set_id", "component_id")
     return (
-        described.drop("signatures", "sketch")
+        described.drop("signatures", "sketch", "detail")
         .join(named, "set_id", "left")
         .select(
             "doc_id",
@@ -307,5 +331,5 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
     """Pipeline stage: one document of each group of near copies, the one with the smallest id."""
     groups = jaccard_groups(docs)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi")
     return kept.dropDuplicates(["doc_id", "text"])

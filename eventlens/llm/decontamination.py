@@ -128,6 +128,10 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pipeline stage: the documents that hold no benchmark item."""
+    """Pipeline stage: the documents that hold no benchmark item.
+
+    Nulls, empty texts and repeated rows are treated as in :func:`find_leaks`;
+    further columns of any name come through unchanged.
+    """
     leaks = find_leaks(docs, read_table(spark, base_dir, "benchmark")).select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaking")), "left_anti")
+    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leaking"]), "left_anti")

@@ -328,7 +328,11 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pipeline stage: one document of each group of near copies, the one with the smallest id."""
+    """Pipeline stage: one document of each group of near copies, the one with the smallest id.
+
+    Documents without words stand alone, repeated rows become one, and further
+    columns of any name come through unchanged.
+    """
     groups = jaccard_groups(docs)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
     kept = docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi")

@@ -125,5 +125,11 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pipeline stage: the documents in the order of the mix, some of them in several passes."""
-    return interleave(docs).sort("position").select(*docs.columns)
+    """Pipeline stage: the documents as often as the mix uses them, some of them in several passes.
+
+    Nulls, empty sources and repeated rows are treated as in
+    :func:`interleave`; further columns of any name come through unchanged.
+    The rows are not sorted by position, since shards are shuffled anyway.
+    """
+    whole = docs.select("doc_id", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    return interleave(whole).select("document.*")

@@ -75,13 +75,12 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 0, partit
     ``text_crc32`` are replaced.
     """
     text = F.encode(F.coalesce(F.col("text"), F.lit("")), "UTF-8")
-    hashed = lambda step: F.xxhash64(F.lit(seed), F.lit(step), F.col("doc_id"), F.col("text_crc32"), F.col("size"))
     rows = nested(
         docs,
         doc_id=F.col("doc_id"),
         size=(F.octet_length(text) + 8).cast("long"),
         text_crc32=F.crc32(text),
-    ).withColumn("place", hashed("partition"))
+    ).withColumn("place", F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text_crc32"), F.col("size")))
     total = docs.count()
     parts = max(1, -(-total // partition_rows))
     rows = rows.withColumn("part", F.pmod("place", F.lit(parts)).cast("int"))
@@ -91,13 +90,15 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 24, seed: int = 0, partit
     ends = [{"part": p, "ends": np.cumsum(row).tolist()} for p, row in enumerate(matrix)]
     cuts = F.broadcast(literal_table(docs.sparkSession, ends, "part:int,ends:array<bigint>"))  # a row per partition
 
-    local = F.row_number().over(W.partitionBy("part").orderBy(hashed("local"), "doc_id", "text_crc32", "size")) - 1
+    # Copies of a row have equal hashes, so rows are numbered first and permuted by their numbers.
+    numbered = lambda step: F.xxhash64(F.lit(seed), F.lit(step), F.col("part"), F.col("number"))
     sent = (
-        rows.withColumn("local", local)
+        rows.withColumn("number", F.row_number().over(W.partitionBy("part").orderBy("place", "doc_id", "text_crc32", "size")))
+        .withColumn("local", F.row_number().over(W.partitionBy("part").orderBy(numbered("local"), "number")) - 1)
         .join(cuts, "part")
         .withColumn("shard", F.size(F.filter("ends", lambda end: end <= F.col("local"))))
-        .withColumn("order", hashed("shard"))
-        .drop("ends", "local", "part", "place")
+        .withColumn("order", numbered("shard"))
+        .drop("ends", "local", "number", "part", "place")
     )
     placed = ranked(sent, "shard", "order", ["doc_id", "text_crc32", "size"], rows=total // shards)
     results = {c: F.col(c) for c in ("size", "text_crc32", "shard")}
@@ -119,5 +120,5 @@ def document_shards(spark: SparkSession, base_dir: str, shards: int = 24) -> Dat
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pipeline stage: the documents with their shard and slot."""
+    """Pipeline stage: the documents with their shard and slot; odd rows are placed as in :func:`shuffle_into_shards`."""
     return shuffle_into_shards(docs)

@@ -53,6 +53,8 @@ FAR = 102
 DETAIL = 2048
 #: Hashes per shingle for it; the more cells a small set fills, the sharper the comparison.
 DETAIL_SPREAD = 16
+#: Members of crowded signatures with up to this many shingles bring them along and are compared exactly at once.
+LISTED = 1000
 #: Most rows of ids that are broadcast; larger tables are joined by shuffle.
 BROADCAST_ROWS = 500_000
 
@@ -156,15 +158,39 @@ def _leader_pairs(crowded: DataFrame) -> DataFrame:
     )
 
 
+def _similar(codes: np.ndarray, ends: np.ndarray, sizes: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether each pair of sets reaches the similarity.
+
+    ``codes`` holds the members of all sets, those of set k up to ``ends[k]``;
+    ``one`` comes in order.  Pairs with a set that is not listed count as similar.
+    """
+    result = np.ones(len(one), bool)
+    mark, marked = np.zeros(codes.max(initial=0) + 1, bool), codes[:0]
+    starts = np.concatenate(([0], ends))
+    last = -1
+    for place, (a, b) in enumerate(zip(one.tolist(), other.tolist())):
+        if starts[a] == ends[a] or starts[b] == ends[b]:
+            continue
+        if a != last:
+            mark[marked] = False
+            marked, last = codes[starts[a] : ends[a]], a
+            mark[marked] = True
+        common = np.count_nonzero(mark[codes[starts[b] : ends[b]]])
+        result[place] = 100 * common >= PERCENT * (sizes[a] + sizes[b] - common)
+    return result
+
+
 def _compared(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.RecordBatch]:
-    """The possible pairs between the blocks ``low`` and ``high`` whose sets are in different components.
+    """The likely links between the blocks ``low`` and ``high`` whose sets are in different components.
 
     With ``nearest``, only those of each set and its likeliest partner.
     """
     for batch in batches:
         for row in range(batch.num_rows):
             low, high = batch.column("low")[row].as_py(), batch.column("high")[row].as_py()
-            ids, sizes, details, parts, blocks = batch.column("sets").slice(row, 1).flatten().flatten()
+            ids, sizes, details, members, parts, blocks = batch.column("sets").slice(row, 1).flatten().flatten()
+            codes = np.unique(members.flatten().to_numpy(), return_inverse=True)[1]
+            ends = np.cumsum(members.value_lengths().to_numpy())
             ids, sizes, parts, blocks = (x.to_numpy() for x in (ids, sizes, parts, blocks))
             details = details.flatten().to_numpy().reshape(len(ids), -1)
             x, y = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
@@ -173,6 +199,8 @@ def _compared(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.R
                 apart += np.bitwise_count(word[x][:, None] ^ word[y])
             least, most = np.minimum(sizes[x][:, None], sizes[y]), np.maximum(sizes[x][:, None], sizes[y])
             possible = (parts[x][:, None] != parts[y]) & (100 * least >= PERCENT * most) & (apart <= most_apart(least + most))
+            i, j = np.nonzero(possible)
+            possible[i, j] = _similar(codes, ends, sizes, x[i], y[j])
             if nearest and possible.any():
                 apart[~possible] = DETAIL + 1
                 kept = np.zeros_like(possible)
@@ -186,9 +214,9 @@ def _compared(batches: Iterator[pa.RecordBatch], nearest: bool) -> Iterator[pa.R
 
 
 def _open_pairs(crowded: DataFrame, details: DataFrame, parts: DataFrame, nearest: bool) -> DataFrame:
-    """All possible pairs of sets that share a crowded signature and are not in one component yet.
+    """All likely links between sets that share a crowded signature and are not in one component yet.
 
-    ``details`` has the finer sketch of each set.  With ``nearest``, only the
+    ``details`` has the finer sketch of each set and the members of all but large ones.  With ``nearest``, only the
     pair of each set whose sketches differ least.
     The members of a signature's largest component are only compared with the
     others.
@@ -211,7 +239,7 @@ def _open_pairs(crowded: DataFrame, details: DataFrame, parts: DataFrame, neares
             "signature",
             F.least("block", "with").alias("low"),
             F.greatest("block", "with").alias("high"),
-            F.struct("set.set_id", "set.size", "detail", "part", "block").alias("set"),
+            F.struct("set.set_id", "set.size", "detail", "members", "part", "block").alias("set"),
         )
     )
     cells = cells.groupBy("signature", "low", "high").agg(F.collect_list("set").alias("sets"))
@@ -269,7 +297,6 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     described_set = F.struct("set_id", "size", "sketch").alias("set")
     shared = checkpointed(signed.join(shared, "signature").join(sets, "set_id").select("signature", "sharing", described_set))
     crowded = shared.where(F.col("sharing") > LIGHT)
-    details = filled.join(crowded.select("set.set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.first("detail").alias("detail"))
     pairs = _light_pairs(shared.where(F.col("sharing") <= LIGHT)).union(_leader_pairs(crowded))
     pairs = checkpointed(pairs.groupBy("a", "b").agg(F.count("*").alias("common")))
 
@@ -280,6 +307,11 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["set_id"])
     )
 
+    wide = crowded.select("set.set_id").distinct()
+    listed = F.when(F.size("members") <= LISTED, F.col("members")).otherwise(F.array().cast("array<int>"))
+    details = members.select("set_id", listed.alias("members")).join(wide, "set_id", "left_semi")
+    details = details.join(filled.groupBy("set_id").agg(F.first("detail").alias("detail")), "set_id")
+
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = _sized(pairs.select("a", "b"))
         side = lambda c: pairs.join(members.withColumnsRenamed({"set_id": c, "members": f"{c}_members"}), c)

@@ -178,8 +178,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
     Nulls, empty and very long texts and repeated rows are judged as in
     :func:`judge`; further columns of any name come through unchanged, and an
-    empty table stays empty.  The rows are written with their statistics, which
-    are costlier to compute again than to store.
+    empty table stays empty.
     """
     whole = docs.select("doc_id", "text", "lang", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
-    return judge(whole, ["document"]).where("kept").select("document.*")
+    return judge(whole, ["document", "text"]).where("kept").select("document.*")

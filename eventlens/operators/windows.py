@@ -68,13 +68,15 @@ def count_windows(
     size: int,
     aggs: list[Column],
     width: int | None = None,
+    rank: str | None = None,
 ) -> DataFrame:
     """One result per ``size`` consecutive rows of a key in arrival order.
 
     Rows are numbered per key (hot-key safe); window ``w`` holds rows
     ``size*(w-1)+1 .. size*w``.  An incomplete last window is not emitted.
+    ``rank`` names a column that already numbers the rows.
     """
-    ranked = arrival_rank(df, keys, order, "_r", width)
+    ranked = arrival_rank(df, keys, order, "_r", width) if rank is None else df.withColumn("_r", F.col(rank))
     grouped = ranked.withColumn("window_no", F.floor((F.col("_r") - 1) / F.lit(size)).cast("bigint") + 1)
     return (
         grouped.groupBy(*keys, "window_no")
@@ -93,6 +95,7 @@ def sliding_count_windows(
     value: str,
     chunk: int = 4096,
     width: int | None = None,
+    rank: str | None = None,
 ) -> DataFrame:
     """At every ``slide``-th row of a key, count and sum the last ``size`` rows.
 
@@ -102,9 +105,10 @@ def sliding_count_windows(
     chunk.  The frame window is therefore bounded by ``chunk + size`` rows
     whatever the key skew.
     Returns ``keys``, the order columns of the emitting row, ``n`` and
-    ``vc_sum``.
+    ``vc_sum``.  ``rank`` names a column that already numbers the rows.
     """
-    ranked = arrival_rank(df, keys, order, "_r", width).select(*keys, *order, value, "_r")
+    ranked = arrival_rank(df, keys, order, "_r", width) if rank is None else df.withColumn("_r", F.col(rank))
+    ranked = ranked.select(*keys, *order, value, "_r")
 
     def chunk_of(r):
         return F.floor((r - 1) / F.lit(chunk)).cast("bigint")

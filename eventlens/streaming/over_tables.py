@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.sources.storage import new_work_dir
 from eventlens.streaming import jobs
+from eventlens.streaming.count_windows import count_windows_stream, sliding_count_windows_stream
 from eventlens.streaming.inactivity import timed_inactivity_stream
 from eventlens.streaming.thresholds import corrected_alerts_stream
 
@@ -98,6 +99,18 @@ def sensor_timed_inactivity_stream(spark: SparkSession, base_dir: str, work_dir:
     return results["fired"].union(results["pending"])
 
 
+def sensor_count_windows_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """One result per five readings of a sensor, from the feed read as a stream."""
+    work = work_dir or new_work_dir(spark, "count-windows")
+    return count_windows_stream(spark, base_dir, work, _glob("sensor_lines"))["windows"]
+
+
+def sensor_sliding_count_windows_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The last five readings at every second reading of a sensor, from the feed read as a stream."""
+    work = work_dir or new_work_dir(spark, "sliding-count-windows")
+    return sliding_count_windows_stream(spark, base_dir, work, _glob("sensor_lines"))["windows"]
+
+
 def sensor_stream_session_windows_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Closed 5-second-gap sessions per sensor under a 3-second watermark."""
     work = work_dir or new_work_dir(spark, "session-windows")

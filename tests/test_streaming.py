@@ -8,6 +8,7 @@ import pytest
 
 from eventlens.plans import alerts, feed, sensor_windows, sensors, text, trades
 from eventlens.streaming import jobs, over_tables
+from eventlens.streaming.count_windows import count_windows_stream, sliding_count_windows_stream
 from eventlens.streaming.inactivity import timed_inactivity_stream
 from eventlens.streaming.thresholds import corrected_alerts_stream
 from tests.oracle import assert_matches
@@ -52,6 +53,16 @@ STREAM_JOBS = [
         lambda s, f, w: jobs.bounded_lateness_stream(s, f, w, "*.parquet", 1)["windows"],
         sensor_windows.BOUNDED_LATENESS_WINDOWS_SQL,
     ),
+    (
+        "count windows",
+        lambda s, f, w: count_windows_stream(s, f, w, "*.parquet", 1)["windows"],
+        sensor_windows.COUNT_WINDOWS_SQL,
+    ),
+    (
+        "sliding count windows",
+        lambda s, f, w: sliding_count_windows_stream(s, f, w, "*.parquet", 1)["windows"],
+        sensor_windows.SLIDING_COUNT_WINDOWS_SQL,
+    ),
     (
         "counter",
         lambda s, f, w: jobs.line_counter_stream(s, f, w, "*.parquet", 1)["numbers"],

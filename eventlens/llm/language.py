@@ -34,7 +34,7 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 def letters(text: str | None) -> str:
     """The words of a text in lower case between single spaces; empty if it has no letter."""
     words = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    return f" {words} " if words else ""
+    return f" {words} " if any(c.isalpha() for c in words) else ""  # fractions and the like are no letters
 
 
 def character_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

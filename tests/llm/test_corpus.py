@@ -385,3 +385,8 @@ def test_toxicity_ignores_who_is_mentioned(spark, odd, nothing):
     assert scores.where("(score >= 0.5) <> (toxic = 1)").count() == 0
     assert toxicity.toxicity(odd, docs, F.lit(True)).where("score between 0 and 1").count() == odd.count()
     assert toxicity.toxicity(nothing, docs, F.lit(True)).count() == 0
+
+
+def test_texts_without_letters_have_no_language():
+    assert [language.letters(t) for t in ("\u00bd \u00b2", "12 _", "", None)] == ["", "", "", ""]
+    assert language.letters("\u00bd Liter") == " \u00bd liter "

@@ -40,17 +40,27 @@ SLOT_BITS = 29
 BATCH = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15
+_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+#: Bytes hashed at a time, few enough for the processor's cache.
+_BLOCK = 1 << 15
+_POWERS = np.multiply.accumulate(np.full(_BLOCK, _BASE, np.uint64))
+_INVERSES = np.multiply.accumulate(np.full(_BLOCK, pow(_BASE, -1, 2**64), np.uint64))
 
 
 def _window_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` bytes from each position of ``data``."""
-    n = len(data)
-    if n < length:
-        return np.empty(0, np.uint64)
-    power = np.multiply.accumulate(np.full(n, _BASE, np.uint64))
-    inverse = np.multiply.accumulate(np.full(n, pow(_BASE, -1, 2**64), np.uint64))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(np.arange(1, 257, dtype=np.uint64))[data] * power)))
-    return mix((sums[length:] - sums[:-length]) * inverse[: n - length + 1])
+    result = np.empty(max(len(data) - length + 1, 0), np.uint64)
+    sums = np.zeros(_BLOCK + 1, np.uint64)
+    for first in range(0, len(result), _BLOCK - length + 1):
+        block = data[first : first + _BLOCK]
+        n = len(block)
+        values = _CODES[block]
+        values *= _POWERS[:n]
+        np.cumsum(values, out=sums[1 : n + 1])
+        part = sums[length : n + 1] - sums[: n - length + 1]
+        part *= _INVERSES[: len(part)]
+        result[first : first + len(part)] = mix(part)
+    return result
 
 
 def _pieces(group: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -64,14 +74,19 @@ def _pieces(group: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     while reach * 2 <= wide:
         low, reach = np.minimum(low[:-reach], low[reach:]), reach * 2
     low = np.minimum(low[: len(low) - wide + reach], low[wide - reach :])
-    ends = np.cumsum([len(x) for x in group])
-    text = np.searchsorted(ends, np.arange(len(low)), side="right")
-    whole = np.arange(len(low)) + LENGTH <= ends[text]
-    change = np.flatnonzero(np.diff(low, prepend=~low[:1]).astype(bool) | (np.diff(text, prepend=-1) != 0) | (np.diff(whole, prepend=False) != 0))
+    lengths = np.array([len(x) for x in group])
+    ends = np.cumsum(lengths)
+    new = np.ones(len(low), bool)
+    np.not_equal(low[1:], low[:-1], out=new[1:])
+    # A run ends where its text does, and where less than a whole suffix is left of it.
+    edges = np.concatenate((ends, np.maximum(ends - LENGTH + 1, ends - lengths)))
+    new[edges[edges < len(low)]] = True
+    change = np.flatnonzero(new)
     sizes = np.diff(np.append(change, len(low)))
-    kept = whole[change]
-    change, sizes = change[kept], sizes[kept]
-    return text[change], low[change], change - (ends - [len(x) for x in group])[text[change]], sizes
+    text = np.searchsorted(ends, change, side="right")
+    kept = change + LENGTH <= ends[text]
+    change, sizes, text = change[kept], sizes[kept], text[kept]
+    return text, low[change], change - (ends - lengths)[text], sizes
 
 
 def _slot(key: np.ndarray) -> np.ndarray:
@@ -162,9 +177,9 @@ class SuffixLevels:
     def add(self, keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """Index a batch and tell which of its suffixes an earlier document has.
 
-        ``docs`` ascends from batch to batch, and no document is in two batches.
+        ``docs`` ascends within a batch and from batch to batch, and no document is in two batches.
         """
-        order = np.lexsort((docs, keys))
+        order = np.argsort(keys, kind="stable")
         suffixes, owner = keys[order], docs[order]
         head = np.flatnonzero(np.diff(suffixes, prepend=~suffixes[:1]).astype(bool))
         lengths = np.diff(np.append(head, len(suffixes)))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.partitioning import add_one, key_by, partition_map, random_rebalance, rebalance
@@ -136,3 +136,60 @@ SELECT gateway,
 FROM q GROUP BY gateway, CAST(floor(epoch_us(arrived) / 3600000000) AS BIGINT)
 """
 )
+
+
+def silences(lines: DataFrame, block_s: int = 60) -> DataFrame:
+    """Per gateway and hour with a line, the longest time until the gateway's next line.
+
+    A silence belongs to the hour in which it begins; after its last line a
+    gateway is silent until the newest line of the whole feed.  ``lines`` has
+    ``gateway`` and ``arrived``.  Times are compared within blocks of
+    ``block_s`` seconds, and a block knows only when the next one starts, so
+    a busy gateway is spread over many tasks.
+    """
+    times = lines.where("arrived is not null").select("gateway", F.unix_micros("arrived").alias("_at")).distinct()
+    end = lines.agg(F.max(F.unix_micros("arrived"))).first()[0]
+    hour_us = F.lit(3_600_000_000)
+    block = ["gateway", "_hour", "_block"]
+    placed = times.withColumn("_hour", F.floor(F.col("_at") / hour_us).cast("bigint")).withColumn(
+        "_block", F.floor(F.pmod("_at", hour_us) / F.lit(block_s * 1_000_000)).cast("bigint")
+    )
+    longest = lambda until: F.struct((until - F.col("_at")).alias("us"), (-F.col("_at")).alias("before"))
+    following = F.lead("_at").over(Window.partitionBy(*block).orderBy("_at"))
+    blocks = (
+        placed.withColumn("_next", following)
+        .groupBy(*block)
+        .agg(
+            F.max(F.when(F.col("_next").isNotNull(), longest(F.col("_next")))).alias("_inside"),
+            F.min("_at").alias("_first"),
+            F.max("_at").alias("_at"),
+        )
+    )
+    next_block = F.lead("_first", 1, end).over(Window.partitionBy("gateway").orderBy("_hour", "_block"))
+    best = blocks.withColumn("_after", longest(next_block)).groupBy("gateway", "_hour").agg(
+        F.max(F.greatest("_inside", "_after")).alias("_best")
+    )
+    return best.select(
+        "gateway",
+        F.timestamp_micros(F.col("_hour") * hour_us).alias("hour"),
+        (F.col("_best.us") / 1_000_000).alias("longest_silence_s"),
+        F.timestamp_micros(-F.col("_best.before")).alias("silent_from"),
+    )
+
+
+def sensor_silent_gateways(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Longest silence per gateway and hour, to spot gateways that stop sending."""
+    return silences(read_table(spark, base_dir, "sensor_lines").select("gateway", "arrived"))
+
+
+SENSOR_SILENT_GATEWAYS_SQL = """
+WITH t AS (SELECT DISTINCT gateway, epoch_us(arrived) AS a FROM sensor_lines WHERE arrived IS NOT NULL),
+s AS (
+  SELECT gateway, a,
+    coalesce(lead(a) OVER (PARTITION BY gateway ORDER BY a), (SELECT max(a) FROM t)) - a AS silence
+  FROM t
+)
+SELECT gateway, make_timestamp(CAST(floor(a / 3600000000) AS BIGINT) * 3600000000) AS hour,
+  max(silence) / 1000000 AS longest_silence_s, make_timestamp(arg_min(a, (-silence, a))) AS silent_from
+FROM s GROUP BY gateway, CAST(floor(a / 3600000000) AS BIGINT)
+"""

@@ -8,7 +8,7 @@ partial row per task and window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.lateness import drop_late_for_windows
@@ -381,3 +381,62 @@ def trade_text_files_vwap(
         f"{out_dir}/rejects"
     )
     return spark.read.text(f"{out_dir}/vwap")
+
+
+def volume_profile(trades_df: DataFrame, size_s: int = 60) -> DataFrame:
+    """Per stock and window of the time of day, the mean share of a day's volume that is traded in it.
+
+    Every date on which the stock has volume weighs the same; a date without
+    a trade in the window counts as a share of 0.  ``days`` is the number of
+    those dates.  After the first aggregate a stock has at most one row per
+    date and window, so the windows below stay small however busy it is.
+    """
+    window = F.floor(F.col("day_s") / size_s).cast("bigint")
+    traded = (
+        trades_df.where("volume > 0")
+        .groupBy("stock_code", "trade_date", window.alias("_window"))
+        .agg(F.sum(F.col("volume").cast("bigint")).alias("_volume"))
+    )
+    day = Window.partitionBy("stock_code", "trade_date")
+    shares = traded.select(
+        "stock_code",
+        "_window",
+        (F.col("_volume") / F.sum("_volume").over(day)).alias("_share"),
+        (F.row_number().over(day.orderBy("_window")) == 1).cast("bigint").alias("_new_day"),
+    )
+    summed = shares.groupBy("stock_code", "_window").agg(F.sum("_share").alias("_share"), F.sum("_new_day").alias("_days"))
+    days = F.sum("_days").over(Window.partitionBy("stock_code"))
+    return summed.select(
+        "stock_code",
+        F.timestamp_seconds(F.col("_window") * size_s).alias("window_start"),
+        (F.col("_share") / days).alias("mean_share"),
+        days.alias("days"),
+    )
+
+
+def trade_volume_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average share of the day's volume per stock and minute, to schedule orders that aim at the VWAP."""
+    return volume_profile(dated_trades(_lines(spark, base_dir)))
+
+
+TRADE_VOLUME_PROFILE_SQL = (
+    "WITH"
+    + TRADES_CTE
+    + DATED_CTE
+    + """,
+days AS (
+  SELECT stock_code, trade_day, sum(CAST(volume AS BIGINT)) AS total FROM dated WHERE volume > 0 GROUP BY ALL
+),
+n AS (SELECT stock_code, count(*) AS days FROM days GROUP BY stock_code),
+minutes AS (
+  SELECT stock_code, trade_day, CAST(floor(day_s / 60) AS BIGINT) AS w, sum(CAST(volume AS BIGINT)) AS v
+  FROM dated WHERE volume > 0 GROUP BY ALL
+)
+SELECT m.stock_code, make_timestamp(m.w * 60000000) AS window_start,
+  sum(CAST(m.v AS DOUBLE) / CAST(d.total AS DOUBLE)) / any_value(n.days) AS mean_share,
+  CAST(any_value(n.days) AS BIGINT) AS days
+FROM minutes m JOIN days d ON m.stock_code = d.stock_code AND m.trade_day = d.trade_day
+  JOIN n ON m.stock_code = n.stock_code
+GROUP BY m.stock_code, m.w
+"""
+)

@@ -12,6 +12,7 @@ CASES = [
     (feed.line_index, feed.LINE_INDEX_SQL),
     (feed.restartable_line_counter, feed.RESTARTABLE_LINE_COUNTER_SQL),
     (feed.sensor_feed_quality, feed.SENSOR_FEED_QUALITY_SQL),
+    (feed.sensor_silent_gateways, feed.SENSOR_SILENT_GATEWAYS_SQL),
     (sensors.sensor_running_top3, sensors.SENSOR_RUNNING_TOP3_SQL),
     (sensors.sensor_histogram_snapshots, sensors.SENSOR_HISTOGRAM_SNAPSHOTS_SQL),
 ]

@@ -14,6 +14,7 @@ CASES = [
     (jobs.trade_stream_vwap, jobs.TRADE_STREAM_VWAP_SQL),
     (jobs.trade_minute_bars, jobs.TRADE_MINUTE_BARS_SQL),
     (jobs.trade_vwap_corrections, jobs.TRADE_VWAP_CORRECTIONS_SQL),
+    (jobs.trade_volume_profile, jobs.TRADE_VOLUME_PROFILE_SQL),
 ]
 
 

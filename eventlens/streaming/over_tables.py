@@ -17,6 +17,7 @@ from eventlens.sources.storage import new_work_dir
 from eventlens.streaming import jobs
 from eventlens.streaming.count_windows import count_windows_stream, sliding_count_windows_stream
 from eventlens.streaming.inactivity import timed_inactivity_stream
+from eventlens.streaming.rolled_files import rolled_feed_stream
 from eventlens.streaming.thresholds import corrected_alerts_stream
 
 
@@ -149,3 +150,8 @@ def marks_history_join_stream(spark: SparkSession, base_dir: str, work_dir: str
     """All-history pairs of the two mark streams from a stream-stream join."""
     work = work_dir or new_work_dir(spark, "history-join")
     return jobs.history_join_stream(spark, base_dir, work, _glob("left_marks"), _glob("right_marks"))
+
+
+def rolled_feed_archive_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Archive the sensor feed into hourly text files that close by size and age, and read them back."""
+    return rolled_feed_stream(spark, base_dir, work_dir or new_work_dir(spark, "rolled-feed"), _glob("sensor_lines"))

@@ -50,6 +50,12 @@ def _complete_attempt(spark: SparkSession, batch_dir) -> str | None:
     return None
 
 
+def completed_attempt(spark: SparkSession, folder: str, batch_id: int) -> str | None:
+    """Path of one complete attempt of batch ``batch_id``, found without listing other batches."""
+    batch_dir, fs = _fs(spark, os.path.join(folder, f"batch={batch_id}"))
+    return _complete_attempt(spark, batch_dir) if fs.exists(batch_dir) else None
+
+
 def completed_batches(spark: SparkSession, folder: str) -> dict[int, str]:
     """Batch id -> path of one complete attempt, for every completed batch."""
     jpath, fs = _fs(spark, folder)
@@ -80,8 +86,7 @@ def latest_state(spark: SparkSession, state_dir: str, before: int | None = None)
     if before == 0:
         return None
     if before is not None:
-        folder, fs = _fs(spark, os.path.join(state_dir, f"batch={before - 1}"))
-        attempt = _complete_attempt(spark, folder) if fs.exists(folder) else None
+        attempt = completed_attempt(spark, state_dir, before - 1)
         if attempt is not None:
             return spark.read.parquet(attempt)
     done = completed_batches(spark, state_dir)

@@ -264,13 +264,58 @@ def test_ranks_span_buckets(spark):
 
 
 def test_licence_lines(spark, odd, nothing):
-    texts = ["Some text\nreleased under   the MIT license!\nmore", "All rights reserved.\nAll rights reserved.", "All the rights of man", None, ""]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # Invented texts around the usual wording of notices.
+    granted = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated"
+        " documentation files (the \"Software\"), to deal\n * in the Software without restriction"
+    )
+    share_alike = "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License."
+    texts = [
+        "Some text\nreleased under   the MIT license!\nmore",
+        "All rights reserved.\nAll rights reserved.",
+        "All the rights of man are reserved to all",
+        None,
+        "",
+        f"/*\n * {granted} */",
+        "Copyright 2020 Example Corp. All rights reserved. " + "and so on " * 30_000,
+        "word " * 20_000 + share_alike + " And then some more. All rights reserved.",
+    ]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, license string")
     found = licenses.scan_licenses(docs)
-    assert rows_of(found, "doc_id") == [(0, "MIT", 1.0, 1, 1), (1, "proprietary", 1.0, 0, 2)]
+    assert rows_of(found, "doc_id", "word") == [
+        (0, "MIT", 1.0, 2, 1),
+        (1, "proprietary", 1.0, 0, 2),
+        (5, "MIT", 1.0, 0, 1),
+        (6, "proprietary", 1.0, 4, 1),
+        (7, "CC-BY-SA-4.0", 1.0, 20_000, 1),
+        (7, "proprietary", 1.0, 20_018, 1),
+    ]
     assert licenses.scan_licenses(odd).count() == licenses.scan_licenses(nothing).count() == 0
 
 
+def test_license_windows_match_plain_python(spark):
+    """The best similarity of each licence equals that of a search over all windows."""
+    rng = random.Random(3)
+    templates = {"one": ["a b c d e f g h"], "two": ["x y z x y w"]}
+    texts = [" ".join(rng.choice(t[0].split() if rng.random() < 0.9 else ["q"]) for _ in range(5)) for t in templates.values()]
+    for words in [t[0].split() for t in templates.values()] * 40:
+        changed = [w if rng.random() < 0.95 else "q" for w in words]
+        texts.append(" ".join(["q"] * rng.randrange(9) + changed + ["p"] * rng.randrange(9)))
+    grams = lambda words: set(zip(words, words[1:]))
+
+    def best(text, template):
+        words, wanted = text.split(), grams(template.split())
+        n = len(template.split())
+        return max(2 * len(w & wanted) / (len(w) + len(wanted)) for w in (grams(words[i : i + n]) for i in range(len(words) - 1)))
+
+    expected = {
+        (i, name): best(text, t) for i, text in enumerate(texts) for name, (t,) in templates.items() if best(text, t) >= 0.8
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.license): r.similarity for r in licenses.scan_licenses(docs, templates).collect()}
+    assert found == pytest.approx(expected) and len(expected) > 20
+
+
 # --- web archives ---
 
 

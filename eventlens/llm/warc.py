@@ -65,7 +65,7 @@ def _writer(folder: str, file_bytes: int, date: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
         out = shard = None
-        done, refers = [], {}
+        done, refers, linked = [], {}, None
         part = records = size = 0
 
         def close() -> None:
@@ -77,9 +77,10 @@ def _writer(folder: str, file_bytes: int, date: str):
                 if row.shard != shard:
                     if out:
                         close()
-                    out, shard, part, refers = None, row.shard, 0, {}
-                if row.html is None and row.target is not None:  # a link comes just before its page
-                    refers = {row.page: row.target}
+                    out, shard, part = None, row.shard, 0
+                if row.html is None and row.target is not None:  # links come just before the rows of their page
+                    refers = {**(refers if row.page == linked else {}), row.digest: row.target}
+                    linked = row.page
                     continue
                 if out and size >= file_bytes:
                     close()
@@ -87,7 +88,8 @@ def _writer(folder: str, file_bytes: int, date: str):
                 if not out:
                     written, records, size = f"temporary-{uuid.uuid4().hex}", 0, 0
                     out = store.open_output_stream(f"{root}/{written}", compression=None)
-                data = _record(row.page, row.url or "", row.html, refers.get(row.page), date)
+                refers_to = refers.get(hashlib.sha1(row.html).hexdigest()) if refers and row.page == linked else None
+                data = _record(row.page, row.url or "", row.html, refers_to, date)
                 out.write(data)
                 records, size = records + 1, size + len(data)
         if out:
@@ -122,7 +124,7 @@ def write_archives(
 
     Of pages with equal payloads, the one with the smallest ``page_id`` is a
     response and the others revisit it.  Rows that repeat this id stay
-    responses.  ``shard_bytes`` is the payload that a task gets, unless more
+    responses.  A page that occurs with several payloads has a record for each.  ``shard_bytes`` is the payload that a task gets, unless more
     falls on one 4096th of the id range; ``file_bytes`` is the compressed size
     at which a file is closed.
 
@@ -146,12 +148,12 @@ def write_archives(
 
     hashed = pages.select("page_id", F.sha1("html").alias("digest"))
     first = hashed.groupBy("digest").agg(F.min("page_id").alias("target"), F.count("*").alias("n")).where("n > 1")
-    links = hashed.join(first, "digest").where("page_id <> target").select("page_id", "target").distinct()
+    links = hashed.join(first, "digest").where("page_id <> target").select("page_id", "target", "digest").distinct()
     # Links and pages meet in the sorted partitions of the writer, so payloads are shuffled once.
-    rows = pages.withColumn("target", F.lit(None).cast("long")).unionByName(links, allowMissingColumns=True)
+    rows = pages.withColumn("target", F.lit(None).cast("long")).unionByName(links, allowMissingColumns=True)  # adds the digest
     page = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
     placed = rows.select(
-        F.get(of_bucket, bucket).alias("shard"), "page_id", page.alias("page"), "url", F.col("target").cast("string"), "html"
+        F.get(of_bucket, bucket).alias("shard"), "page_id", page.alias("page"), "url", F.col("target").cast("string"), "digest", "html"
     )
     written = (
         placed.repartitionById(shard + 1, F.col("shard"))
@@ -226,7 +228,8 @@ def _members(stream) -> Iterator[bytes]:
 
 def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
     """All records of the archives that ``manifest`` lists, their payloads checked against the digests."""
-    files = manifest.select("file").repartition("file")
+    files = manifest.select("file")
+    files = files.repartition(max(files.count(), 1))  # with a number, Spark does not merge the tasks of so small a table
     return files.mapInPandas(_reader(folder), RECORDS)
 
 

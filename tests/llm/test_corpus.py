@@ -319,6 +319,19 @@ def test_license_windows_match_plain_python(spark):
 # --- web archives ---
 
 
+def test_a_page_with_two_payloads_keeps_both_and_files_are_read_in_many_tasks(spark):
+    pages = [(1, "a", "<p>x</p>"), (2, "b", "<p>x</p>"), (2, "b", "<p>other</p>"), (3, "c", "<p>other</p>"), (3, "c", "<p>x</p>")]
+    folder = new_work_dir(spark, "test-warc")
+    manifest = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, file_bytes=1)
+    records = warc.read_archives(manifest, folder)
+    got = {(r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in records.collect()}
+    digest = lambda s: base64.b32encode(hashlib.sha1(s.encode()).digest()).decode()
+    first = {"<p>x</p>": 1, "<p>other</p>": 2}
+    kind = lambda page, html: ("response", None) if page == first[html] else ("revisit", str(first[html]))
+    assert got == {(str(page), digest(html), *kind(page, html)) for page, _, html in pages}
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/ü", "<p>x</p>"), (2, None, None), (3, "http://b", "<p>x</p>"), (4, "u", ""), (5, "u", "é" * 70_000), (5, "u", "é" * 70_000), (None, "n", "z")]
     table = spark.createDataFrame([(*p, "e") for p in pages], "page_id long, url string, html string, target string")

@@ -12,7 +12,8 @@ Spark spreads the suffixes so that equal ones meet: a suffix is assigned by the
 smallest hash of the short strings within its first 50 bytes.  Neighbouring
 suffixes mostly agree on it, so they travel together as one piece of text.
 Pieces whose key occurs once in the whole corpus cannot match anything and stay
-at home; a bitmap of fixed size tells most of them.
+at home; a bitmap that grows with the corpus tells most of them.  A piece that an
+earlier document has as a whole is removed as a whole, without a look at its suffixes.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ from eventlens.sources.tables import read_table
 LENGTH = 50
 #: Length of the short strings whose smallest hash assigns a suffix.
 GRAM = 20
-#: The bitmap has 2 ** SLOT_BITS bits, in ranges of 2 ** 16.
-SLOT_BITS = 29
+#: The bitmap has at most 2 ** SLOT_BITS bits (512 MB), in ranges of 2 ** 16.
+SLOT_BITS = 32
+#: Pieces are dealt to partitions by this many bits of their key.
+KEY_BITS = 16
 #: Suffixes that make up a batch of the index.
 BATCH = 2_000_000
 
@@ -89,15 +92,20 @@ def _pieces(group: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return text, low[change], change - (ends - lengths)[text], sizes
 
 
-def _slot(key: np.ndarray) -> np.ndarray:
+def slot_bits(n_bytes: int) -> int:
+    """Size of the bitmap, as a power of two, for texts of ``n_bytes``: 12 to 24 bits for each piece of about 16 suffixes."""
+    return min(max((n_bytes * 3 // 4).bit_length(), 17), SLOT_BITS)
+
+
+def _slot(key: np.ndarray, bits: int) -> np.ndarray:
     """The bit of each key.  Keys are minima and lie close to 0, so they are scrambled again."""
-    return mix(key + np.uint64(1)) >> np.uint64(64 - SLOT_BITS)
+    return mix(key + np.uint64(1)) >> np.uint64(64 - bits)
 
 
-def _slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _slots(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.DataFrame]:
     """For each range of slots, those that the pieces of the batch hit once and more than once."""
     for batch in batches:
-        found = [_slot(_pieces(group)[1]) for _, group in chunks(batch["text"].tolist())]
+        found = [_slot(_pieces(group)[1], bits) for _, group in chunks(batch["text"].tolist())]
         slots, times = np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, np.uint64), np.empty(0))
         ranges = slots >> np.uint64(16)
         numbers, first = np.unique(ranges, return_index=True)
@@ -132,9 +140,9 @@ def _bitmaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([finished()])
 
 
-def _load_bitmap(path: str) -> np.ndarray:
+def _load_bitmap(path: str, size: int) -> np.ndarray:
     store, root = fs.FileSystem.from_uri(path)
-    bits = np.zeros((1 << (SLOT_BITS - 16), 1 << 13), np.uint8)
+    bits = np.zeros((1 << (size - 16), 1 << 13), np.uint8)
     for file in store.get_file_info(fs.FileSelector(root)):
         if file.path.endswith(".parquet"):
             table = pq.read_table(file.path, filesystem=store)
@@ -143,21 +151,21 @@ def _load_bitmap(path: str) -> np.ndarray:
     return bits.ravel()
 
 
-def _sender(bitmap: str):
+def _sender(bitmap: str, size_bits: int):
     """A function that cuts out the pieces whose key may occur elsewhere."""
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = _load_bitmap(bitmap)
+        bits = _load_bitmap(bitmap, size_bits)
         for batch in batches:
             ids, rows = batch["doc_id"].to_numpy(), batch["row_id"].to_numpy()
             for first, group in chunks(batch["text"].tolist()):
                 text, key, start, size = _pieces(group)
-                slot = _slot(key).astype(np.int64)
+                slot = _slot(key, size_bits).astype(np.int64)
                 shared = np.flatnonzero(bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
                 text, start, size = text[shared], start[shared], size[shared]
                 yield pd.DataFrame(
                     {
-                        "key": key[shared].astype(np.int64),
+                        "key": (_slot(key[shared], KEY_BITS)).astype(np.int32),
                         "doc_id": ids[first + text],
                         "row_id": rows[first + text],
                         "start": start,
@@ -198,9 +206,17 @@ class SuffixLevels:
 
 def _match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Covered byte ranges of the pieces of a partition, which come in the order of ``doc_id``."""
-    index, waiting, size = SuffixLevels(), [], 0
+    whole, index, waiting, size = SuffixLevels(), SuffixLevels(), [], 0
 
     def finish(pieces: pd.DataFrame) -> pd.DataFrame:
+        contents = pd.util.hash_array(pieces["data"].to_numpy(object), categorize=False)
+        known = whole.add(contents, pieces["doc_id"].to_numpy())
+        copies, pieces = pieces[known], pieces[~known]
+        ends = copies["start"] + copies["data"].str.len().astype(np.int64)
+        covered = pd.DataFrame({"row_id": copies["row_id"], "start": copies["start"], "end": ends})
+        return pd.concat([covered, suffixes_of(pieces)]) if len(pieces) else covered
+
+    def suffixes_of(pieces: pd.DataFrame) -> pd.DataFrame:
         data = pieces["data"].tolist()
         lengths = np.array([len(x) for x in data])
         counts = lengths - (LENGTH - 1)
@@ -268,12 +284,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_id"))
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id")
     bitmap = new_work_dir(spark, "repeated-slots")
-    hits = docs.select("text").mapInPandas(_slots, "number long, hit binary, again binary")
+    bits = slot_bits(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    hits = docs.select("text").mapInPandas(lambda b: _slots(b, bits), "number long, hit binary, again binary")
     together = hits.repartition("number").sortWithinPartitions("number")
     together.mapInPandas(_bitmaps, "number long, bits binary").write.parquet(bitmap)
 
     pieces = rows.select(order, "text", "row_id").mapInPandas(
-        _sender(bitmap), "key long, doc_id long, row_id long, start long, data binary"
+        _sender(bitmap, bits), "key int, doc_id long, row_id long, start long, data binary"
     )
     spans = (
         pieces.repartition("key")

@@ -385,6 +385,14 @@ def test_removed_passages_match_plain_python(spark, odd, nothing):
     assert suffixes.without_repeats(nothing).count() == 0
 
 
+def test_pieces_of_a_large_corpus_stay_at_home():
+    """The bitmap has several bits for each piece, so few lone pieces hit a bit that is taken."""
+    for n_bytes in (10**7, 10**9, 9 * 10**9):
+        pieces = n_bytes / 16
+        assert 2 ** suffixes.slot_bits(n_bytes) > 5 * pieces
+    assert suffixes.slot_bits(10**12) == suffixes.SLOT_BITS
+
+
 def test_suffix_levels_grow_geometrically():
     index, rng = suffixes.SuffixLevels(), np.random.default_rng(0)
     seen = set()

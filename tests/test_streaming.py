@@ -297,3 +297,17 @@ def test_trade_vwap_and_threshold_streams_restart(spark, small_dir, scratch_dir)
     assert assert_matches(vwap, small_dir, trades.TRADE_STREAM_VWAP_SQL) > 0
     alerted = corrected_alerts_stream(spark, sensor_landing, small_dir, sw, max_files=1)["alerts"]
     assert assert_matches(alerted, small_dir, alerts.SENSOR_THRESHOLD_ALERTS_SQL) > 0
+
+
+def _marks(spark, folder, left, right):
+    spark.createDataFrame(left, "mark_id long, key string, ts long").write.parquet(f"{folder}/left_marks.parquet")
+    spark.createDataFrame(right, "mark_id long, key string, ts long, v int").write.parquet(f"{folder}/right_marks.parquet")
+    return folder
+
+
+def test_stream_interval_join_finds_each_pair_once_at_any_time(spark, tmp_path):
+    left = [(i, "a", 1000 + i) for i in range(40)]
+    right = [(i, "a", 1000 + i, 1) for i in range(40)] + [(90, None, 1000, 1)]
+    folder = _marks(spark, str(tmp_path), left, right)
+    pairs = [(r.left_id, r.right_id) for r in over_tables.marks_stream_interval_join_stream(spark, folder).collect()]
+    assert sorted(pairs) == [(a, b) for a in range(40) for b in range(max(0, a - 2), min(40, a + 3))]

@@ -311,3 +311,10 @@ def test_stream_interval_join_finds_each_pair_once_at_any_time(spark, tmp_path):
     folder = _marks(spark, str(tmp_path), left, right)
     pairs = [(r.left_id, r.right_id) for r in over_tables.marks_stream_interval_join_stream(spark, folder).collect()]
     assert sorted(pairs) == [(a, b) for a in range(40) for b in range(max(0, a - 2), min(40, a + 3))]
+
+
+def test_pairs_of_one_hot_key_are_made_by_many_tasks(spark, tmp_path):
+    folder = _marks(spark, str(tmp_path), [(i, "a", i) for i in range(200)], [(i, "a", i, 1) for i in range(100)])
+    pairs = over_tables.marks_history_join_stream(spark, folder)
+    assert pairs.distinct().count() == pairs.count() == 20_000
+    assert len(pairs.inputFiles()) > 4

@@ -33,6 +33,9 @@ STATE_BLOCK = -(2**63)
 # Target number of rows per block when the width is derived from the data.
 DEFAULT_ROWS_PER_BLOCK = 1 << 17
 
+# Rows that one task sorts at a time, on average, once a table is large.
+ROWS_PER_TASK = 1 << 18
+
 SUMMARY_KINDS = ("sum", "count", "min", "max", "first", "last")
 
 
@@ -80,6 +83,19 @@ def block_width_for(
     return max(1, (hi - lo + 1) * rows_per_block // max(1, n))
 
 
+def spread(df: DataFrame, cols: list[str], rows: int) -> DataFrame:
+    """Bring equal ``cols`` together, in tasks of about ``ROWS_PER_TASK`` of the table's ``rows``.
+
+    Spark merges shuffle partitions by their compressed size.  Readings compress
+    so well that a task would get tens of millions of rows to sort, so large
+    tables get a number of partitions that follows from their rows.
+    """
+    if rows <= 4 * ROWS_PER_TASK:
+        return df
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(usual, -(-rows // ROWS_PER_TASK)), *cols)
+
+
 def _order_struct(order: list[str]) -> Column:
     # A single order column is used directly so min_by/max_by keep a
     # fixed-width buffer and run as hash aggregates.
@@ -180,7 +196,7 @@ def with_block_prefix(
     )
     # Carried-state rows have no matching rows block, so the inner join
     # drops them.
-    joined = rows.join(prefix, [*keys, BLOCK], "inner")
+    joined = spread(rows, [*keys, BLOCK], df.count()).join(prefix, [*keys, BLOCK], "inner")
     in_block = (
         Window.partitionBy(*keys, BLOCK)
         .orderBy(*[F.col(c) for c in order])

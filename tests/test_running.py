@@ -242,6 +242,7 @@ def _tasks(df):
     "job",
     [
         sensors.running_max_by,
+        sensors.running_max,
     ],
 )
 def test_large_feeds_are_sorted_in_many_tasks(spark, small_dir, small_tasks, job):

@@ -244,6 +244,7 @@ def _tasks(df):
         sensors.running_max_by,
         sensors.running_max,
         sensors.running_min,
+        sensors.running_reduce,
     ],
 )
 def test_large_feeds_are_sorted_in_many_tasks(spark, small_dir, small_tasks, job):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.running import arrival_rank
+from eventlens.operators.running import arrival_rank, spread
 
 
 def _seconds(n: int) -> str:
@@ -79,7 +79,8 @@ def count_windows(
     ranked = arrival_rank(df, keys, order, "_r", width) if rank is None else df.withColumn("_r", F.col(rank))
     grouped = ranked.withColumn("window_no", F.floor((F.col("_r") - 1) / F.lit(size)).cast("bigint") + 1)
     return (
-        grouped.groupBy(*keys, "window_no")
+        spread(grouped, [*keys, "window_no"], df.count())
+        .groupBy(*keys, "window_no")
         .agg(F.count(F.lit(1)).alias("_n"), *aggs)
         .where(F.col("_n") == size)
         .drop("_n")
@@ -118,6 +119,7 @@ def sliding_count_windows(
     own = chunk_of(F.col("_r"))
     reach = F.sequence(own, chunk_of(F.col("_r") + (size - 1)))
     placed = ranked.select("*", F.explode(reach).alias("_chunk")).withColumn("_copy", F.col("_chunk") != own)
+    placed = spread(placed, [*keys, "_chunk"], df.count())
     frame = Window.partitionBy(*keys, "_chunk").orderBy("_r").rowsBetween(-(size - 1), 0)
     return (
         placed.select(

@@ -249,6 +249,7 @@ def _tasks(df):
         over_tables.sensor_jump_alerts_stream,
         over_tables.sensor_running_average_stream,
         over_tables.sensor_count_windows_stream,
+        over_tables.sensor_sliding_count_windows_stream,
     ],
 )
 def test_large_feeds_are_sorted_in_many_tasks(spark, small_dir, small_tasks, job):

@@ -251,6 +251,7 @@ def _tasks(df):
         over_tables.sensor_count_windows_stream,
         over_tables.sensor_sliding_count_windows_stream,
         sensor_windows.sliding_count_windows_job,
+        sensor_windows.count_windows_job,
     ],
 )
 def test_large_feeds_are_sorted_in_many_tasks(spark, small_dir, small_tasks, job):

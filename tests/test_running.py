@@ -259,7 +259,7 @@ def test_large_feeds_are_sorted_in_many_tasks(spark, small_dir, small_tasks, job
     assert _tasks(job(spark, small_dir)) > 40
 
 
-@pytest.mark.parametrize("job", [alerts.sensor_breach_episodes])
+@pytest.mark.parametrize("job", [alerts.sensor_breach_episodes, alerts.sensor_alert_summary])
 def test_large_feeds_are_spread_before_reports(spark, small_dir, small_tasks, capsys, job):
     job(spark, small_dir).explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out

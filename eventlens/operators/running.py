@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLOCK = "_block"
 # Block number given to carried-in state so that it precedes every real block.
@@ -152,14 +153,28 @@ def block_summaries(
     width: int,
 ) -> DataFrame:
     """One row per (key, block): the block's partial summaries."""
+    return _summarise(_with_blocks(df, order, width), keys, order, summaries)
+
+
+def _with_blocks(df: DataFrame, order: list[str], width: int) -> DataFrame:
+    return df.withColumn(BLOCK, F.floor(F.col(order[0]) / F.lit(width)).cast("bigint"))
+
+
+def _summarise(blocked: DataFrame, keys: list[str], order: list[str], summaries: dict[str, Summary]) -> DataFrame:
     order_key = _order_struct(order)
-    return (
-        df.withColumn(BLOCK, F.floor(F.col(order[0]) / F.lit(width)).cast("bigint"))
-        .groupBy(*keys, BLOCK)
-        .agg(*[_summary_agg(s.kind, s.expr, order_key).alias(n) for n, s in summaries.items()])
+    return blocked.groupBy(*keys, BLOCK).agg(
+        *[_summary_agg(s.kind, s.expr, order_key).alias(n) for n, s in summaries.items()]
     )
 
 
+def _needs_sort(df: DataFrame, order: list[str], summaries: dict[str, Summary]) -> bool:
+    """Whether Spark sorts the rows to summarise them; it hashes them only if all values have a fixed width."""
+    values = df.select(*[s.expr.alias(n) for n, s in summaries.items() if s.kind != "count"]).schema
+    wide = (T.StructType, T.ArrayType, T.StringType, T.BinaryType)
+    by_struct = len(order) > 1 and any(s.kind in ("first", "last") for s in summaries.values())
+    return by_struct or any(isinstance(f.dataType, wide) for f in values)
+
+
 def with_block_prefix(
     df: DataFrame,
     keys: list[str],
@@ -180,10 +195,12 @@ def with_block_prefix(
     """
     if width is None:
         width = block_width_for(df, order[0], robust=True)
-    rows = df.withColumn(BLOCK, F.floor(F.col(order[0]) / F.lit(width)).cast("bigint"))
+    blocked = _with_blocks(df, order, width)
+    rows = spread(blocked, [*keys, BLOCK], df.count())
     # Summaries are partially aggregated before their exchange, so only one
-    # row per (task, key, block) crosses the network for them.
-    summ = block_summaries(df, keys, order, summaries, width)
+    # row per (task, key, block) crosses the network for them.  Those that need
+    # a sort are made from the spread rows, so that no task sorts a whole file.
+    summ = _summarise(rows if _needs_sort(df, order, summaries) else blocked, keys, order, summaries)
     if initial is not None:
         summ = summ.unionByName(
             initial.select(*keys, F.lit(STATE_BLOCK).cast("bigint").alias(BLOCK), *summaries.keys())
@@ -196,7 +213,7 @@ def with_block_prefix(
     )
     # Carried-state rows have no matching rows block, so the inner join
     # drops them.
-    joined = spread(rows, [*keys, BLOCK], df.count()).join(prefix, [*keys, BLOCK], "inner")
+    joined = rows.join(prefix, [*keys, BLOCK], "inner")
     in_block = (
         Window.partitionBy(*keys, BLOCK)
         .orderBy(*[F.col(c) for c in order])

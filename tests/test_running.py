@@ -282,3 +282,8 @@ def test_histogram_continues_from_carried_maps(spark):
     resumed = {r.seq: r.counts for r in sensors.histogram_snapshots(second, initial=state, width=7).collect()}
     expect = {r.seq: r.counts for r in sensors.histogram_snapshots(df, width=11).where("seq >= 300").collect()}
     assert resumed == expect
+
+
+def test_no_task_sorts_a_whole_file_for_summaries(spark, small_dir, small_tasks, capsys):
+    sensors.running_max_by(spark, small_dir).explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 2  # for the rows and for the summaries
